@@ -24,32 +24,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Per task: for each group, positives, negatives and the within-task pair sum."""
-    carry: dict = {}
-    pid = None
-    for b in batches:
-        if b.empty:
-            continue
-        pid = int(b["pid"].iloc[0])
-        neg_before = b.groupby("g", sort=False)["neg"].cumsum() - b["neg"]
-        offset = b["g"].map({g: v[1] for g, v in carry.items()}).fillna(0).astype("float64")
-        contrib = b["pos"] * (neg_before + offset + 0.5 * b["neg"])
-        part = pd.DataFrame({"g": b["g"], "pos": b["pos"], "neg": b["neg"], "c": contrib})
-        sums = part.groupby("g", sort=False).agg(pos=("pos", "sum"), neg=("neg", "sum"), c=("c", "sum"))
-        for g, row in sums.iterrows():
-            p0, n0, c0 = carry.get(g, (0, 0, 0.0))
-            carry[g] = (p0 + int(row["pos"]), n0 + int(row["neg"]), c0 + float(row["c"]))
-    if carry:
-        yield pd.DataFrame({
-            "pid": [pid] * len(carry),
-            "g": list(carry.keys()),
-            "pos": [v[0] for v in carry.values()],
-            "neg": [v[1] for v in carry.values()],
-            "within": [v[2] for v in carry.values()],
-        })
-
-
 def exact_auc(df: DataFrame, score: str | Column, label: str | Column,
               group: str | Column | None = None) -> DataFrame:
     """Exact ROC area per group: ``(g, auc, pos, neg)``; ``auc`` is NULL if a class is absent.
@@ -70,6 +44,32 @@ def exact_auc(df: DataFrame, score: str | Column, label: str | Column,
         T.StructField("pid", T.IntegerType()), T.StructField("g", g_type),
         T.StructField("pos", T.LongType()), T.StructField("neg", T.LongType()),
         T.StructField("within", T.DoubleType())])
+    # Defined here so that it is shipped with the job rather than imported by workers.
+    def _partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Per task: for each group, positives, negatives and the within-task pair sum."""
+        carry: dict = {}
+        pid = None
+        for b in batches:
+            if b.empty:
+                continue
+            pid = int(b["pid"].iloc[0])
+            neg_before = b.groupby("g", sort=False)["neg"].cumsum() - b["neg"]
+            offset = b["g"].map({g: v[1] for g, v in carry.items()}).fillna(0).astype("float64")
+            contrib = b["pos"] * (neg_before + offset + 0.5 * b["neg"])
+            part = pd.DataFrame({"g": b["g"], "pos": b["pos"], "neg": b["neg"], "c": contrib})
+            sums = part.groupby("g", sort=False).agg(pos=("pos", "sum"), neg=("neg", "sum"), c=("c", "sum"))
+            for g, row in sums.iterrows():
+                p0, n0, c0 = carry.get(g, (0, 0, 0.0))
+                carry[g] = (p0 + int(row["pos"]), n0 + int(row["neg"]), c0 + float(row["c"]))
+        if carry:
+            yield pd.DataFrame({
+                "pid": [pid] * len(carry),
+                "g": list(carry.keys()),
+                "pos": [v[0] for v in carry.values()],
+                "neg": [v[1] for v in carry.values()],
+                "within": [v[2] for v in carry.values()],
+            })
+
     partial = ordered.select("pid", "g", "pos", "neg").mapInPandas(_partial_sums, schema)
     before = Window.partitionBy("g").orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)
     partial = partial.withColumn("neg_before", F.coalesce(F.sum("neg").over(before), F.lit(0)))
