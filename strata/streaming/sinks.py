@@ -1,0 +1,46 @@
+"""Idempotent per-batch sink for streaming results and the readers that resolve it.
+
+Every micro-batch writes its rows to ``<sink>/batch_id=<n>`` with overwrite,
+so a batch that is replayed after a failure (Structured Streaming re-runs
+it with the same offsets and state) replaces its own output instead of
+adding to it. Together with the checkpointed offsets and state this gives
+exactly-once results without a transactional table format.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+
+def batch_writer(sink_dir: str):
+    """A ``foreachBatch`` function writing each micro-batch under its batch id."""
+    root = sink_dir.rstrip("/")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
+
+    return write
+
+
+def read_batches(spark: SparkSession, sink_dir: str, schema: str) -> DataFrame:
+    """All written micro-batches with their ``batch_id``; empty when nothing was written yet."""
+    try:
+        return spark.read.parquet(sink_dir)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return spark.createDataFrame([], f"{schema}, batch_id int")
+        raise
+
+
+def latest_per_key(batches: DataFrame, key_cols: Sequence[str]) -> DataFrame:
+    """For running totals emitted in update mode: each key's row from its latest batch."""
+    packed = F.max_by(F.struct(*[c for c in batches.columns if c not in key_cols and c != "batch_id"]),
+                      F.col("batch_id"))
+    return batches.groupBy(*key_cols).agg(packed.alias("_v")).select(*key_cols, "_v.*")
+
+
+def whole_window():
+    return Window.partitionBy()
