@@ -101,3 +101,21 @@ c AS (SELECT column_name, value, count(*) AS rows FROM long GROUP BY column_name
 SELECT column_name, value, rows,
        CAST(row_number() OVER (PARTITION BY column_name ORDER BY rows DESC, value) - 1 AS DOUBLE) AS idx
 FROM c"""
+
+_CONTINUOUS = [f"Var{i}" for i in range(1, 9)] + [f"NVVar{i}" for i in range(1, 5)]
+_CAT_LIST = [c.strip() for c in _CATS.split(",")]
+_JOINS = "\n".join(
+    f"LEFT JOIN idx AS i{n} ON i{n}.column_name = '{c}' AND i{n}.value = cc.{c}" for n, c in enumerate(_CAT_LIST))
+_FEATURE_LIST = ", ".join([f"i{n}.idx" for n in range(len(_CAT_LIST))] + [f"cc.{c}" for c in _CONTINUOUS])
+
+# Model-ready rows with indexes fitted on all complete claims.
+CLAIMS_PREPARED_FEATURES_SQL = f"""WITH {COMPLETE_CLAIMS_SQL},
+long AS (UNPIVOT (SELECT {_CATS} FROM complete_claims) ON {_CATS} INTO NAME column_name VALUE value),
+c AS (SELECT column_name, value, count(*) AS rows FROM long GROUP BY column_name, value),
+idx AS (SELECT column_name, value,
+               CAST(row_number() OVER (PARTITION BY column_name ORDER BY rows DESC, value) - 1 AS DOUBLE) AS idx FROM c)
+SELECT cc.Row_ID, [{_FEATURE_LIST}] AS features, cc.Claim_Amount,
+       CAST(CASE WHEN cc.Claim_Amount <> 0 THEN 1.0 ELSE 0.0 END AS DOUBLE) AS label,
+       CAST(CASE WHEN cc.Claim_Amount <> 0 THEN 0.99 ELSE 0.01 END AS DOUBLE) AS weight
+FROM complete_claims cc
+{_JOINS}"""

@@ -255,3 +255,27 @@ g AS (
 SELECT log_file, count(*) AS lines, count(*) FILTER (WHERE coalesce(ok, false)) AS well_formed,
        count(*) - count(*) FILTER (WHERE coalesce(ok, false)) AS malformed, count(day) AS valid
 FROM g GROUP BY log_file"""
+
+# Typed requests of well-formed lines (the ingest table).
+ACCESS_LOG_INGEST_SQL = f"""WITH f AS (
+  SELECT log_file, value,
+         regexp_extract(value, {_FULL_LINE_SQL}, ['h','i','u','d','m','y','hh','mi','ss','z','me','p','pr','st','b']) AS x
+  FROM access_log WHERE regexp_full_match(value, {_FULL_LINE_SQL})),
+t AS (
+  SELECT log_file, x, CASE WHEN coalesce(list_position({_MONTHS_SQL}, x.m), 0) > 0
+                          AND try_cast(x.hh AS INTEGER) <= 23 AND try_cast(x.mi AS INTEGER) <= 59
+                          AND try_cast(x.ss AS INTEGER) <= 59
+                          AND try_cast(x.y || '-' || lpad(CAST(list_position({_MONTHS_SQL}, x.m) AS VARCHAR), 2, '0') || '-' || x.d AS DATE) IS NOT NULL
+                     THEN make_timestamp(CAST(x.y AS BIGINT), list_position({_MONTHS_SQL}, x.m), CAST(x.d AS BIGINT),
+                                         CAST(x.hh AS BIGINT), CAST(x.mi AS BIGINT), CAST(x.ss AS DOUBLE)) END AS event_time
+  FROM f)
+SELECT log_file, x.h AS host, event_time, x.z AS zone, CAST(event_time AS DATE) AS day,
+       CAST(hour(event_time) AS INTEGER) AS hour, x.me AS method, x.p AS path, NULLIF(x.pr, '') AS protocol,
+       CAST(x.st AS INTEGER) AS status, CASE WHEN x.b <> '-' THEN try_cast(x.b AS BIGINT) END AS bytes
+FROM t WHERE event_time IS NOT NULL"""
+
+# Valid requests per one-hour window of the stamp as written.
+HOURLY_WINDOW_COUNTS_SQL = f"""WITH {STAMPED_LINES_SQL}
+SELECT CAST(day AS TIMESTAMP) + to_hours(hour) AS window_start,
+       CAST(day AS TIMESTAMP) + to_hours(hour + 1) AS window_end, count(*) AS requests
+FROM lines WHERE day IS NOT NULL GROUP BY day, hour"""

@@ -89,3 +89,9 @@ def test_split_partition_independent(spark):
     n = a.count()
     share = a.filter(F.col("part") == "train").count() / n
     assert n >= 10000 and abs(share - 0.7) < 0.01
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_prepared_features_match_sql(spark, sf):
+    d = sf_dir(sf)
+    assert_same_rows(P.claims_prepared_features(spark, d).collect(), duck_rows(P.CLAIMS_PREPARED_FEATURES_SQL, d))

@@ -140,3 +140,8 @@ def test_registered_upsert_and_ingest_queries(spark):
     got = S.access_log_incremental_ingest(spark, d)
     want, _ = W.parse_access_log(spark.read.parquet(f"{d}/access_log.parquet"))
     assert got.count() == want.count() and got.exceptAll(want).count() == 0
+
+
+def test_hourly_stream_matches_sql(spark):
+    d = sf_dir("odd")
+    assert_same_rows(S.access_log_stream_hourly_counts(spark, d).collect(), duck_rows(P.HOURLY_WINDOW_COUNTS_SQL, d))

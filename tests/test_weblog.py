@@ -156,3 +156,9 @@ def test_approx_distinct_hosts_within_bounds(spark):
         hosts, requests = exact[r.day]
         assert r.requests == requests
         assert abs(r.hosts - hosts) <= 0.05 * hosts and r.hosts <= requests
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_ingest_table_matches_sql(spark, sf):
+    d = sf_dir(sf)
+    assert_same_rows(P.access_log_requests(spark, d).collect(), duck_rows(P.ACCESS_LOG_INGEST_SQL, d))
