@@ -82,11 +82,11 @@ def exact_auc(df: DataFrame, score: str | Column, label: str | Column,
 
 
 def binned_feature_auc(df: DataFrame, features: Sequence[str], label: str,
-                       bins: int = 1000, accuracy: int = 10000) -> DataFrame:
+                       bins: int = 1000, sketch_k: int = 2000) -> DataFrame:
     """Approximate per-feature ROC area from at most ``bins`` quantile bins per feature.
 
-    One aggregate computes approximate quantiles of every feature (a bounded
-    sketch per feature); only the cut points, at most features x bins
+    One aggregate builds a KLL quantile sketch per feature (bounded size,
+    merged across tasks); only the cut points, at most features x bins
     numbers, reach the driver. Values are replaced by their bin number with a
     binary search on the executors and the exact formula runs on the binned
     counts, a table of at most features x bins x 2 rows. Pairs in the same
@@ -96,11 +96,12 @@ def binned_feature_auc(df: DataFrame, features: Sequence[str], label: str,
     """
     from pyspark.ml.feature import Bucketizer
 
-    probs = [i / bins for i in range(1, bins)]
-    cuts = df.agg(*[F.percentile_approx(c, probs, accuracy).alias(c) for c in features]).first()
+    ranks = F.array(*[F.lit(i / bins) for i in range(1, bins)])
+    sketches = df.agg(*[F.kll_sketch_agg_double(F.col(c).cast("double"), sketch_k).alias(c) for c in features])
+    cuts = sketches.select(*[F.kll_sketch_get_quantile_double(c, ranks).alias(c) for c in features]).first()
     splits = []
     for c in features:
-        inner = sorted(set(float(v) for v in (cuts[c] or [])))
+        inner = sorted(set(float(v) for v in (cuts[c] or []) if v is not None))
         splits.append([float("-inf")] + inner + [float("inf")])
     outs = [f"{c}__bin" for c in features]
     binned = Bucketizer(splitsArray=splits, inputCols=list(features), outputCols=outs,
