@@ -23,14 +23,15 @@ MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct",
 SLOTS = [("0-4", 0, 4), ("4-8", 4, 8), ("8-12", 8, 12),
          ("12-16", 12, 16), ("16-20", 16, 20), ("20-24", 20, 24)]
 
-# Prefix of a line up to the hour of its first bracketed stamp.
-STAMP_PREFIX = r"^[^\[]*\[(\d{2})/([A-Za-z]{3})/(\d{4}):(\d{2})"
+# The first bracketed stamp up to its hour, captured as one 14-character text "dd/Mon/yyyy:HH".
+STAMP_PREFIX = r"^[^\[]*\[(\d{2}/[A-Za-z]{3}/\d{4}:\d{2})"
 
-# The complete line layout; groups: host, ident, user, day, month, year, hour,
-# minute, second, zone, method, path, protocol, status, bytes.
+# The complete line layout. Host, ident, user, zone, method, path and
+# protocol hold no spaces, so once a line matches, its fields are the
+# space-separated tokens of the line.
 FULL_LINE = (
-    r"^([^ ]+) ([^ ]+) ([^ ]+) \[(\d{2})/([A-Za-z]{3})/(\d{4}):(\d{2}):(\d{2}):(\d{2}) ([+-]\d{4})\]"
-    r" \"([^ ]+) ([^ ]+)(?: ([^ ]+))?\" (\d{3}) (\d+|-)\z"
+    r"^[^ ]+ [^ ]+ [^ ]+ \[\d{2}/[A-Za-z]{3}/\d{4}:\d{2}:\d{2}:\d{2} [+-]\d{4}\]"
+    r" \"[^ ]+ [^ ]+(?: [^ ]+)?\" \d{3} (?:\d+|-)\z"
 )
 
 # First '/'-free stretch of a line holding '.html', up to its last '.html'.
@@ -49,20 +50,24 @@ def _real_date(day: Column, month: Column, year: Column) -> Column:
     return F.when(_month_number(month) > 0, ts.cast("date"))
 
 
+def _stamp(value: Column) -> Column:
+    return F.regexp_extract(value, STAMP_PREFIX, 1)
+
+
 def stamp_day(value: Column) -> Column:
-    """Date of the first bracketed stamp under the slot rule, else NULL."""
-    day = F.regexp_extract(value, STAMP_PREFIX, 1)
-    month = F.regexp_extract(value, STAMP_PREFIX, 2)
-    year = F.regexp_extract(value, STAMP_PREFIX, 3)
-    hour = F.regexp_extract(value, STAMP_PREFIX, 4)
-    ok = (day != "") & (hour.cast("int") <= 23)
-    return F.when(ok, _real_date(day, month, year))
+    """Date of the first bracketed stamp under the slot rule, else NULL.
+
+    One regular-expression match per line; the fields are fixed-position
+    substrings of the captured stamp.
+    """
+    stamp = _stamp(value)
+    ok = (stamp != "") & (F.substring(stamp, 13, 2).cast("int") <= 23)
+    return F.when(ok, _real_date(F.substring(stamp, 1, 2), F.substring(stamp, 4, 3), F.substring(stamp, 8, 4)))
 
 
 def stamp_hour(value: Column) -> Column:
     """Hour (0-23) written in the first bracketed stamp, NULL when the line is not valid."""
-    hour = F.regexp_extract(value, STAMP_PREFIX, 4)
-    return F.when(stamp_day(value).isNotNull(), hour.cast("int"))
+    return F.when(stamp_day(value).isNotNull(), F.substring(_stamp(value), 13, 2).cast("int"))
 
 
 def slot_label(hour: Column) -> Column:
@@ -83,36 +88,43 @@ def html_file(value: Column) -> Column:
     return F.when(value.contains(".html"), F.regexp_extract(value, HTML_FILE, 0))
 
 
-def _full(value: Column, group: int) -> Column:
-    return F.regexp_extract(value, FULL_LINE, group)
-
-
 def parse_request(value: Column) -> Column:
     """Struct of typed request fields for a well-formed line, NULL otherwise.
 
-    The stamp must be a real date and time; the zone is kept as text and not
-    applied. Fields are kept byte for byte.
+    One regular-expression match checks the layout; the fields are then the
+    space-separated tokens (9 without a protocol, 10 with one). The stamp
+    must be a real date and time; the zone is kept as text and not applied.
+    Fields are kept byte for byte.
     """
-    day, month, year = _full(value, 4), _full(value, 5), _full(value, 6)
-    hour, minute, second = _full(value, 7), _full(value, 8), _full(value, 9)
+    t = F.split(value, " ")
+    n = F.size(t)
+    stamp = F.substring(F.element_at(t, 4), 2, 20)          # dd/Mon/yyyy:HH:MM:SS
+    zone_tok = F.element_at(t, 5)
+    day, month, year = F.substring(stamp, 1, 2), F.substring(stamp, 4, 3), F.substring(stamp, 8, 4)
+    hour, minute, second = F.substring(stamp, 13, 2), F.substring(stamp, 16, 2), F.substring(stamp, 19, 2)
     event_time = F.when(
         (_month_number(month) > 0) & (second.cast("int") <= 59),
         F.try_make_timestamp_ntz(
             years=year.cast("int"), months=_month_number(month), days=day.cast("int"),
             hours=hour.cast("int"), mins=minute.cast("int"), secs=second.cast("int")),
     )
-    protocol = _full(value, 13)
-    raw_bytes = _full(value, 15)
+    has_protocol = n == 10
+    path_tok = F.element_at(t, 7)
+    path = F.when(has_protocol, path_tok).otherwise(F.substring(path_tok, F.lit(1), F.length(path_tok) - 1))
+    protocol_tok = F.element_at(t, 8)
+    protocol = F.when(has_protocol, F.substring(protocol_tok, F.lit(1), F.length(protocol_tok) - 1))
+    status = F.when(has_protocol, F.element_at(t, 9)).otherwise(F.element_at(t, 8))
+    raw_bytes = F.when(has_protocol, F.element_at(t, 10)).otherwise(F.element_at(t, 9))
     fields = F.struct(
-        _full(value, 1).alias("host"),
+        F.element_at(t, 1).alias("host"),
         event_time.alias("event_time"),
-        _full(value, 10).alias("zone"),
+        F.substring(zone_tok, F.lit(1), F.length(zone_tok) - 1).alias("zone"),
         event_time.cast("date").alias("day"),
         F.hour(event_time).alias("hour"),
-        _full(value, 11).alias("method"),
-        _full(value, 12).alias("path"),
-        F.when(protocol != "", protocol).alias("protocol"),
-        _full(value, 14).cast("int").alias("status"),
+        F.substring(F.element_at(t, 6), 2, 1 << 30).alias("method"),
+        path.alias("path"),
+        protocol.alias("protocol"),
+        status.cast("int").alias("status"),
         F.when(raw_bytes != "-", raw_bytes.try_cast("bigint")).alias("bytes"),
     )
-    return F.when(value.rlike(FULL_LINE) & event_time.isNotNull(), fields)
+    return F.when(value.rlike(FULL_LINE), F.when(event_time.isNotNull(), fields))

@@ -31,9 +31,15 @@ def rating_reason(df: DataFrame) -> DataFrame:
     return df.withColumn("reason", reason)
 
 
+def valid_rating():
+    """The validity rule as a plain conjunction, so Parquet scans can skip row groups with it."""
+    return ((F.col("userId") > 0) & (F.col("movieId") > 0) & F.col("timestamp").isNotNull()
+            & F.col("rating").isin(*STAR_VALUES))
+
+
 def clean_ratings(ratings: DataFrame) -> DataFrame:
     """Latest valid rating per (userId, movieId); ties on time go to the higher rating."""
-    valid = rating_reason(ratings).filter(F.col("reason").isNull())
+    valid = ratings.filter(valid_rating())
     # Pack (timestamp, rating) into one long: rating * 2 is 1..10 and fits 4 bits.
     packed = F.col("timestamp") * 16 + (F.col("rating") * 2).cast("long")
     best = valid.groupBy("userId", "movieId").agg(F.max(packed).alias("_p"))
@@ -90,24 +96,24 @@ def most_rated_movies(clean: DataFrame, k: int = 20) -> DataFrame:
 def movie_mean_baseline_error(clean: DataFrame) -> DataFrame:
     """Error of predicting each rating by its movie's mean clean rating.
 
-    Ratings take only ten values, so per movie the counts of each value
-    (at most ten rows) determine the mean and every error exactly. The big
-    table is aggregated once and never joined back to its own means, so a
-    movie holding a large share of all ratings costs nothing extra.
+    Ratings take only ten values, so one aggregate per movie counting each
+    value determines the movie's mean and every error exactly. The ratings
+    are shuffled once (by movie, after map-side counting) and never joined
+    back to their means, so a movie holding a large share of all ratings
+    costs nothing extra.
     """
-    by_value = clean.groupBy("movieId", "rating").agg(F.count(F.lit(1)).alias("n"))
-    per_movie = by_value.groupBy("movieId").agg(
-        F.collect_list(F.struct("rating", "n")).alias("vals"),
-        (F.sum(F.col("rating") * F.col("n")) / F.sum("n")).alias("mean"),
-    )
-    errs = per_movie.select(
-        F.aggregate("vals", F.lit(0).cast("long"), lambda acc, x: acc + x["n"]).alias("n"),
-        F.aggregate("vals", F.lit(0.0), lambda acc, x: acc + x["n"] * F.abs(x["rating"] - F.col("mean"))).alias("abs"),
-        F.aggregate("vals", F.lit(0.0),
-                    lambda acc, x: acc + x["n"] * (x["rating"] - F.col("mean")) * (x["rating"] - F.col("mean"))).alias("sq"),
-    )
-    total = errs.agg(F.sum("n").alias("rows"), F.sum("abs").alias("abs"), F.sum("sq").alias("sq"))
-    return total.select(
+    counts = clean.groupBy("movieId").agg(
+        *[F.count_if(F.col("rating") == v).alias(f"n{i}") for i, v in enumerate(STAR_VALUES)])
+    n = sum((F.col(f"n{i}") for i in range(len(STAR_VALUES))), F.lit(0))
+    total = sum((F.col(f"n{i}") * F.lit(v) for i, v in enumerate(STAR_VALUES)), F.lit(0.0))
+    per_movie = counts.select(*[f"n{i}" for i in range(len(STAR_VALUES))], n.alias("n"),
+                              (total / n).alias("mean"))
+    abs_err = sum((F.col(f"n{i}") * F.abs(F.lit(v) - F.col("mean")) for i, v in enumerate(STAR_VALUES)),
+                  F.lit(0.0))
+    sq_err = sum((F.col(f"n{i}") * (F.lit(v) - F.col("mean")) * (F.lit(v) - F.col("mean"))
+                  for i, v in enumerate(STAR_VALUES)), F.lit(0.0))
+    agg = per_movie.agg(F.sum("n").alias("rows"), F.sum(abs_err).alias("abs"), F.sum(sq_err).alias("sq"))
+    return agg.select(
         F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),
         F.sqrt(F.try_divide(F.col("sq"), F.col("rows"))).alias("rmse"),
         F.try_divide(F.col("abs"), F.col("rows")).alias("mae"),

@@ -214,8 +214,7 @@ def traffic_rollup(log: DataFrame) -> DataFrame:
     """
     parsed = log.select(
         stamp_day(F.col("value")).alias("day"),
-        F.regexp_extract(F.col("value"), r"^[^\[]*\[\d{2}/[A-Za-z]{3}/\d{4}:(\d{2})", 1).alias("hh"),
+        stamp_hour(F.col("value")).alias("hour"),
         html_file(F.col("value")).alias("file"),
     )
-    parsed = parsed.select("day", F.when(F.col("day").isNotNull(), F.col("hh").cast("int")).alias("hour"), "file")
     return parsed.groupBy("day", "hour", "file").agg(F.count(F.lit(1)).alias("lines"))
