@@ -27,9 +27,14 @@ def event_reason(raw: DataFrame) -> DataFrame:
 
 
 def clean_events(raw: DataFrame) -> DataFrame:
-    """Kept events with ``_c0`` named ``label``; repeated rows stay repeated."""
-    kept = event_reason(raw).filter(F.col("reason") == "kept")
-    return kept.select(F.col("_c0").alias("label"), *COLLISION_FEATURES)
+    """Kept events with ``_c0`` named ``label``; repeated rows stay repeated.
+
+    The checks form one conjunction so the NULL tests reach the Parquet scan.
+    """
+    cond = F.col("_c0").isin(0.0, 1.0)
+    for c in COLLISION_FEATURES:
+        cond = cond & F.col(c).isNotNull() & ~F.isnan(c) & (F.abs(F.col(c)) != float("inf"))
+    return raw.filter(cond).select(F.col("_c0").alias("label"), *COLLISION_FEATURES)
 
 
 def quarantined_events(raw: DataFrame) -> DataFrame:

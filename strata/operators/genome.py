@@ -40,8 +40,15 @@ def score_reason(scores: DataFrame, tags: DataFrame) -> DataFrame:
 
 
 def clean_tag_scores(scores: DataFrame, tags: DataFrame) -> DataFrame:
-    """One valid score per (movieId, tagId); the largest when a pair disagrees."""
-    valid = score_reason(scores, tags).filter(F.col("reason").isNull())
+    """One valid score per (movieId, tagId); the largest when a pair disagrees.
+
+    The range checks are a plain conjunction (pushed to the Parquet scan);
+    known tag ids are kept by a semi-join with the broadcast tag dimension.
+    """
+    in_range = ((F.col("movieId") > 0) & (F.col("relevance") >= 0) & (F.col("relevance") <= 1)
+                & ~F.isnan("relevance"))
+    known = F.broadcast(tags.select("tagId").distinct())
+    valid = scores.filter(in_range).join(known, "tagId", "left_semi")
     return valid.groupBy("movieId", "tagId").agg(F.max("relevance").alias("relevance"))
 
 
