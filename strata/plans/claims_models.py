@@ -86,3 +86,19 @@ def run_claims_model_comparison(spark: SparkSession, claims_path: str, output_di
         for part in parts:
             part.unpersist()
     return {"comparison": f"{out}/comparison", "models": f"{out}/models"}
+
+
+def run_claims_two_stage_scoring(spark: SparkSession, claims_path: str, output_dir: str,
+                                 seed: int = SPLIT_SEED) -> str:
+    """Fit both stages on the training claims and write every test claim's two-stage score."""
+    raw = read_with_schema(spark, claims_path, CLAIMS_SCHEMA)
+    _, train, test = _prepared(raw, seed, persist=True)
+    try:
+        classifier = CM.fit_claim_classifier(train)
+        severity = CM.fit_severity(train)
+        out = f"{output_dir.rstrip('/')}/two_stage_scores"
+        CM.two_stage_scores(classifier, severity, test).drop("label").write.mode("overwrite").parquet(out)
+        return out
+    finally:
+        train.unpersist()
+        test.unpersist()

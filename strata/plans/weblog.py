@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from strata.functions.logs import SLOTS
 from strata.operators import weblog as W
 from strata.operators.ranking import top_k
-from strata.sources.tables import ACCESS_LOG_SCHEMA, read_table, read_with_schema
+from strata.sources.tables import ACCESS_LOG_SCHEMA, read_log_lines, read_table, read_with_schema
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,14 +82,23 @@ def access_log_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- entry points
 
-def run_access_log_ingest(spark: SparkSession, input_path: str, output_dir: str) -> dict:
+def read_raw_log(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Raw lines with their source file: a ``(value, log_file)`` table, or text files (plain or gzip)."""
+    if fmt == "text":
+        return read_log_lines(spark, path)
+    return read_with_schema(spark, path, ACCESS_LOG_SCHEMA)
+
+
+def run_access_log_ingest(spark: SparkSession, input_path: str, output_dir: str, fmt: str = "parquet") -> dict:
     """Parse raw lines, write typed requests partitioned by day, quarantine the rest.
 
-    Writes ``<output_dir>/requests`` (Parquet, partitioned by ``day``) and
+    ``fmt`` is ``'parquet'`` for a ``(value, log_file)`` table or ``'text'``
+    for raw log files, whose names become ``log_file``. Writes
+    ``<output_dir>/requests`` (Parquet, partitioned by ``day``) and
     ``<output_dir>/quarantine`` (``log_file, value``). Returns the read, kept
     and quarantined line counts, read back from the written files.
     """
-    log = read_with_schema(spark, input_path, ACCESS_LOG_SCHEMA)
+    log = read_raw_log(spark, input_path, fmt)
     requests, quarantine = W.parse_access_log(log)
     out = output_dir.rstrip("/")
     requests.write.mode("overwrite").partitionBy("day").parquet(f"{out}/requests")
@@ -127,14 +136,14 @@ def reports_from_rollup(rollup: DataFrame, k: int = 20, month: str | None = None
 
 
 def run_log_traffic_report(spark: SparkSession, log_path: str, output_dir: str,
-                           month: str | None = None, k: int = 20) -> dict[str, str]:
+                           month: str | None = None, k: int = 20, fmt: str = "parquet") -> dict[str, str]:
     """The web-log job: parse each line once, then write all four reports.
 
     The lines are reduced once to a per-(day, hour, file) rollup, which is
     persisted; the slot averages, top pages, their shares and the coverage
     counts are all small aggregates of it. Returns the written locations.
     """
-    log = read_with_schema(spark, log_path, ACCESS_LOG_SCHEMA)
+    log = read_raw_log(spark, log_path, fmt)
     rollup = W.traffic_rollup(log).persist()
     try:
         out = output_dir.rstrip("/")

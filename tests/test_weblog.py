@@ -162,3 +162,17 @@ def test_approx_distinct_hosts_within_bounds(spark):
 def test_ingest_table_matches_sql(spark, sf):
     d = sf_dir(sf)
     assert_same_rows(P.access_log_requests(spark, d).collect(), duck_rows(P.ACCESS_LOG_INGEST_SQL, d))
+
+
+def test_text_log_ingest(spark, tmp_path):
+    import gzip
+    src = tmp_path / "logs"
+    src.mkdir()
+    # Made-up log lines for the test.
+    with gzip.open(src / "access-19961001.log.gz", "wt") as fh:
+        fh.write('a.example - - [01/Oct/1996:00:00:01 -0400] "GET /x.html HTTP/1.0" 200 10\n')
+        fh.write('cut short line [01/Oct/1996:0\n')
+    counts = P.run_access_log_ingest(spark, str(src), str(tmp_path / "out"), fmt="text")
+    assert counts == {"read": 2, "kept": 1, "quarantined": 1}
+    row = spark.read.parquet(str(tmp_path / "out" / "requests")).first()
+    assert row.path == "/x.html" and row.log_file.endswith("access-19961001.log.gz")
