@@ -52,10 +52,10 @@ def validation_report(raw: DataFrame) -> DataFrame:
 def feature_summary(clean: DataFrame) -> DataFrame:
     """Per feature: count, mean, sample stddev, min, max and the mean per class."""
     extra = [
-        ("mean_signal", lambda c: F.avg(F.when(F.col("label") == 1.0, F.col(c)))),
-        ("mean_background", lambda c: F.avg(F.when(F.col("label") == 0.0, F.col(c)))),
+        ("mean_signal", lambda v: F.avg(F.when(F.col("label") == 1.0, v))),
+        ("mean_background", lambda v: F.avg(F.when(F.col("label") == 0.0, v))),
     ]
-    return column_summary(clean, COLLISION_FEATURES, "feature", extra)
+    return column_summary(clean, COLLISION_FEATURES, "feature", extra, keep=["label"])
 
 
 def split_events(clean: DataFrame, seed: int = 20, weights=(0.7, 0.3)) -> DataFrame:

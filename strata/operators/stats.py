@@ -28,27 +28,19 @@ def error_metrics(df: DataFrame, label: str, prediction: str,
 
 
 def column_summary(df: DataFrame, columns: Sequence[str], name_col: str = "feature",
-                   extra: Sequence[tuple[str, Column]] = ()) -> DataFrame:
+                   extra: Sequence[tuple[str, Column]] = (), keep: Sequence[str] = ()) -> DataFrame:
     """One row per column: count, mean, sample stddev, min, max (plus ``extra`` aggregates).
 
-    Computed as a single wide aggregate and then unpivoted, so the input is
-    scanned once however many columns are summarised.
+    The columns are unpivoted into ``(name, value)`` pairs and aggregated by
+    name: a single scan whose partial aggregate leaves one row per column and
+    task before the shuffle, and a small generated aggregate (a wide
+    aggregate over every column would be too large for code generation).
+    ``extra`` aggregates are functions of the value column ``v`` and may use
+    the ``keep`` columns carried along.
     """
-    aggs = []
-    for c in columns:
-        aggs += [
-            F.count(c).alias(f"{c}__count"),
-            F.avg(c).alias(f"{c}__mean"),
-            F.stddev_samp(c).alias(f"{c}__stddev"),
-            F.min(c).cast("double").alias(f"{c}__min"),
-            F.max(c).cast("double").alias(f"{c}__max"),
-        ]
-        for suffix, make in extra:
-            aggs.append(make(c).alias(f"{c}__{suffix}"))
-    wide = df.agg(*aggs)
-    stats = ["count", "mean", "stddev", "min", "max"] + [s for s, _ in extra]
-    rows = [
-        F.struct(F.lit(c).alias(name_col), *[F.col(f"{c}__{s}").alias(s) for s in stats])
-        for c in columns
-    ]
-    return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+    long = df.select(*keep, F.inline(F.array(*[
+        F.struct(F.lit(c).alias(name_col), F.col(c).cast("double").alias("v")) for c in columns])))
+    aggs = [F.count("v").alias("count"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("stddev"),
+            F.min("v").alias("min"), F.max("v").alias("max")]
+    aggs += [make(F.col("v")).alias(name) for name, make in extra]
+    return long.groupBy(name_col).agg(*aggs)

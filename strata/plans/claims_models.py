@@ -26,16 +26,29 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "claims")
 
 
+def _fit(raw: DataFrame, seed: int, *fitters):
+    """Fit models on the persisted training part (released afterwards); return them and the test part.
+
+    Iterative solvers pass over the training rows once per iteration, so
+    the prepared rows are cached for the fits instead of being re-derived
+    from the raw table each time.
+    """
+    _, train, test = _prepared(raw, seed)
+    train = train.persist()
+    try:
+        return [fit(train) for fit in fitters], test
+    finally:
+        train.unpersist()
+
+
 def claims_linear_scoring(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED) -> DataFrame:
-    _, train, test = _prepared(_raw(spark, data_dir), seed)
-    return CM.linear_scores(CM.fit_linear(train), test)
+    (linear,), test = _fit(_raw(spark, data_dir), seed, CM.fit_linear)
+    return CM.linear_scores(linear, test)
 
 
 def _two_stage(raw: DataFrame, seed: int):
-    _, train, test = _prepared(raw, seed)
-    classifier = CM.fit_claim_classifier(train)
-    severity = CM.fit_severity(train)
-    return classifier, severity, train, test
+    (classifier, severity), test = _fit(raw, seed, CM.fit_claim_classifier, CM.fit_severity)
+    return classifier, severity, None, test
 
 
 def claims_two_stage_scoring(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED) -> DataFrame:
@@ -44,8 +57,7 @@ def claims_two_stage_scoring(spark: SparkSession, data_dir: str, seed: int = SPL
 
 
 def claims_claim_classifier_report(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED) -> DataFrame:
-    _, train, test = _prepared(_raw(spark, data_dir), seed)
-    classifier = CM.fit_claim_classifier(train)
+    (classifier,), test = _fit(_raw(spark, data_dir), seed, CM.fit_claim_classifier)
     staged = classifier.transform(test).select(
         "label", CM.vector_to_array("probability")[1].alias("claim_probability"))
     staged = staged.withColumn("has_claim", F.col("claim_probability") > 0.5)
@@ -53,16 +65,24 @@ def claims_claim_classifier_report(spark: SparkSession, data_dir: str, seed: int
 
 
 def claims_severity_error(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED) -> DataFrame:
-    _, train, test = _prepared(_raw(spark, data_dir), seed)
-    return CM.severity_error(CM.fit_severity(train), test)
+    (severity,), test = _fit(_raw(spark, data_dir), seed, CM.fit_severity)
+    return CM.severity_error(severity, test)
 
 
 def compare_models(raw: DataFrame, seed: int = SPLIT_SEED, persist: bool = False):
-    """Fit all three models on one prepared split; return the comparison, the models and the parts."""
+    """Fit all three models on one prepared split; return the comparison, the models and the parts.
+
+    The training part is cached during the fits and released; with
+    ``persist`` the test part stays cached for the caller to release.
+    """
     indexer, train, test = _prepared(raw, seed, persist)
-    linear = CM.fit_linear(train)
-    classifier = CM.fit_claim_classifier(train)
-    severity = CM.fit_severity(train)
+    train = train.persist()
+    try:
+        linear = CM.fit_linear(train)
+        classifier = CM.fit_claim_classifier(train)
+        severity = CM.fit_severity(train)
+    finally:
+        train.unpersist()
     table = CM.model_comparison(CM.linear_scores(linear, test), CM.two_stage_scores(classifier, severity, test))
     return table, {"indexer": indexer, "linear": linear, "classifier": classifier, "severity": severity}, (train, test)
 
