@@ -11,14 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.logs import SLOTS, html_file, parse_request, slot_label, stamp_day, stamp_hour
+from strata.functions.logs import SLOTS, add_html_file, add_request, add_stamp, slot_label, well_formed
 from strata.operators.ranking import top_k, top_k_per_group
 
 
 def with_stamp(log: DataFrame) -> DataFrame:
     """Add ``day`` and ``hour`` under the slot rule (NULL for lines that are not valid)."""
-    return log.withColumn("day", stamp_day(F.col("value"))).withColumn(
-        "hour", F.when(F.col("day").isNotNull(), stamp_hour(F.col("value"))))
+    return add_stamp(log)
 
 
 def _slot_counts(hour_col: str = "hour") -> list:
@@ -34,7 +33,7 @@ def _unpivot_slots(wide: DataFrame, keep: list[str]) -> DataFrame:
 
 def log_coverage(log: DataFrame) -> DataFrame:
     """total, valid, missed lines and distinct days with valid traffic, in one pass."""
-    parsed = log.select(stamp_day(F.col("value")).alias("day"))
+    parsed = add_stamp(log.select("value")).select("day")
     return parsed.agg(
         F.count(F.lit(1)).alias("total"),
         F.count("day").alias("valid"),
@@ -44,7 +43,7 @@ def log_coverage(log: DataFrame) -> DataFrame:
 
 def requests_by_hour(log: DataFrame) -> DataFrame:
     """Valid requests per hour of day 0..23, always 24 rows."""
-    hours = log.select(stamp_hour(F.col("value")).alias("hour"))
+    hours = add_stamp(log.select("value")).select("hour")
     wide = hours.agg(*[F.count_if(F.col("hour") == h).alias(f"h{h}") for h in range(24)])
     rows = [F.struct(F.lit(h).alias("hour"), F.col(f"h{h}").alias("requests")) for h in range(24)]
     return wide.select(F.inline(F.array(*rows)))
@@ -52,7 +51,7 @@ def requests_by_hour(log: DataFrame) -> DataFrame:
 
 def requests_by_slot(log: DataFrame) -> DataFrame:
     """Valid requests in each four-hour slot, always six rows."""
-    hours = log.select(stamp_hour(F.col("value")).alias("hour"))
+    hours = add_stamp(log.select("value")).select("hour")
     return _unpivot_slots(hours.agg(*_slot_counts()), [])
 
 
@@ -63,7 +62,7 @@ def slot_daily_average(log: DataFrame, month: str | None = None) -> DataFrame:
     other months then count as missed. One scan: the slot counts and the day
     count share a single aggregate.
     """
-    parsed = with_stamp(log)
+    parsed = with_stamp(log.select("value"))
     if month is not None:
         in_month = F.date_format(F.col("day"), "MMM/yyyy") == F.lit(month)
         parsed = parsed.withColumn("day", F.when(in_month, F.col("day"))).withColumn(
@@ -76,14 +75,14 @@ def slot_daily_average(log: DataFrame, month: str | None = None) -> DataFrame:
 
 def daily_slot_requests(log: DataFrame) -> DataFrame:
     """Requests per calendar day and slot: six rows for every day with valid lines."""
-    parsed = with_stamp(log).filter(F.col("day").isNotNull())
+    parsed = with_stamp(log.select("value")).filter(F.col("day").isNotNull())
     wide = parsed.groupBy("day").agg(*_slot_counts())
     return _unpivot_slots(wide, ["day"])
 
 
 def html_page_counts(log: DataFrame) -> DataFrame:
     """Requests per HTML file name over every line holding '.html'."""
-    files = log.select(html_file(F.col("value")).alias("file")).filter(F.col("file").isNotNull())
+    files = add_html_file(log.select("value")).select("file").filter(F.col("file").isNotNull())
     return files.groupBy("file").agg(F.count(F.lit(1)).alias("requests"))
 
 
@@ -113,8 +112,7 @@ def _whole():
 
 def top_pages_per_day(log: DataFrame, k: int = 3) -> DataFrame:
     """For each day, the k most requested HTML files among valid lines."""
-    parsed = log.select(stamp_day(F.col("value")).alias("day"),
-                        html_file(F.col("value")).alias("file"))
+    parsed = add_html_file(add_stamp(log.select("value"))).select("day", "file")
     counts = (parsed.filter(F.col("day").isNotNull() & F.col("file").isNotNull())
               .groupBy("day", "file").agg(F.count(F.lit(1)).alias("requests")))
     ranked = top_k_per_group(counts, ["day"], k, [F.desc("requests"), F.asc("file")], "page_rank")
@@ -123,8 +121,7 @@ def top_pages_per_day(log: DataFrame, k: int = 3) -> DataFrame:
 
 def top_hosts(log: DataFrame, k: int = 20) -> DataFrame:
     """The k hosts with the most valid requests and their share of all valid requests."""
-    parsed = log.select(stamp_day(F.col("value")).alias("day"),
-                        F.substring_index(F.col("value"), " ", 1).alias("host"))
+    parsed = add_stamp(log.select("value")).select("day", F.substring_index(F.col("value"), " ", 1).alias("host"))
     counts = (parsed.filter(F.col("day").isNotNull())
               .groupBy("host").agg(F.count(F.lit(1)).alias("requests")))
     valid = parsed.agg(F.count("day").alias("valid"))
@@ -135,18 +132,10 @@ def top_hosts(log: DataFrame, k: int = 20) -> DataFrame:
         (F.col("requests") / F.col("valid")).alias("share"))
 
 
-def well_formed(value) -> F.Column:
-    """True when the line meets the full-line layout with a real date and time."""
-    return F.coalesce(parse_request(value).isNotNull(), F.lit(False))
-
-
 def malformed_lines_per_file(log: DataFrame) -> DataFrame:
     """Per source file: all lines, well-formed, malformed and slot-valid lines."""
-    flags = log.select(
-        "log_file",
-        well_formed(F.col("value")).alias("ok"),
-        stamp_day(F.col("value")).isNotNull().alias("valid"),
-    )
+    flags = add_stamp(log.select("log_file", "value")).select(
+        "log_file", well_formed(F.col("value")).alias("ok"), F.col("day").isNotNull().alias("valid"))
     agg = flags.groupBy("log_file").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if("ok").alias("well_formed"),
@@ -166,7 +155,7 @@ def parse_access_log(log: DataFrame) -> tuple[DataFrame, DataFrame]:
     Both outputs come from one parsed projection; callers that write both
     should persist it or write from one pass.
     """
-    parsed = log.select("log_file", "value", parse_request(F.col("value")).alias("r"))
+    parsed = add_request(log.select("log_file", "value"), "value", "r")
     requests = parsed.filter(F.col("r").isNotNull()).select("log_file", "r.*").select(*REQUEST_COLUMNS)
     quarantine = parsed.filter(F.col("r").isNull()).select("log_file", "value")
     return requests, quarantine
@@ -181,7 +170,7 @@ def approx_top_html_pages(log: DataFrame, k: int = 20, max_items_tracked: int =
     counted lines. A few more candidates than k are drawn from the sketch and
     re-ranked so ties break by file name.
     """
-    files = log.select(html_file(F.col("value")).alias("file")).filter(F.col("file").isNotNull())
+    files = add_html_file(log.select("value")).select("file").filter(F.col("file").isNotNull())
     spare = max(k * 4, k + 20)
     sketch = files.agg(F.expr(f"approx_top_k(file, {spare}, {max_items_tracked})").alias("top"))
     cands = sketch.select(F.inline("top")).select(F.col("item").alias("file"),
@@ -197,8 +186,7 @@ def approx_daily_distinct_hosts(log: DataFrame, rsd: float = 0.01) -> DataFrame:
     estimate within 5% with overwhelming probability. The estimate is capped
     at the day's request count, which bounds it from above exactly.
     """
-    parsed = log.select(stamp_day(F.col("value")).alias("day"),
-                        F.substring_index(F.col("value"), " ", 1).alias("host"))
+    parsed = add_stamp(log.select("value")).select("day", F.substring_index(F.col("value"), " ", 1).alias("host"))
     agg = (parsed.filter(F.col("day").isNotNull()).groupBy("day")
            .agg(F.approx_count_distinct("host", rsd).alias("hosts"),
                 F.count(F.lit(1)).alias("requests")))
@@ -212,9 +200,5 @@ def traffic_rollup(log: DataFrame) -> DataFrame:
     Every report of the log job (slot averages, coverage, top pages) can be
     derived from this rollup, which is far smaller than the log.
     """
-    parsed = log.select(
-        stamp_day(F.col("value")).alias("day"),
-        stamp_hour(F.col("value")).alias("hour"),
-        html_file(F.col("value")).alias("file"),
-    )
+    parsed = add_html_file(add_stamp(log.select("value"))).select("day", "hour", "file")
     return parsed.groupBy("day", "hour", "file").agg(F.count(F.lit(1)).alias("lines"))

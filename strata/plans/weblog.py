@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from strata.functions.logs import SLOTS
 from strata.operators import weblog as W
 from strata.operators.ranking import top_k
-from strata.sources.tables import ACCESS_LOG_SCHEMA, read_log_lines, read_table, read_with_schema
+from strata.sources.tables import (ACCESS_LOG_SCHEMA, balance_partitions, read_log_lines, read_table,
+                                   read_with_schema)
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "access_log")
+    return balance_partitions(read_table(spark, data_dir, "access_log"))
 
 
 def log_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,8 +86,8 @@ def access_log_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_raw_log(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Raw lines with their source file: a ``(value, log_file)`` table, or text files (plain or gzip)."""
     if fmt == "text":
-        return read_log_lines(spark, path)
-    return read_with_schema(spark, path, ACCESS_LOG_SCHEMA)
+        return balance_partitions(read_log_lines(spark, path))
+    return balance_partitions(read_with_schema(spark, path, ACCESS_LOG_SCHEMA))
 
 
 def run_access_log_ingest(spark: SparkSession, input_path: str, output_dir: str, fmt: str = "parquet") -> dict:

@@ -113,3 +113,17 @@ def stream_source_path(path: str) -> str:
     if stripped.endswith(".parquet") and "[" not in stripped:
         return f"{stripped[:-1]}[{stripped[-1]}]"
     return stripped
+
+
+def balance_partitions(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer tasks than the cluster has cores.
+
+    A small file with one row group is read by a single task; when the work
+    per row is heavy (parsing log lines), a round-robin repartition to the
+    default parallelism lets every core take part. A large input already
+    splits into many tasks and is returned unchanged, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

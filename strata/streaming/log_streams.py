@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from strata.functions.logs import SLOTS, html_file, slot_label, stamp_day, stamp_hour
+from strata.functions.logs import SLOTS, add_html_file, add_stamp, slot_label
 from strata.sources.tables import ACCESS_LOG_SCHEMA, stream_source_path
 from strata.streaming.sinks import batch_writer, latest_per_key, read_batches
 
@@ -42,7 +42,7 @@ def start_slot_counts(spark: SparkSession, source: str, sink_dir: str, checkpoin
                       available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Running valid-request totals per four-hour slot."""
     lines = read_log_stream(spark, source, max_files_per_trigger)
-    hours = lines.select(stamp_hour(F.col("value")).alias("hour")).filter(F.col("hour").isNotNull())
+    hours = add_stamp(lines.select("value")).select("hour").filter(F.col("hour").isNotNull())
     counts = hours.groupBy(slot_label(F.col("hour")).alias("slot")).agg(F.count(F.lit(1)).alias("requests"))
     return _start(counts, sink_dir, checkpoint_dir, available_now, f"slot_counts_{abs(hash(sink_dir))}")
 
@@ -52,7 +52,7 @@ def start_hourly_counts(spark: SparkSession, source: str, sink_dir: str, checkpo
                         allowed_lateness: str | None = None) -> StreamingQuery:
     """Running valid-request totals per one-hour event-time window of the line's own stamp."""
     lines = read_log_stream(spark, source, max_files_per_trigger)
-    stamped = lines.select(stamp_day(F.col("value")).alias("day"), stamp_hour(F.col("value")).alias("hour"))
+    stamped = add_stamp(lines.select("value")).select("day", "hour")
     stamped = stamped.filter(F.col("day").isNotNull()).select(
         F.make_timestamp_ntz(F.year("day"), F.month("day"), F.dayofmonth("day"), F.col("hour"),
                              F.lit(0), F.lit(0)).alias("event_time"))
@@ -67,7 +67,7 @@ def start_page_counts(spark: SparkSession, source: str, sink_dir: str, checkpoin
                       available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Running request totals per HTML file name."""
     lines = read_log_stream(spark, source, max_files_per_trigger)
-    files = lines.select(html_file(F.col("value")).alias("file")).filter(F.col("file").isNotNull())
+    files = add_html_file(lines.select("value")).select("file").filter(F.col("file").isNotNull())
     counts = files.groupBy("file").agg(F.count(F.lit(1)).alias("requests"))
     return _start(counts, sink_dir, checkpoint_dir, available_now, f"page_counts_{abs(hash(sink_dir))}")
 
