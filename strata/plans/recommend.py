@@ -63,14 +63,22 @@ def recommend_movies_per_user(spark: SparkSession, data_dir: str, seed: int = DE
 
 def profile_folds(spark: SparkSession, folded: DataFrame, clean_scores: DataFrame, tags: DataFrame,
                   seed: int, folds=(0, 1, 2)) -> DataFrame:
-    """For each fold: ALS on the other folds, k-means on its movie factors, top tags of the 3 largest clusters."""
+    """For each fold: ALS on the other folds, k-means on its movie factors, top tags of the 3 largest clusters.
+
+    The folds are independent, so their fits run as concurrent Spark jobs.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     folded = folded.persist()
-    parts = []
+
+    def one(f):
+        model = M.fit_als(folded.filter(F.col("fold") != f), 10, 10, 0.1, seed)
+        members = M.cluster_items(M.item_factors(model), 25, seed)
+        return M.describe_clusters(members, clean_scores, tags).withColumn("fold", F.lit(f))
+
     try:
-        for f in folds:
-            model = M.fit_als(folded.filter(F.col("fold") != f), 10, 10, 0.1, seed)
-            members = M.cluster_items(M.item_factors(model), 25, seed)
-            parts.append(M.describe_clusters(members, clean_scores, tags).withColumn("fold", F.lit(f)))
+        with ThreadPoolExecutor(max_workers=len(folds)) as pool:
+            parts = list(pool.map(one, folds))
     finally:
         folded.unpersist()
     out = parts[0]

@@ -98,15 +98,20 @@ def train_full(spark: SparkSession, raw: DataFrame, split_seed: int = SPLIT_SEED
 
     Returns the metrics DataFrame, the importance DataFrame and the models.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     split = _split(raw, split_seed).persist()
     try:
         train = split.filter(F.col("part") == "train")
         test = split.filter(F.col("part") == "test")
         n_train, n_test = train.count(), test.count()
+        specs = [("random_forest", T.forest, FULL_FOREST), ("boosted_trees", T.boosted, FULL_BOOSTED)]
+        # The two families are independent fits: run them as concurrent Spark jobs.
+        with ThreadPoolExecutor(max_workers=len(specs)) as pool:
+            fitted = list(pool.map(lambda spec: T.fit_and_score(train, test, COLLISION_FEATURES, spec[1], spec[2], seed),
+                                   specs))
         metrics, importances, models = [], [], {}
-        for family, make, params in [("random_forest", T.forest, FULL_FOREST),
-                                     ("boosted_trees", T.boosted, FULL_BOOSTED)]:
-            model, auc, acc = T.fit_and_score(train, test, COLLISION_FEATURES, make, params, seed)
+        for (family, _, _), (model, auc, acc) in zip(specs, fitted):
             models[family] = model
             metrics.append((family, n_train, n_test, auc, acc))
             importances += [(family, *t) for t in T.top_importances(model, COLLISION_FEATURES, 3)]
