@@ -95,8 +95,9 @@ def cluster_tag_profile(spark: SparkSession, data_dir: str, seed: int = DEFAULT_
 # ---------------------------------------------------------------- entry points
 
 def _read_rows(spark: SparkSession, path: str):
+    """Rows of every recorded one-row table below ``path`` (none when nothing is recorded)."""
     try:
-        return spark.read.parquet(path).collect()
+        return spark.read.option("recursiveFileLookup", "true").parquet(path).collect()
     except Exception as exc:  # missing folder: nothing recorded yet
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return []
@@ -104,7 +105,7 @@ def _read_rows(spark: SparkSession, path: str):
 
 
 def run_als_cross_validation(spark: SparkSession, ratings_path: str, output_dir: str,
-                             seed: int = DEFAULT_SEED) -> dict[str, str]:
+                             seed: int = DEFAULT_SEED) -> dict:
     """Cross-validate the three ALS settings and write the fold metrics and their summary.
 
     Each finished fit is written at once as a one-row table under
@@ -115,8 +116,12 @@ def run_als_cross_validation(spark: SparkSession, ratings_path: str, output_dir:
     done = {(r["rank"], r["max_iter"], float(r["reg_param"]), r["fold"]): r.asDict()
             for r in _read_rows(spark, f"{out}/fits")}
 
+    fitted = []
+
     def record(row: dict) -> None:
-        name = f"rank={row['rank']}_iter={row['max_iter']}_reg={row['reg_param']}_fold={row['fold']}"
+        fitted.append(row)
+        # Folder names avoid '=' so they are not read back as partition columns.
+        name = f"fit-rank{row['rank']}-iter{row['max_iter']}-reg{row['reg_param']}-fold{row['fold']}"
         spark.createDataFrame([tuple(row[c] for c in ["rank", "max_iter", "reg_param", "fold", "rmse", "mae",
                                                        "scored", "dropped"])], M.CV_SCHEMA) \
             .coalesce(1).write.mode("overwrite").parquet(f"{out}/fits/{name}")
@@ -125,7 +130,7 @@ def run_als_cross_validation(spark: SparkSession, ratings_path: str, output_dir:
                                    on_result=record)
     metrics.coalesce(1).write.mode("overwrite").parquet(f"{out}/fold_metrics")
     M.cv_summary(spark.read.parquet(f"{out}/fold_metrics")).coalesce(1).write.mode("overwrite").parquet(f"{out}/summary")
-    return {"fold_metrics": f"{out}/fold_metrics", "summary": f"{out}/summary"}
+    return {"fold_metrics": f"{out}/fold_metrics", "summary": f"{out}/summary", "fits_run": len(fitted)}
 
 
 def run_cluster_tag_profile(spark: SparkSession, ratings_path: str, scores_path: str, tags_path: str,

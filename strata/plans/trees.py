@@ -134,7 +134,7 @@ def tree_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- entry points
 
 def run_tree_model_tuning(spark: SparkSession, events_path: str, output_dir: str, split_seed: int = SPLIT_SEED,
-                          sample_seed: int = SAMPLE_SEED, seed: int = MODEL_SEED) -> str:
+                          sample_seed: int = SAMPLE_SEED, seed: int = MODEL_SEED) -> dict:
     """Tune both families and write the tuning report.
 
     Every finished grid point is written at once to
@@ -143,18 +143,22 @@ def run_tree_model_tuning(spark: SparkSession, events_path: str, output_dir: str
     """
     out = output_dir.rstrip("/")
     raw = read_with_schema(spark, events_path, COLLISIONS_SCHEMA, header=False)
+    fitted: list = []
 
     def progress(family):
         done = {}
         try:
-            for r in spark.read.parquet(f"{out}/grid/{family}").collect():
+            recorded = spark.read.option("recursiveFileLookup", "true").parquet(f"{out}/grid/{family}")
+            for r in recorded.collect():
                 done[tuple(r["point"])] = r["mean_auc"]
         except Exception as exc:
             if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
                 raise
 
         def record(point, auc):
-            name = "_".join(f"{k}={v}" for k, v in point.items())
+            fitted.append(point)
+            # Folder names avoid '=' so they are not read back as partition columns.
+            name = "point-" + "-".join(f"{k}{v}" for k, v in point.items())
             spark.createDataFrame([([float(v) for v in point.values()], auc)], "point array<double>, mean_auc double") \
                 .coalesce(1).write.mode("overwrite").parquet(f"{out}/grid/{family}/{name}")
         # Grid values are compared as floats when read back.
@@ -172,7 +176,7 @@ def run_tree_model_tuning(spark: SparkSession, events_path: str, output_dir: str
 
     report = tune_and_refit(spark, raw, split_seed, sample_seed, seed, progress_typed)
     report.coalesce(1).write.mode("overwrite").parquet(f"{out}/tuning_report")
-    return f"{out}/tuning_report"
+    return {"tuning_report": f"{out}/tuning_report", "points_fitted": len(fitted)}
 
 
 def run_tree_models_full_data(spark: SparkSession, events_path: str, output_dir: str,

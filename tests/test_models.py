@@ -178,3 +178,36 @@ def test_severity_fails_clearly_without_positive_amounts(spark):
     df = spark.createDataFrame([(Vectors.dense([1.0, 2.0]), 0.0)], ["features", "Claim_Amount"])
     with pytest.raises(ValueError, match="no training claim"):
         CM.fit_severity(df)
+
+
+def test_cv_summary_golden(spark):
+    # Fold metrics of one recorded three-fold run of setting (10, 10, 0.1) and their printed summary.
+    rows = [(10, 10, 0.1, 0, 0.8040636623213441, 0.6193397323517636, 1, 0),
+            (10, 10, 0.1, 1, 0.804193470137412, 0.619473004914563, 1, 0),
+            (10, 10, 0.1, 2, 0.804942914660758, 0.6202648514908777, 1, 0)]
+    got = {r.metric: r for r in M.cv_summary(spark.createDataFrame(rows, M.CV_SCHEMA)).collect()}
+    assert got["rmse"]["count"] == 3 and got["mae"]["count"] == 3
+    assert math.isclose(got["rmse"]["mean"], 0.8044000157065048, rel_tol=1e-12)
+    assert math.isclose(got["rmse"]["stddev"], 4.746229800326454e-4, rel_tol=1e-9)
+    assert math.isclose(got["mae"]["mean"], 0.6196925295857348, rel_tol=1e-12)
+    assert math.isclose(got["mae"]["stddev"], 5.001046553758351e-4, rel_tol=1e-9)
+    assert got["rmse"]["min"] == 0.8040636623213441 and got["rmse"]["max"] == 0.804942914660758
+
+
+def test_cv_summary_single_fold_has_null_stddev(spark):
+    rows = [(5, 5, 0.1, 0, 0.9, 0.7, 1, 0)]
+    got = M.cv_summary(spark.createDataFrame(rows, M.CV_SCHEMA)).collect()
+    assert all(r["stddev"] is None and r["count"] == 1 for r in got)
+
+
+def test_cross_validation_job_resumes(spark, tmp_path):
+    d = sf_dir("sf0.001")
+    out = str(tmp_path / "cv")
+    assert R.run_als_cross_validation(spark, f"{d}/ratings.parquet", out, seed=3)["fits_run"] == 9
+    first = {(r["rank"], r.fold): r.rmse for r in spark.read.parquet(f"{out}/fold_metrics").collect()}
+    assert len(first) == 9
+    # A second run finds every fit recorded and refits nothing: the metrics stay identical.
+    assert R.run_als_cross_validation(spark, f"{d}/ratings.parquet", out, seed=3)["fits_run"] == 0
+    again = {(r["rank"], r.fold): r.rmse for r in spark.read.parquet(f"{out}/fold_metrics").collect()}
+    assert again == first
+    assert len(spark.read.parquet(f"{out}/summary").collect()) == 6
