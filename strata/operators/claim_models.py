@@ -23,7 +23,9 @@ def model_rows(indexer_model, complete: DataFrame) -> DataFrame:
     """``Row_ID, features (vector of 32), Claim_Amount, label`` for complete claims."""
     indexed = indexer_model.transform(complete)
     assembled = VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="features").transform(indexed)
-    return assembled.select("Row_ID", "features", "Claim_Amount", claim_label(F.col("Claim_Amount")).alias("label"))
+    label = claim_label(F.col("Claim_Amount"))
+    return assembled.select("Row_ID", "features", "Claim_Amount", label.alias("label"),
+                            F.when(label == 1.0, F.lit(0.99)).otherwise(F.lit(0.01)).alias("weight"))
 
 
 def prepare_train_test(split: DataFrame, persist: bool = False):

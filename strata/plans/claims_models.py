@@ -64,6 +64,21 @@ def claims_claim_classifier_report(spark: SparkSession, data_dir: str, seed: int
     return CM.classifier_report(staged)
 
 
+def claims_weighted_classifier_report(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED) -> DataFrame:
+    """Held-out confusion counts and ROC area of the claim classifier trained with class weights.
+
+    Same split, features and solver as the unweighted first stage, but each
+    training row carries the prepared weight (0.99 for a claim, 0.01
+    otherwise), which trades false positives for recall on the rare class.
+    """
+    (classifier,), test = _fit(_raw(spark, data_dir), seed,
+                               lambda train: CM.fit_claim_classifier(train, weight_col="weight"))
+    staged = classifier.transform(test).select(
+        "label", CM.vector_to_array("probability")[1].alias("claim_probability"))
+    staged = staged.withColumn("has_claim", F.col("claim_probability") > 0.5)
+    return CM.classifier_report(staged)
+
+
 def claims_severity_error(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED) -> DataFrame:
     (severity,), test = _fit(_raw(spark, data_dir), seed, CM.fit_severity)
     return CM.severity_error(severity, test)

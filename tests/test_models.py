@@ -211,3 +211,13 @@ def test_cross_validation_job_resumes(spark, tmp_path):
     again = {(r["rank"], r.fold): r.rmse for r in spark.read.parquet(f"{out}/fold_metrics").collect()}
     assert again == first
     assert len(spark.read.parquet(f"{out}/summary").collect()) == 6
+
+
+def test_weighted_classifier_finds_more_claims(spark):
+    d = sf_dir("sf0.1")
+    plain = CMP.claims_claim_classifier_report(spark, d).first()
+    weighted = CMP.claims_weighted_classifier_report(spark, d).first()
+    total = lambda r: r.true_pos + r.false_pos + r.true_neg + r.false_neg
+    assert total(plain) == total(weighted)
+    assert weighted.true_pos + weighted.false_pos >= plain.true_pos + plain.false_pos
+    assert weighted.true_pos >= plain.true_pos
