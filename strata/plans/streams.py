@@ -17,7 +17,9 @@ from strata.streaming import incremental, log_streams, ratings_upsert
 
 def _run_log_stream(spark: SparkSession, data_dir: str, start, table, name: str) -> DataFrame:
     work = new_work_dir(spark, name)
-    query = start(spark, table_path(data_dir, "access_log"), f"{work}/sink", f"{work}/checkpoint")
+    # One state partition per core: these key spaces (slots, hours, files of one site) are modest.
+    query = start(spark, table_path(data_dir, "access_log"), f"{work}/sink", f"{work}/checkpoint",
+                  state_partitions=spark.sparkContext.defaultParallelism)
     query.awaitTermination()
     return table(spark, f"{work}/sink")
 

@@ -67,7 +67,7 @@ TUNING_COLUMNS = ("model string, max_depth int, num_trees int, max_bins int, max
 def tune_and_refit(spark: SparkSession, raw: DataFrame, split_seed: int = SPLIT_SEED,
                    sample_seed: int = SAMPLE_SEED, seed: int = MODEL_SEED, progress=None) -> DataFrame:
     """Both grid searches on the tuning sample; each winner refitted on the sample and tested."""
-    split = _split(raw, split_seed).persist()
+    split = T.materialize(T.sized_partitions(_split(raw, split_seed)))
     try:
         sample = E.tuning_sample(split, 0.05, sample_seed).persist()
         test = split.filter(F.col("part") == "test")
@@ -100,7 +100,8 @@ def train_full(spark: SparkSession, raw: DataFrame, split_seed: int = SPLIT_SEED
     """
     from concurrent.futures import ThreadPoolExecutor
 
-    split = _split(raw, split_seed).persist()
+    # Sized by rows: tree fits make one pass per level, so near-empty tasks only add overhead.
+    split = T.materialize(T.sized_partitions(_split(raw, split_seed)))
     try:
         train = split.filter(F.col("part") == "train")
         test = split.filter(F.col("part") == "test")

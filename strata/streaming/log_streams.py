@@ -31,25 +31,43 @@ def read_log_stream(spark: SparkSession, source: str, max_files_per_trigger: int
     return reader.parquet(stream_source_path(source))
 
 
-def _start(counts: DataFrame, sink_dir: str, checkpoint_dir: str, available_now: bool, name: str) -> StreamingQuery:
+def _start(counts: DataFrame, sink_dir: str, checkpoint_dir: str, available_now: bool, name: str,
+           state_partitions: int | None = None) -> StreamingQuery:
+    """Start the update-mode query; ``state_partitions`` fixes its number of state-store partitions.
+
+    The state partitioning of a streaming aggregation is taken from the
+    session's shuffle setting when the query first starts and kept in its
+    checkpoint; a small key space (six slots) wants few partitions, a large
+    one (every HTML file) many.
+    """
     writer = (counts.writeStream.outputMode("update").foreachBatch(batch_writer(sink_dir))
               .option("checkpointLocation", checkpoint_dir).queryName(name))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    if state_partitions is None:
+        return writer.start()
+    spark = counts.sparkSession
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def start_slot_counts(spark: SparkSession, source: str, sink_dir: str, checkpoint_dir: str,
-                      available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
+                      available_now: bool = True, max_files_per_trigger: int | None = None,
+                      state_partitions: int | None = None) -> StreamingQuery:
     """Running valid-request totals per four-hour slot."""
     lines = read_log_stream(spark, source, max_files_per_trigger)
     hours = add_stamp(lines.select("value")).select("hour").filter(F.col("hour").isNotNull())
     counts = hours.groupBy(slot_label(F.col("hour")).alias("slot")).agg(F.count(F.lit(1)).alias("requests"))
-    return _start(counts, sink_dir, checkpoint_dir, available_now, f"slot_counts_{abs(hash(sink_dir))}")
+    return _start(counts, sink_dir, checkpoint_dir, available_now, f"slot_counts_{abs(hash(sink_dir))}",
+                  state_partitions)
 
 
 def start_hourly_counts(spark: SparkSession, source: str, sink_dir: str, checkpoint_dir: str,
                         available_now: bool = True, max_files_per_trigger: int | None = None,
-                        allowed_lateness: str | None = None) -> StreamingQuery:
+                        allowed_lateness: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Running valid-request totals per one-hour event-time window of the line's own stamp."""
     lines = read_log_stream(spark, source, max_files_per_trigger)
     stamped = add_stamp(lines.select("value")).select("day", "hour")
@@ -60,16 +78,19 @@ def start_hourly_counts(spark: SparkSession, source: str, sink_dir: str, checkpo
         stamped = stamped.withWatermark("event_time", allowed_lateness)
     counts = stamped.groupBy(F.window("event_time", "1 hour").alias("w")).agg(F.count(F.lit(1)).alias("requests"))
     counts = counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "requests")
-    return _start(counts, sink_dir, checkpoint_dir, available_now, f"hourly_counts_{abs(hash(sink_dir))}")
+    return _start(counts, sink_dir, checkpoint_dir, available_now, f"hourly_counts_{abs(hash(sink_dir))}",
+                  state_partitions)
 
 
 def start_page_counts(spark: SparkSession, source: str, sink_dir: str, checkpoint_dir: str,
-                      available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
+                      available_now: bool = True, max_files_per_trigger: int | None = None,
+                      state_partitions: int | None = None) -> StreamingQuery:
     """Running request totals per HTML file name."""
     lines = read_log_stream(spark, source, max_files_per_trigger)
     files = add_html_file(lines.select("value")).select("file").filter(F.col("file").isNotNull())
     counts = files.groupBy("file").agg(F.count(F.lit(1)).alias("requests"))
-    return _start(counts, sink_dir, checkpoint_dir, available_now, f"page_counts_{abs(hash(sink_dir))}")
+    return _start(counts, sink_dir, checkpoint_dir, available_now, f"page_counts_{abs(hash(sink_dir))}",
+                  state_partitions)
 
 
 def slot_counts_table(spark: SparkSession, sink_dir: str) -> DataFrame:
