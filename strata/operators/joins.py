@@ -1,0 +1,21 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension (in rows) that is shipped to every task by broadcast.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark a dimension table for broadcast only after checking its size.
+
+    The row count is computed first (one cheap aggregate over a small
+    table); a dimension that turns out larger than ``max_rows`` is returned
+    unmarked, and the join strategy is left to adaptive execution.
+    """
+    if dim.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(dim)
+    return dim

@@ -7,7 +7,9 @@ current table is the winner per key over all deltas: the latest timestamp,
 then the highest rating. That rule is commutative, associative and
 idempotent, so merging batches twice, in any order, or re-running an
 interrupted batch (which overwrites its own folder) always gives the same
-table. ``compact`` folds the deltas into a snapshot so reads stay cheap.
+table. Each batch is reduced before it is written, so a read shuffles at
+most one row per key and batch; ``compact`` writes the resolved table to a
+new location for consumers that want a plain keyed table.
 """
 
 from __future__ import annotations
@@ -42,16 +44,15 @@ def current_ratings(spark: SparkSession, table_dir: str) -> DataFrame:
     """The table: one row per (userId, movieId), the latest valid rating across all merged batches."""
     root = table_dir.rstrip("/")
     deltas = _read(spark, f"{root}/deltas", _ROW).select("userId", "movieId", "rating", "timestamp")
-    snapshot = _read(spark, f"{root}/snapshot", _ROW).select("userId", "movieId", "rating", "timestamp")
-    # Rows of both already passed validation; re-reducing them keeps one winner per key.
-    return clean_ratings(snapshot.unionByName(deltas))
+    # Delta rows already passed validation; reducing them again keeps one winner per key.
+    return clean_ratings(deltas)
 
 
 def compact(spark: SparkSession, table_dir: str, work_dir: str) -> str:
-    """Write the resolved table as a snapshot under ``work_dir`` (a fresh folder) and return it.
+    """Write the resolved table under ``work_dir`` (a fresh folder) and return its location.
 
-    The snapshot is a plain Parquet table of the current ratings; it is a
-    lineage cut that later reads and merges can start from.
+    The result is a plain Parquet table of the current ratings, one row per
+    key, and a lineage cut for downstream jobs.
     """
     out = f"{work_dir.rstrip('/')}/snapshot"
     current_ratings(spark, table_dir).write.mode("overwrite").parquet(out)
