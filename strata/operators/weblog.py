@@ -120,11 +120,15 @@ def top_pages_per_day(log: DataFrame, k: int = 3) -> DataFrame:
 
 
 def top_hosts(log: DataFrame, k: int = 20) -> DataFrame:
-    """The k hosts with the most valid requests and their share of all valid requests."""
+    """The k hosts with the most valid requests and their share of all valid requests.
+
+    The total of valid requests is the sum of the per-host counts, so both
+    come from one aggregate of one scan (the shared exchange is reused).
+    """
     parsed = add_stamp(log.select("value")).select("day", F.substring_index(F.col("value"), " ", 1).alias("host"))
     counts = (parsed.filter(F.col("day").isNotNull())
               .groupBy("host").agg(F.count(F.lit(1)).alias("requests")))
-    valid = parsed.agg(F.count("day").alias("valid"))
+    valid = counts.agg(F.sum("requests").alias("valid"))
     ranked = top_k(counts, k, [F.desc("requests"), F.asc("host")], "host_rank")
     # ``valid`` is a single row, so this join is a broadcast of one row.
     return ranked.crossJoin(F.broadcast(valid)).select(
