@@ -165,13 +165,13 @@ def parse_access_log(log: DataFrame) -> tuple[DataFrame, DataFrame]:
     return requests, quarantine
 
 
-def approx_top_html_pages(log: DataFrame, k: int = 20, max_items_tracked: int = 100000) -> DataFrame:
+def approx_top_html_pages(log: DataFrame, k: int = 20, max_items_tracked: int = 10000) -> DataFrame:
     """Approximate top-k HTML files from a frequent-items sketch of bounded size.
 
     Each task keeps a sketch of at most ``max_items_tracked`` counters and the
     sketches are merged, so memory does not grow with the number of distinct
     files. The count error is at most about 3.5 / ``max_items_tracked`` of the
-    counted lines. A few more candidates than k are drawn from the sketch and
+    counted lines (0.00035 of them with the default 10,000 counters). A few more candidates than k are drawn from the sketch and
     re-ranked so ties break by file name.
     """
     files = add_html_file(log.select("value")).select("file").filter(F.col("file").isNotNull())

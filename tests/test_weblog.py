@@ -176,3 +176,23 @@ def test_text_log_ingest(spark, tmp_path):
     assert counts == {"read": 2, "kept": 1, "quarantined": 1}
     row = spark.read.parquet(str(tmp_path / "out" / "requests")).first()
     assert row.path == "/x.html" and row.log_file.endswith("access-19961001.log.gz")
+
+
+def test_approx_top_pages_bounds_when_sketch_saturates(spark):
+    # Made-up lines: 200,000 requests over 60,000 files with skewed popularity.
+    n = 200_000
+    ids = spark.range(n).select(
+        F.when(F.col("id") % 10 < 4, F.col("id") % 30)
+         .otherwise(F.col("id") % 60_000).alias("f"))
+    log = ids.select(F.concat(F.lit('h - - [01/Oct/1996:01:00:00 -0400] "GET /d/p'), F.col("f").cast("string"),
+                              F.lit('.html HTTP/1.0" 200 1')).alias("value"), F.lit("f1").alias("log_file"))
+    exact = {r.file: r.requests for r in W.html_page_counts(log).collect()}
+    assert len(exact) > 10_000
+    twentieth = sorted(exact.values(), reverse=True)[19]
+    got = W.approx_top_html_pages(log, 20).collect()
+    assert 12 <= len(got) <= 20       # the 12 heavy files must be there; tail files may be left out
+    for r in got:
+        assert abs(r.requests - exact[r.file]) <= 0.001 * n
+        assert exact[r.file] >= twentieth - 0.002 * n
+    reported = {r.file for r in got}
+    assert all(f in reported for f, c in exact.items() if c > twentieth + 0.002 * n)
