@@ -8,7 +8,7 @@ a slot is a time-of-day bucket, not an event-time window.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.logs import SLOTS, add_html_file, add_request, add_stamp, slot_label, well_formed
@@ -95,7 +95,8 @@ def top_html_pages(log: DataFrame, k: int = 20) -> DataFrame:
 def top_page_share(log: DataFrame, k: int = 20) -> DataFrame:
     """Top-k pages with their percentage of the top-k total (the pie chart's data)."""
     top = top_html_pages(log, k)
-    total = F.sum("requests").over(_whole())
+    # At most k rows reach this window.
+    total = F.sum("requests").over(Window.partitionBy())
     return top.select(
         "page_rank",
         F.regexp_replace("file", r"\.html$", "").alias("name"),
@@ -104,12 +105,6 @@ def top_page_share(log: DataFrame, k: int = 20) -> DataFrame:
     )
 
 
-def _whole():
-    from pyspark.sql import Window
-    # Used only over the k rows of a top-k result.
-    return Window.partitionBy()
-
-
 def top_pages_per_day(log: DataFrame, k: int = 3) -> DataFrame:
     """For each day, the k most requested HTML files among valid lines."""
     parsed = add_html_file(add_stamp(log.select("value"))).select("day", "file")

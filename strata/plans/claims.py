@@ -7,7 +7,6 @@ Model jobs live in ``strata.plans.claims_models``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from strata.operators import claims as C
 from strata.sources.tables import CLAIMS_COLUMNS, CLAIMS_NUMERIC, CLAIMS_SCHEMA, read_table, read_with_schema

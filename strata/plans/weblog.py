@@ -9,7 +9,7 @@ test oracles.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.logs import SLOTS
@@ -126,7 +126,7 @@ def reports_from_rollup(rollup: DataFrame, k: int = 20, month: str | None = None
     pages = (r.filter(F.col("file").isNotNull()).groupBy("file")
              .agg(F.sum("lines").cast("bigint").alias("requests")))
     top = top_k(pages, k, [F.desc("requests"), F.asc("file")], "page_rank").select("page_rank", "file", "requests")
-    from pyspark.sql import Window
+    # At most k rows reach this window.
     share = top.select("page_rank", F.regexp_replace("file", r"\.html$", "").alias("name"), "requests",
                        (100.0 * F.col("requests") / F.sum("requests").over(Window.partitionBy())).alias("pct"))
     coverage = r.agg(F.sum("lines").cast("bigint").alias("total"),

@@ -15,7 +15,6 @@ new location for consumers that want a plain keyed table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from strata.operators.ratings import clean_ratings, quarantined_ratings
