@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.genome import cluster_tag_relevance, with_tag_names
+from strata.operators.layout import materialize, sized_partitions
 from strata.operators.ranking import top_k_per_group
 from strata.operators.splits import fold_train_test
 from strata.operators.stats import error_metrics
@@ -112,9 +113,13 @@ def cluster_items(factors: DataFrame, k: int = 25, seed: int = 42, max_iter: int
     from pyspark.ml.functions import array_to_vector
 
     vecs = factors.select("movieId", array_to_vector("features").alias("vec"))
+    # Placed and ordered by movie so the seeded initialisation does not depend on upstream partitioning.
+    vecs = materialize(sized_partitions(vecs, order_col="movieId"))
     model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="vec", predictionCol="cluster",
                    distanceMeasure="euclidean").fit(vecs)
-    return model.transform(vecs).select("movieId", F.col("cluster").cast("int").alias("cluster"))
+    members = model.transform(vecs).select("movieId", F.col("cluster").cast("int").alias("cluster"))
+    vecs.unpersist()
+    return members
 
 
 def largest_clusters(members: DataFrame, n: int = 3) -> DataFrame:

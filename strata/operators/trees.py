@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.auc import exact_auc
+from strata.operators.layout import materialize, sized_partitions
 from strata.operators.splits import assign_folds
 
 # Grids in the order they are listed; ties in mean AUC go to the earliest point.
@@ -25,27 +26,6 @@ FOREST_GRID = {"max_depth": [5, 6, 7], "num_trees": [3, 4, 5], "max_bins": [32,
 BOOSTED_GRID = {"max_iter": [10, 5, 3], "step_size": [0.01, 0.1, 0.3], "max_depth": [5, 6, 7]}
 
 
-ROWS_PER_PARTITION = 200_000
-
-
-def sized_partitions(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
-    """Repartition to about ``rows_per_partition`` rows per task.
-
-    Tree fits make one pass per tree level; on a small tuning sample, many
-    near-empty tasks cost more than the work, while a large sample still
-    spreads over many tasks.
-    """
-    n = df.count()
-    return df.repartition(max(1, -(-n // rows_per_partition)))
-
-
-def materialize(df: DataFrame) -> DataFrame:
-    """Persist and fill the cache now, so concurrent fits share one computation."""
-    df = df.persist()
-    df.count()
-    return df
-
-
 def grid_points(grid: dict) -> list[dict]:
     keys = list(grid)
     return [dict(zip(keys, values)) for values in itertools.product(*[grid[k] for k in keys])]
@@ -132,8 +112,9 @@ def grid_search(spark: SparkSession, sample: DataFrame, features: Sequence[str],
     can record it durably.
     """
     keyed = assign_folds(sample, key_cols, seed, tuple([1.0] * folds), salt="cv", fold_col="cv_fold")
-    data = assemble(keyed, features).select("features", label, "cv_fold")
-    data = materialize(sized_partitions(data))
+    keyed = keyed.withColumn("_row_key", F.xxhash64(*[F.col(c) for c in key_cols]))
+    data = assemble(keyed, features).select("features", label, "cv_fold", "_row_key")
+    data = materialize(sized_partitions(data, order_col="_row_key"))
     results = dict(done or {})
     points = grid_points(grid)
     todo = [i for i, p in enumerate(points) if tuple(p.values()) not in results]

@@ -30,7 +30,9 @@ BOOSTED_COLUMNS = "max_iter int, step_size double, max_depth int, mean_auc doubl
 
 
 def _split(raw: DataFrame, split_seed: int) -> DataFrame:
-    return E.split_events(E.clean_events(raw), split_seed)
+    """Clean events with their part, copy number and a per-row key for reproducible fits."""
+    split = E.split_events(E.clean_events(raw), split_seed)
+    return split.withColumn("_row_key", F.xxhash64(*[F.col(c) for c in KEY]))
 
 
 def _grid_frame(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
@@ -67,18 +69,25 @@ TUNING_COLUMNS = ("model string, max_depth int, num_trees int, max_bins int, max
 def tune_and_refit(spark: SparkSession, raw: DataFrame, split_seed: int = SPLIT_SEED,
                    sample_seed: int = SAMPLE_SEED, seed: int = MODEL_SEED, progress=None) -> DataFrame:
     """Both grid searches on the tuning sample; each winner refitted on the sample and tested."""
-    split = T.materialize(T.sized_partitions(_split(raw, split_seed)))
+    from concurrent.futures import ThreadPoolExecutor
+
+    split = T.materialize(T.sized_partitions(_split(raw, split_seed), order_col="_row_key"))
     try:
-        sample = E.tuning_sample(split, 0.05, sample_seed).persist()
+        sample = T.materialize(E.tuning_sample(split, 0.05, sample_seed).sortWithinPartitions("_row_key"))
         test = split.filter(F.col("part") == "test")
-        rows = []
-        for family, make in [("random_forest", T.forest), ("boosted_trees", T.boosted)]:
+
+        def tune(spec):
+            family, make = spec
             done, record = progress(family) if progress else (None, None)
             grid = _search(spark, sample, family, seed, done, record)
             best = next(r for r in grid if r["best"])
             _, test_auc, _ = T.fit_and_score(sample, test, COLLISION_FEATURES, make, best, seed)
-            rows.append((family, best.get("max_depth"), best.get("num_trees"), best.get("max_bins"),
-                         best.get("max_iter"), best.get("step_size"), best["mean_auc"], test_auc))
+            return (family, best.get("max_depth"), best.get("num_trees"), best.get("max_bins"),
+                    best.get("max_iter"), best.get("step_size"), best["mean_auc"], test_auc)
+
+        # The two families are independent: their searches run side by side.
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            rows = list(pool.map(tune, [("random_forest", T.forest), ("boosted_trees", T.boosted)]))
         sample.unpersist()
     finally:
         split.unpersist()
@@ -101,7 +110,7 @@ def train_full(spark: SparkSession, raw: DataFrame, split_seed: int = SPLIT_SEED
     from concurrent.futures import ThreadPoolExecutor
 
     # Sized by rows: tree fits make one pass per level, so near-empty tasks only add overhead.
-    split = T.materialize(T.sized_partitions(_split(raw, split_seed)))
+    split = T.materialize(T.sized_partitions(_split(raw, split_seed), order_col="_row_key"))
     try:
         train = split.filter(F.col("part") == "train")
         test = split.filter(F.col("part") == "test")

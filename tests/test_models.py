@@ -221,3 +221,16 @@ def test_weighted_classifier_finds_more_claims(spark):
     assert total(plain) == total(weighted)
     assert weighted.true_pos + weighted.false_pos >= plain.true_pos + plain.false_pos
     assert weighted.true_pos >= plain.true_pos
+
+
+def test_full_data_fits_do_not_depend_on_partitioning(spark):
+    raw = spark.read.parquet(f"{sf_dir('sf0.01')}/collisions.parquet")
+    first, _, _ = TP.train_full(spark, raw)
+    spark.conf.set("spark.sql.shuffle.partitions", "5")
+    try:
+        second, _, _ = TP.train_full(spark, raw.repartition(3))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    a = {r.model: (r.test_auc, r.accuracy) for r in first.collect()}
+    b = {r.model: (r.test_auc, r.accuracy) for r in second.collect()}
+    assert a == b
