@@ -11,6 +11,8 @@ from strata.sources.tables import (
     RATINGS_SCHEMA,
     TAG_SCORES_SCHEMA,
     TAGS_SCHEMA,
+    balance_partitions,
+    read_log_lines,
     read_table,
     read_with_schema,
     stream_source_path,
@@ -20,6 +22,6 @@ from strata.sources.tables import (
 __all__ = [
     "ACCESS_LOG_SCHEMA", "CLAIMS_CATEGORICAL", "CLAIMS_COLUMNS", "CLAIMS_NUMERIC",
     "CLAIMS_SCHEMA", "COLLISION_FEATURES", "COLLISIONS_SCHEMA", "RATINGS_SCHEMA",
-    "TAG_SCORES_SCHEMA", "TAGS_SCHEMA", "read_table", "read_with_schema",
+    "TAG_SCORES_SCHEMA", "TAGS_SCHEMA", "balance_partitions", "read_log_lines", "read_table", "read_with_schema",
     "stream_source_path", "table_path",
 ]
