@@ -234,3 +234,18 @@ def test_full_data_fits_do_not_depend_on_partitioning(spark):
     a = {r.model: (r.test_auc, r.accuracy) for r in first.collect()}
     b = {r.model: (r.test_auc, r.accuracy) for r in second.collect()}
     assert a == b
+
+
+def test_tuning_job_resumes_from_recorded_grid_points(spark, tmp_path):
+    path = f"{sf_dir('sf0.01')}/collisions.parquet"
+    out = str(tmp_path / "tuning")
+    first = TP.run_tree_model_tuning(spark, path, out)
+    assert first["points_fitted"] == 54
+    report = {r.model: r for r in spark.read.parquet(first["tuning_report"]).collect()}
+    again = TP.run_tree_model_tuning(spark, path, out)
+    assert again["points_fitted"] == 0
+    rerun = {r.model: r for r in spark.read.parquet(again["tuning_report"]).collect()}
+    assert set(report) == {"random_forest", "boosted_trees"}
+    for model in report:
+        assert report[model].cv_auc == rerun[model].cv_auc
+        assert report[model].test_auc == rerun[model].test_auc
