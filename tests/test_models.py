@@ -249,3 +249,11 @@ def test_tuning_job_resumes_from_recorded_grid_points(spark, tmp_path):
     for model in report:
         assert report[model].cv_auc == rerun[model].cv_auc
         assert report[model].test_auc == rerun[model].test_auc
+
+
+def test_clusters_do_not_depend_on_partitioning(spark):
+    factors = R.als_item_factors(spark, sf_dir("sf0.01")).persist()
+    a = {r.movieId: r.cluster for r in M.cluster_items(factors, 25, 42).collect()}
+    b = {r.movieId: r.cluster for r in M.cluster_items(factors.repartition(7), 25, 42).collect()}
+    factors.unpersist()
+    assert a == b
