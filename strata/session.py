@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -33,10 +34,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting points at shared storage, and every durable
-    intermediate (ledgers, stream checkpoints, lineage cuts) lives below it.
-    Only when the session has no such setting (a laptop or a test run) is a
-    private folder created and registered.
+    This setting points at shared storage, and every durable intermediate
+    (ledgers, stream checkpoints, lineage cuts) lives below it. Without it, a
+    session whose tasks all run in this process gets a temporary folder; on a
+    cluster, where such a folder would not be shared, an error is raised.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -44,6 +45,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not re.fullmatch(r"local(\[[^,]*(,[^,]*)?\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="strata-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
