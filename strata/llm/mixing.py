@@ -9,6 +9,7 @@ that fit fill the words that the source still lacks.
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -49,14 +50,21 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_
 
 
 def _fill(texts: pd.DataFrame) -> pd.DataFrame:
-    """Take texts in rank order, passing over those that no longer fit."""
-    texts = texts.sort_values(["rank", "doc_id"], kind="stable")
-    room, taken = float(texts["room"].iloc[0]), []
-    for doc_id, size in zip(texts["doc_id"], texts["size"]):
-        if 0 < size <= room + 0.5:
-            room -= size
-            taken.append(doc_id)
-    return pd.DataFrame({"doc_id": taken}, dtype="int64")
+    """Take texts in rank order, passing over those that no longer fit; then let one swap close the gap."""
+    texts = texts[texts["size"] > 0].sort_values(["rank", "doc_id"], kind="stable")
+    if texts.empty:
+        return texts[["doc_id"]]
+    size, taken, room = texts["size"].to_numpy(), np.zeros(len(texts), bool), float(texts["room"].iloc[0])
+    for i, words in enumerate(size):
+        if words <= room:
+            room -= words
+            taken[i] = True
+    gone, new = np.append(np.flatnonzero(taken), -1), np.append(np.flatnonzero(~taken), -1)
+    change = np.append(size[new[:-1]], 0)[:, None] - np.append(size[gone[:-1]], 0)
+    j, i = np.unravel_index(np.abs(room - change).argmin(), change.shape)
+    taken[gone[i]] &= gone[i] < 0
+    taken[new[j]] |= new[j] >= 0
+    return pd.DataFrame({"doc_id": texts["doc_id"].to_numpy()[taken]}, dtype="int64")
 
 
 def copies_for_mix(documents: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_copies: int = 3,
