@@ -31,6 +31,9 @@ from strata.llm.words import mix, shingle_hashes, word_hashes
 #: Texts of one block that a task compares with each other; larger blocks are cut into tiles of this many.
 TILE = 4000
 
+#: Short hashes of the ids in blocks go to every task, so that few other texts are shuffled; at most 2^20 of them.
+FILTER_BITS = 20
+
 
 @lru_cache(maxsize=None)
 def size_classes(percent: int) -> np.ndarray:
@@ -206,6 +209,9 @@ def _links_in_blocks(documents: DataFrame, blocks: DataFrame, shingle_words: int
     routes = (blocks.join(tiles, "component").select("node", "component", own.alias("own"), other.alias("other"))
               .select(F.col("node").alias("doc_id"), "component", F.least("own", "other").alias("tile"),
                       F.greatest("own", "other").alias("with_tile")))
+    nearly = F.pmod(F.xxhash64("doc_id"), F.lit(1 << FILTER_BITS)).alias("near")
+    wanted = F.broadcast(routes.select(nearly).distinct())
+    documents = documents.join(wanted, nearly == F.col("near"), "left_semi")
     return (documents.join(routes, "doc_id").groupBy("component", "tile", "with_tile")
             .applyInPandas(_block_links(shingle_words, percent), "a long, b long"))
 
