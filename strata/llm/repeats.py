@@ -12,6 +12,7 @@ the window, without sorting all suffixes again.
 from __future__ import annotations
 
 import hashlib
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,10 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.storage import stored
-from strata.llm.words import SLICE_BYTES, mix, text_bytes
+from strata.llm.words import SLICE_BYTES, mix, span_hashes, text_bytes
 
 GRAM = 16
-SHARDS = 4
+SHARDS = 2
 #: Bits of the table that tells every task which anchors may be shared; 16 MB at any size of the corpus.
 FILTER_BITS = 27
 ANCHORS_PER_TASK = 20_000
@@ -77,27 +78,43 @@ def _count_anchors(width: int):
     return count
 
 
-def _cut_stretches(shared, width: int):
-    """The stretches whose anchor may be shared, with their bytes."""
+def _cut_stretches(shared, width: int, tasks: int):
+    """The stretches whose anchor may be shared, packed and compressed by the task that compares them."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = shared.value
         for batch in batches:
             data, at = text_bytes(batch.column("text"))
             ids = batch.column("doc_id").to_numpy()
+            packs: dict[int, list[tuple[np.ndarray, ...]]] = defaultdict(list)
             for anchors, texts, begin, end in anchored_stretches(data, at, width):
                 place = (anchors & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)
-                kept = (bits[place >> 3] >> (place & 7).astype(np.uint8)) & 1 > 0
-                anchors, texts, begin, length = anchors[kept], texts[kept], begin[kept], (end - begin)[kept]
+                task = (anchors % np.uint64(tasks)).astype(np.int64)
+                kept = np.flatnonzero((bits[place >> 3] >> (place & 7).astype(np.uint8)) & 1)
+                kept = kept[np.argsort(task[kept], kind="stable")]
+                task, anchors, texts, begin, length = task[kept], anchors[kept], texts[kept], begin[kept], (end - begin)[kept]
                 ends = np.append(0, np.cumsum(length))
                 content = data[np.arange(ends[-1]) + np.repeat(begin - ends[:-1], length)]
-                bodies = pa.Array.from_buffers(pa.binary(), len(length), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(content)])
-                yield pa.RecordBatch.from_arrays([pa.array(anchors.view(np.int64)), pa.array(ids[texts]), pa.array(begin - at[texts]), bodies],
-                                                 names=["anchor", "doc_id", "begin", "body"])
+                cuts = np.append(np.flatnonzero(np.append(True, task[1:] != task[:-1])[:len(task)]), len(task))
+                for a, b in zip(cuts, cuts[1:]):
+                    packs[int(task[a])].append((anchors[a:b], ids[texts[a:b]], (begin - at[texts])[a:b], length[a:b], content[ends[a]:ends[b]]))
+            for task, parts in packs.items():
+                columns = [np.concatenate(column) for column in zip(*parts)]
+                plain = b"".join(column.tobytes() for column in columns)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([task]), pa.array([len(columns[0])]), pa.array([len(plain)]),
+                     pa.array([pa.compress(plain, codec="zstd", asbytes=True)])], names=["task", "n", "size", "pack"])
 
     return cut
 
 
+def _unpack(n: int, size: int, pack: bytes) -> tuple[np.ndarray, ...]:
+    """Anchors, documents, begins, lengths and bytes of the stretches of one pack."""
+    plain = pa.decompress(pack, decompressed_size=size, codec="zstd", asbytes=True)
+    anchors = np.frombuffer(plain, np.uint64, n)
+    return (anchors, *(np.frombuffer(plain, np.int64, n, 8 * n * k) for k in (1, 2, 3)), np.frombuffer(plain, np.uint8, offset=32 * n))
+
+
 def transform(symbols: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Suffix order and Burrows-Wheeler transform of strings that each end in 0, sorted by ``depth`` symbols at least."""
     n, ends = len(symbols), symbols == 0
@@ -163,16 +180,20 @@ def first_owners(strings: list[bytes], owners: np.ndarray, width: int) -> list[n
 
 
 def _repeated_spans(width: int):
-    def find(found: pd.DataFrame) -> pd.DataFrame:
-        codes, bodies = pd.factorize(found["body"])
-        ids, begin = found["doc_id"].to_numpy(), found["begin"].to_numpy()
-        owners = np.full(len(bodies), np.iinfo(np.int64).max)
+    def find(packs: pd.DataFrame) -> pd.DataFrame:
+        parts = [_unpack(*row) for row in zip(packs["n"], packs["size"], packs["pack"])]
+        hashes = []
+        for _, _, _, length, content in parts:
+            end = np.cumsum(length)
+            hashes.append(span_hashes(content, end - length, end))
+        anchor, ids, begin, length, content = (np.concatenate(column) for column in zip(*parts))
+        stops = np.cumsum(length)
+        _, example, codes = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
+        owners = np.full(len(example), np.iinfo(np.int64).max)
         np.minimum.at(owners, codes, ids)
-        length = np.array([len(body) for body in bodies])
         later = ids > owners[codes]
-        spans = [(ids[later], begin[later], (begin + length[codes])[later])]
-        anchors = np.zeros(len(bodies), np.int64)
-        anchors[codes] = found["anchor"].to_numpy()
+        spans = [(ids[later], begin[later], (begin + length)[later])]
+        anchors = anchor[example]
         _, place, variants = np.unique(anchors, return_inverse=True, return_counts=True)
         mixed = np.flatnonzero(variants[place] > 1)
         if len(mixed):
@@ -181,7 +202,8 @@ def _repeated_spans(width: int):
             earlier: dict[int, np.ndarray] = {}
             while len(earlier) < len(mixed):
                 part = mixed[len(earlier):ends[min(len(ends) - 1, np.searchsorted(ends, len(earlier) + STRINGS_AT_ONCE))]]
-                earlier |= zip(part.tolist(), first_owners([bodies[i] for i in part], owners[part], width))
+                earlier |= zip(part.tolist(), first_owners(
+                    [content[stops[i] - length[i]:stops[i]].tobytes() for i in example[part]], owners[part], width))
             for row in np.flatnonzero(~later & (variants[place[codes]] > 1)):
                 hit = np.flatnonzero(earlier[int(codes[row])] < ids[row])
                 if len(hit):
@@ -231,9 +253,8 @@ def repeated_spans(documents: DataFrame, width: int = 50) -> DataFrame:
         bits[(row.part - 1) * 4096:row.part * 4096] = np.frombuffer(row.bits, np.uint8)
     tasks = max(1, sum(row.n for row in bitmaps) // ANCHORS_PER_TASK)
     shared = documents.sparkSession.sparkContext.broadcast(bits)
-    found = texts.mapInArrow(_cut_stretches(shared, width), "anchor long, doc_id long, begin long, body binary")
-    return (found.groupBy(F.pmod("anchor", F.lit(tasks)).alias("task"))
-            .applyInPandas(_repeated_spans(width), "doc_id long, begin long, end long"))
+    found = texts.mapInArrow(_cut_stretches(shared, width, tasks), "task long, n long, size long, pack binary")
+    return (found.groupBy("task").applyInPandas(_repeated_spans(width), "doc_id long, begin long, end long"))
 
 
 def remove_repeats(documents: DataFrame, width: int = 50) -> DataFrame:

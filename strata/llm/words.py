@@ -30,7 +30,8 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-_LETTERS = mix(np.arange(1, 257, dtype=np.uint64) * _BASE)[LOWER]
+_BYTES = mix(np.arange(1, 257, dtype=np.uint64) * _BASE)
+_LETTERS = _BYTES[LOWER]
 _POWERS: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
@@ -48,6 +49,14 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _POWERS[size]
 
 
+def span_hashes(data: np.ndarray, begin: np.ndarray, end: np.ndarray, values: np.ndarray = _BYTES) -> np.ndarray:
+    """A 64-bit hash of the bytes of each span, wherever it lies in ``data``."""
+    up, down = _powers(len(data) + 1)
+    total = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(values[data] * up[:len(data)], out=total[1:])
+    return mix((total[end] - total[begin]) * down[begin])
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts in a row, and where each text starts (one entry more than texts)."""
     if isinstance(texts, pa.ChunkedArray):
@@ -92,10 +101,7 @@ def word_hashes(texts: pa.Array, separators: np.ndarray = WHITESPACE) -> tuple[n
         edge[0] = edge[-1] = True
         begin = np.flatnonzero(word[1:] & (~word[:-1] | edge))
         end = np.flatnonzero(word[:-1] & (~word[1:] | edge))
-        up, down = _powers(hi - lo)
-        total = np.zeros(hi - lo + 1, dtype=np.uint64)
-        np.cumsum(_LETTERS[data[lo:hi]] * up[:hi - lo], out=total[1:])
-        hashes.append(mix((total[end] - total[begin]) * down[begin]))
+        hashes.append(span_hashes(data[lo:hi], begin, end, _LETTERS))
         starts.append(begin + lo)
     return np.concatenate(hashes), np.searchsorted(np.concatenate(starts), at)
 
