@@ -150,14 +150,13 @@ def labelled_sample(documents: DataFrame, learned: Column, rows_per_language: in
     Training runs on the driver, so the sample is bounded: texts above
     ``most_bytes`` are left out of it.
     """
-    order = F.xxhash64("doc_id", "text")
+    usable = learned & F.col("lang").isNotNull() & F.octet_length("text").between(2, most_bytes)
     first = Window.partitionBy("lang").orderBy("order", "doc_id")
-    rows = (documents.select("doc_id", "text", "lang", order.alias("order"))
-            .filter(learned & F.col("lang").isNotNull() & F.octet_length("text").between(2, most_bytes))
-            .withColumn("place", F.row_number().over(first))
-            .filter(F.col("place") <= rows_per_language)
-            .orderBy("order", "doc_id"))
-    return [(row.text, row.lang) for row in rows.select("text", "lang").collect()]
+    chosen = (documents.filter(usable).select("doc_id", "lang", F.xxhash64("doc_id").alias("order"))
+              .withColumn("place", F.row_number().over(first))
+              .filter(F.col("place") <= rows_per_language).select("doc_id").distinct())
+    rows = documents.filter(usable).select("doc_id", "text", "lang").join(F.broadcast(chosen), "doc_id", "left_semi")
+    return [(row.text, row.lang) for row in rows.orderBy(F.xxhash64("doc_id"), "doc_id").collect()]
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel | None) -> DataFrame:

@@ -48,10 +48,10 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
     """
     html = F.coalesce("html", F.lit(""))
     size = F.octet_length(html)
-    digests = pages.select("page_id", base32_sha1(html).alias("digest"), (size >= least_bytes).alias("shared"))
-    full = digests.filter("shared").groupBy("digest").agg(F.max("page_id").alias("refers_to"))
-    targets = (digests.join(full, "digest", "left")
-               .select("page_id", "digest", F.expr("if(shared and refers_to <> page_id, refers_to, null)").alias("refers_to")))
+    digests = pages.select("page_id", base32_sha1(html).alias("digest")).filter(size >= least_bytes)
+    full = digests.groupBy("digest").agg(F.max("page_id").alias("refers_to"))
+    revisits = digests.join(full, "digest").filter("refers_to <> page_id").select("page_id", "refers_to")
+    revisits = stored(revisits, "revisits")  # its size is known then, and few revisits leave the pages in place
     is_revisit = F.col("refers_to").isNotNull()
     http = F.concat(F.lit(f"HTTP/1.1 200 OK{LINE}Content-Type: text/html; charset=utf-8{LINE}Content-Length: "), size,
                     F.lit(RECORD_END))
@@ -66,13 +66,13 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
         ("WARC-Date", F.lit(date)),
         ("WARC-Target-URI", F.regexp_replace("url", r"[\r\n]", "")),
         ("WARC-Refers-To", name("refers_to")),
-        ("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest"))),
+        ("WARC-Payload-Digest", F.concat(F.lit("sha1:"), base32_sha1(html))),
         ("Content-Type", F.lit("application/http; msgtype=response")),
         ("Content-Length", F.octet_length("block").cast("string")),
     ]
     lines = [F.concat(F.lit(f"{LINE}{key}: "), value) for key, value in headers]
     record = F.concat(F.lit("WARC/1.1"), *[F.coalesce(line, F.lit("")) for line in lines], F.lit(RECORD_END), F.col("block"))
-    (pages.select("page_id", "url", "html").join(targets, "page_id").withColumn("block", block)
+    (pages.select("page_id", "url", "html").join(revisits, "page_id", "left").withColumn("block", block)
      .select(record.alias("value")).write.option("lineSep", RECORD_END).text(path))
 
 
