@@ -45,23 +45,37 @@ def size_classes(percent: int) -> np.ndarray:
 
 
 @lru_cache(maxsize=4096)
-def part_bounds(size_class: int, percent: int) -> np.ndarray:
-    """Where the parts begin in the range of hashes, for two sets that do not exceed the class."""
-    differing = 2 * int(size_classes(percent)[size_class]) * (100 - percent) // (100 + percent)
+def part_bounds(size_class: int, percent: int) -> tuple[np.ndarray, int]:
+    """Where the parts begin in the range of hashes, and how many of them similar sets of this class have equal.
+
+    There are enough parts that more are equal than are likely to be empty.
+    """
+    largest = int(size_classes(percent)[size_class])
+    differing = 2 * largest * (100 - percent) // (100 + percent)
     parts = differing + 1
-    return np.array([(k << 64) // parts for k in range(parts)], dtype=np.uint64)
+    while parts < 2 * differing:
+        empty = parts * np.exp(-0.9 * largest / parts)
+        if parts - differing > empty + 4 * np.sqrt(empty):
+            break
+        parts += 1 + parts // 50
+    return np.array([(k << 64) // parts for k in range(parts)], dtype=np.uint64), parts - differing
 
 
 def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """One hash for each part of a sorted set, by its own size class and by the next one."""
+    """One hash for each part of a sorted set, by its own size class and by the next one.
+
+    Empty parts say little and are left out, unless all parts that a similar set shares could be empty.
+    """
     own = int(np.searchsorted(size_classes(percent), len(shingles)))
     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles ^ np.uint64(0x5851F42D4C957F2D)))])
     found = []
     for size_class in (own, own + 1):
-        bounds = part_bounds(size_class, percent)
+        bounds, equal = part_bounds(size_class, percent)
         cuts = np.append(np.searchsorted(shingles, bounds), len(shingles))
         place = np.arange(len(bounds), dtype=np.uint64) + np.uint64(size_class << 40)
-        found.append(mix(total[cuts[1:]] - total[cuts[:-1]] + mix(place)))
+        hashes = mix(total[cuts[1:]] - total[cuts[:-1]] + mix(place))
+        filled = cuts[1:] > cuts[:-1]
+        found.append(hashes[filled] if len(filled) - filled.sum() < equal else hashes)
     return np.concatenate(found)
 
 
@@ -185,8 +199,9 @@ def similar_groups(documents: DataFrame, shingle_words: int = 5, percent: int =
         "doc_id long, n_shingles long, low long, high long, parts array<long>"), "ngram-digests")
     same = (digests.filter("n_shingles > 0").groupBy("n_shingles", "low", "high")
             .agg(F.min("doc_id").alias("first")))
-    first = same.select(F.col("first").alias("doc_id"))
-    parts = digests.select("doc_id", "parts").join(first, "doc_id", "left_semi").select(
+    copies = stored(digests.select("doc_id", "n_shingles", "low", "high").join(same, ["n_shingles", "low", "high"])
+                    .filter("doc_id <> first").select("doc_id"), "ngram-copies")
+    parts = digests.select("doc_id", "parts").join(copies, "doc_id", "left_anti").select(
         "doc_id", F.explode("parts").alias("part"))
     shared = parts.groupBy("part").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last")).filter("b < last")
     candidates = stored(connected_components(
