@@ -46,19 +46,6 @@ def _real_date(day: Column, month: Column, year: Column) -> Column:
     return F.when(_month_number(month) > 0, ts.cast("date"))
 
 
-def _stamp(value: Column) -> Column:
-    return F.regexp_extract(value, STAMP_PREFIX, 1)
-
-
-def stamp_day(value: Column) -> Column:
-    """Date of the first bracketed stamp under the slot rule, else NULL.
-
-    One regular-expression match per line; the fields are fixed-position
-    substrings of the captured stamp.
-    """
-    return _day_from_stamp(_stamp(value))
-
-
 def seal(df: DataFrame, parsed: Column, drop: list[str]) -> DataFrame:
     """Append the fields of struct ``parsed`` through a one-row generator.
 
@@ -91,11 +78,6 @@ def add_stamp(df: DataFrame, value: str = "value", day: str = "day", hour: str =
     return seal(staged.drop(day, hour), parsed, ["_stamp", "_day"])
 
 
-def stamp_hour(value: Column) -> Column:
-    """Hour (0-23) written in the first bracketed stamp, NULL when the line is not valid."""
-    return F.when(stamp_day(value).isNotNull(), F.substring(_stamp(value), 13, 2).cast("int"))
-
-
 def slot_label(hour: Column) -> Column:
     """The four-hour slot label of an hour, NULL for a NULL hour."""
     expr = None

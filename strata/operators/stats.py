@@ -36,11 +36,14 @@ def column_summary(df: DataFrame, columns: Sequence[str], name_col: str = "featu
     task before the shuffle, and a small generated aggregate (a wide
     aggregate over every column would be too large for code generation).
     ``extra`` aggregates are functions of the value column ``v`` and may use
-    the ``keep`` columns carried along.
+    the ``keep`` columns carried along. A table without rows still gives one
+    row per column, with count 0.
     """
     long = df.select(*keep, F.inline(F.array(*[
         F.struct(F.lit(c).alias(name_col), F.col(c).cast("double").alias("v")) for c in columns])))
     aggs = [F.count("v").alias("count"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("stddev"),
             F.min("v").alias("min"), F.max("v").alias("max")]
     aggs += [make(F.col("v")).alias(name) for name, make in extra]
-    return long.groupBy(name_col).agg(*aggs)
+    names = df.sparkSession.range(1).select(F.explode(F.array(*[F.lit(c) for c in columns])).alias(name_col))
+    return (names.join(F.broadcast(long.groupBy(name_col).agg(*aggs)), name_col, "left")
+            .withColumn("count", F.coalesce("count", F.lit(0).cast("long"))))

@@ -81,13 +81,15 @@ def read_with_schema(spark: SparkSession, path: str, schema: T.StructType,
                      header: bool = True) -> DataFrame:
     """Read Parquet, CSV or text at ``path`` with the given schema.
 
-    CSV keeps empty fields as NULL and never infers types; gzip is handled by
+    CSV keeps empty fields as NULL and never infers types, and a header that
+    does not name the schema's columns in order stops the job; gzip is handled by
     the codec. Reading a gzip file is a single task, so callers that train on
     it repartition afterwards.
     """
     lower = path.lower()
     if lower.endswith((".csv", ".csv.gz", ".csv.bz2")):
         return (spark.read.schema(schema).option("header", str(header).lower())
+                .option("enforceSchema", str(not header).lower())
                 .option("mode", "PERMISSIVE").csv(path))
     return spark.read.schema(schema).parquet(path)
 

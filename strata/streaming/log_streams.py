@@ -8,9 +8,7 @@ checkpointed with the source offsets; each micro-batch's updated totals go
 to the idempotent per-batch sink. The result table is each key's latest
 total.
 
-No watermark is set by default, so a line counts however late it arrives;
-``allowed_lateness`` (for example ``'1 day'``) bounds the hourly window
-state for unbounded streams at the price of dropping later lines.
+No watermark is set, so a line counts however late it arrives.
 """
 
 from __future__ import annotations
@@ -67,15 +65,13 @@ def start_slot_counts(spark: SparkSession, source: str, sink_dir: str, checkpoin
 
 def start_hourly_counts(spark: SparkSession, source: str, sink_dir: str, checkpoint_dir: str,
                         available_now: bool = True, max_files_per_trigger: int | None = None,
-                        allowed_lateness: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
+                        state_partitions: int | None = None) -> StreamingQuery:
     """Running valid-request totals per one-hour event-time window of the line's own stamp."""
     lines = read_log_stream(spark, source, max_files_per_trigger)
     stamped = add_stamp(lines.select("value")).select("day", "hour")
     stamped = stamped.filter(F.col("day").isNotNull()).select(
         F.make_timestamp_ntz(F.year("day"), F.month("day"), F.dayofmonth("day"), F.col("hour"),
                              F.lit(0), F.lit(0)).alias("event_time"))
-    if allowed_lateness:
-        stamped = stamped.withWatermark("event_time", allowed_lateness)
     counts = stamped.groupBy(F.window("event_time", "1 hour").alias("w")).agg(F.count(F.lit(1)).alias("requests"))
     counts = counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "requests")
     return _start(counts, sink_dir, checkpoint_dir, available_now, f"hourly_counts_{abs(hash(sink_dir))}",

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
+from strata.operators.stats import column_summary
 from strata.plans import claims as C
 from strata.plans import collisions as E
 from strata.plans import ratings as R
@@ -48,3 +50,15 @@ def test_ratings_csv_with_header(spark, tmp_path):
     counts = R.run_ratings_ingest(spark, str(csv), str(tmp_path / "clean"))
     assert counts["kept"] == R.ratings_ingest(spark, sf_dir("odd")).count()
     assert counts["read"] == src.count()
+
+
+def test_csv_with_swapped_header_is_refused(spark, tmp_path):
+    path = tmp_path / "ratings.csv"
+    path.write_text("movieId,userId,rating,timestamp\n1,2,3.5,1500000000\n")
+    with pytest.raises(Exception, match="(?i)header"):
+        read_with_schema(spark, str(path), RATINGS_SCHEMA).collect()
+
+
+def test_summary_of_no_rows_has_a_row_per_column(spark):
+    found = column_summary(spark.createDataFrame([], "a double, b double"), ["a", "b"]).collect()
+    assert [(r.feature, r["count"], r["mean"]) for r in found] == [("a", 0, None), ("b", 0, None)]
