@@ -4,10 +4,11 @@ The join is exact and runs in three steps:
 
 1. Texts with equal n-gram sets collapse to the one with the smallest id.
 2. Each remaining set is cut into more parts, by ranges of its hashes, than
-   two similar sets can differ in. So two similar sets have at least one equal
-   part, and only texts that share a part can be linked. Parts are compared
-   through one hash each, and texts that share one are gathered into blocks.
-   A frequent line alone makes no part equal, so blocks stay small.
+   two similar sets can differ in. So two similar sets have several equal
+   parts. If they may differ in d parts, they have an equal one among the d + 1
+   parts of either set that the fewest texts share. Only texts that share such
+   a rare part are gathered into blocks, and a text with more than d parts of
+   its own is left out. So common passages alone gather no texts.
 3. Inside a block the sets, in one global order, form a prefix tree. Texts that
    begin alike share one partial overlap with every other text, and a branch is
    left as soon as the remaining lengths cannot reach the similarity.
@@ -61,8 +62,8 @@ def part_bounds(size_class: int, percent: int) -> tuple[np.ndarray, int]:
     return np.array([(k << 64) // parts for k in range(parts)], dtype=np.uint64), parts - differing
 
 
-def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """One hash for each part of a sorted set, by its own size class and by the next one.
+def signatures(shingles: np.ndarray, percent: int) -> list[tuple[int, np.ndarray]]:
+    """By the set's own size class and by the next one: one hash for each part, and how many of the rarest to compare.
 
     Empty parts say little and are left out, unless all parts that a similar set shares could be empty.
     """
@@ -75,8 +76,14 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
         place = np.arange(len(bounds), dtype=np.uint64) + np.uint64(size_class << 40)
         hashes = mix(total[cuts[1:]] - total[cuts[:-1]] + mix(place))
         filled = cuts[1:] > cuts[:-1]
-        found.append(hashes[filled] if len(filled) - filled.sum() < equal else hashes)
-    return np.concatenate(found)
+        if len(filled) - filled.sum() < equal:
+            found.append((len(bounds) - equal + 1, hashes[filled]))
+        else:
+            found.append((len(bounds), hashes))
+    return found
+
+
+DIGEST = "doc_id long, n_shingles long, low long, high long, signatures array<struct<rarest: int, parts: array<long>>>"
 
 
 def _digests(shingle_words: int, percent: int):
@@ -85,23 +92,39 @@ def _digests(shingle_words: int, percent: int):
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words, at = word_hashes(batch.column("text"))
-            sizes, low, high, parts = [], [], [], []
+            sizes, low, high, signed = [], [], [], []
             for i in range(batch.num_rows):
                 found = shingle_hashes(words[at[i]:at[i + 1]], shingle_words)
                 sizes.append(len(found))
                 low.append(found.sum(dtype=np.uint64).astype(np.int64))
                 high.append(mix(found).sum(dtype=np.uint64).astype(np.int64))
-                parts.append(signatures(found, percent).astype(np.int64) if len(found) else np.empty(0, np.int64))
-            ends = np.cumsum([0, *map(len, parts)])
+                signed.append(signatures(found, percent) if len(found) else [])
+            flat = [signature for text in signed for signature in text]
+            parts = np.concatenate([np.empty(0, np.uint64), *(hashes for _, hashes in flat)]).view(np.int64)
+            ends = np.cumsum([0, *(len(hashes) for _, hashes in flat)])
+            pairs = pa.StructArray.from_arrays(
+                [pa.array([rarest for rarest, _ in flat], pa.int32()),
+                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(parts))], names=["rarest", "parts"])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(low, pa.int64()),
-                 pa.array(high, pa.int64()),
-                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*parts, []]).astype(np.int64)))],
-                names=["doc_id", "n_shingles", "low", "high", "parts"])
+                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(low, pa.int64()), pa.array(high, pa.int64()),
+                 pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, signed)]), pa.int32()), pairs)],
+                names=["doc_id", "n_shingles", "low", "high", "signatures"])
 
     return digest
 
 
+def _rare_parts(signed: DataFrame) -> DataFrame:
+    """(doc_id, part) for the parts of each text through which a similar text must be found."""
+    parts = (signed.select("doc_id", F.posexplode("signatures").alias("turn", "signature"))
+             .select("doc_id", "turn", "signature.rarest", F.size("signature.parts").alias("n_parts"),
+                     F.explode("signature.parts").alias("part")))
+    holders = parts.groupBy("part").agg(F.count("*").alias("n")).filter("n > 1")
+    shared = (parts.join(holders, "part").groupBy("doc_id", "turn", "rarest", "n_parts")
+              .agg(F.array_sort(F.collect_list(F.struct("n", "part"))).alias("shared")))
+    left = F.col("rarest") - (F.col("n_parts") - F.size("shared"))  # parts of no other text are the rarest
+    return shared.filter(left > 0).select("doc_id", F.explode(F.slice("shared", F.lit(1), left)).alias("rare")).select("doc_id", "rare.part")
+
+
 def tree_join(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that connect all similar sets of a block, found in one walk over their prefix tree.
 
@@ -194,15 +217,12 @@ def similar_groups(documents: DataFrame, shingle_words: int = 5, percent: int =
     all its words. Null texts and texts without words have none and stay alone.
     """
     documents = documents.select("doc_id", "text")
-    digests = stored(documents.mapInArrow(
-        _digests(shingle_words, percent),
-        "doc_id long, n_shingles long, low long, high long, parts array<long>"), "ngram-digests")
+    digests = stored(documents.mapInArrow(_digests(shingle_words, percent), DIGEST), "ngram-digests")
     same = (digests.filter("n_shingles > 0").groupBy("n_shingles", "low", "high")
             .agg(F.min("doc_id").alias("first")))
     copies = stored(digests.select("doc_id", "n_shingles", "low", "high").join(same, ["n_shingles", "low", "high"])
                     .filter("doc_id <> first").select("doc_id"), "ngram-copies")
-    parts = digests.select("doc_id", "parts").join(copies, "doc_id", "left_anti").select(
-        "doc_id", F.explode("parts").alias("part"))
+    parts = stored(_rare_parts(digests.select("doc_id", "signatures").join(copies, "doc_id", "left_anti")), "ngram-parts")
     shared = parts.groupBy("part").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last")).filter("b < last")
     candidates = stored(connected_components(
         parts.join(shared, "part").filter("doc_id <> b").select(F.col("doc_id").alias("a"), "b")), "ngram-blocks")
