@@ -32,6 +32,9 @@ from strata.llm.words import mix, shingle_hashes, word_hashes
 #: Texts of one block that a task compares with each other; larger blocks are cut into tiles of this many.
 TILE = 4000
 
+#: Parts whose texts one task counts, about 12 MB.
+PARTS_PER_TASK = 1_000_000
+
 #: Short hashes of the ids in blocks go to every task, so that few other texts are shuffled; at most 2^20 of them.
 FILTER_BITS = 20
 
@@ -65,7 +68,8 @@ def part_bounds(size_class: int, percent: int) -> tuple[np.ndarray, int]:
 def signatures(shingles: np.ndarray, percent: int) -> list[tuple[int, np.ndarray]]:
     """By the set's own size class and by the next one: one hash for each part, and how many of the rarest to compare.
 
-    Empty parts say little and are left out, unless all parts that a similar set shares could be empty.
+    The last bit of a hash tells even size classes from odd ones. Empty parts say little and
+    are left out, unless all parts that a similar set shares could be empty.
     """
     own = int(np.searchsorted(size_classes(percent), len(shingles)))
     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles ^ np.uint64(0x5851F42D4C957F2D)))])
@@ -75,6 +79,7 @@ def signatures(shingles: np.ndarray, percent: int) -> list[tuple[int, np.ndarray
         cuts = np.append(np.searchsorted(shingles, bounds), len(shingles))
         place = np.arange(len(bounds), dtype=np.uint64) + np.uint64(size_class << 40)
         hashes = mix(total[cuts[1:]] - total[cuts[:-1]] + mix(place))
+        hashes = hashes >> np.uint64(1) << np.uint64(1) | np.uint64(size_class & 1)
         filled = cuts[1:] > cuts[:-1]
         if len(filled) - filled.sum() < equal:
             found.append((len(bounds) - equal + 1, hashes[filled]))
@@ -83,46 +88,93 @@ def signatures(shingles: np.ndarray, percent: int) -> list[tuple[int, np.ndarray
     return found
 
 
-DIGEST = "doc_id long, n_shingles long, low long, high long, signatures array<struct<rarest: int, parts: array<long>>>"
+DIGEST = "doc_id long, n_shingles long, low long, high long, n_parts array<int>, rarest array<int>"
+
+
+def _sets(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:
+    words, at = word_hashes(texts)
+    return (shingle_hashes(words[at[i]:at[i + 1]], shingle_words) for i in range(len(texts)))
 
 
 def _digests(shingle_words: int, percent: int):
-    """Per text: its set's size, a 128-bit digest of the set, and its signatures."""
+    """Per text: its set's size, a 128-bit digest of the set, and the numbers of its parts in even and in odd size classes."""
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words, at = word_hashes(batch.column("text"))
-            sizes, low, high, signed = [], [], [], []
-            for i in range(batch.num_rows):
-                found = shingle_hashes(words[at[i]:at[i + 1]], shingle_words)
-                sizes.append(len(found))
-                low.append(found.sum(dtype=np.uint64).astype(np.int64))
-                high.append(mix(found).sum(dtype=np.uint64).astype(np.int64))
-                signed.append(signatures(found, percent) if len(found) else [])
-            flat = [signature for text in signed for signature in text]
-            parts = np.concatenate([np.empty(0, np.uint64), *(hashes for _, hashes in flat)]).view(np.int64)
-            ends = np.cumsum([0, *(len(hashes) for _, hashes in flat)])
-            pairs = pa.StructArray.from_arrays(
-                [pa.array([rarest for rarest, _ in flat], pa.int32()),
-                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(parts))], names=["rarest", "parts"])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(low, pa.int64()), pa.array(high, pa.int64()),
-                 pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, signed)]), pa.int32()), pairs)],
-                names=["doc_id", "n_shingles", "low", "high", "signatures"])
+            rows = []
+            for found in _sets(batch.column("text"), shingle_words):
+                n_parts, rarest = [0, 0], [0, 0]
+                for limit, parts in signatures(found, percent) if len(found) else ():
+                    n_parts[int(parts[0] & np.uint64(1))] = len(parts)
+                    rarest[int(parts[0] & np.uint64(1))] = limit
+                low, high = (int(x.sum(dtype=np.uint64).astype(np.int64)) for x in (found, mix(found)))
+                rows.append((len(found), low, high, n_parts, rarest))
+            if rows:
+                kinds = (*[pa.int64()] * 3, *[pa.list_(pa.int32())] * 2)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id"), *(pa.array(column, kind) for column, kind in zip(zip(*rows), kinds))],
+                    names=["doc_id", "n_shingles", "low", "high", "n_parts", "rarest"])
 
     return digest
 
 
-def _rare_parts(signed: DataFrame) -> DataFrame:
+def _parts(texts: pa.Array, shingle_words: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """All parts of all texts, and how many each text has."""
+    parts = [np.concatenate([hashes for _, hashes in signatures(found, percent)]) if len(found) else found
+             for found in _sets(texts, shingle_words)]
+    return np.concatenate([np.empty(0, np.uint64), *parts]), np.array([len(p) for p in parts], np.int64)
+
+
+def _pack_parts(shingle_words: int, percent: int, tasks: int):
+    """The distinct parts of a batch with their counts, in one row for each task that adds them up."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts, counts = np.unique(_parts(batch.column("text"), shingle_words, percent)[0], return_counts=True)
+            task = (mix(parts) % np.uint64(tasks)).astype(np.int64)
+            order = np.argsort(task, kind="stable")
+            parts, counts, task = parts[order], counts[order].astype(np.int32), task[order]
+            cuts = np.append(np.flatnonzero(np.append(True, task[1:] != task[:-1])[:len(task)]), len(task))
+            spans = list(zip(cuts, cuts[1:]))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([int(task[a]) for a, _ in spans], pa.int64()),
+                 pa.array([parts[a:b].tobytes() for a, b in spans], pa.binary()),
+                 pa.array([counts[a:b].tobytes() for a, b in spans], pa.binary())], names=["task", "parts", "counts"])
+
+    return pack
+
+
+def _add_up(packs: pd.DataFrame) -> pd.DataFrame:
+    """The parts of more than one text, with the number of texts."""
+    parts, place = np.unique(np.frombuffer(b"".join(packs["parts"]), np.uint64), return_inverse=True)
+    counts = np.bincount(place, np.frombuffer(b"".join(packs["counts"]), np.int32), len(parts)).astype(np.int64)
+    return pd.DataFrame({"part": parts[counts > 1].view(np.int64), "n": counts[counts > 1]})
+
+
+def _list_parts(shingle_words: int, percent: int):
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts, sizes = _parts(batch.column("text"), shingle_words, percent)
+            ids = np.repeat(batch.column("doc_id").to_numpy(), sizes)
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(parts.view(np.int64))], names=["doc_id", "part"])
+
+    return rows
+
+
+def _rare_parts(texts: DataFrame, digests: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """(doc_id, part) for the parts of each text through which a similar text must be found."""
-    parts = (signed.select("doc_id", F.posexplode("signatures").alias("turn", "signature"))
-             .select("doc_id", "turn", "signature.rarest", F.size("signature.parts").alias("n_parts"),
-                     F.explode("signature.parts").alias("part")))
-    holders = parts.groupBy("part").agg(F.count("*").alias("n")).filter("n > 1")
-    shared = (parts.join(holders, "part").groupBy("doc_id", "turn", "rarest", "n_parts")
+    n_parts = digests.agg(F.sum(F.element_at("n_parts", 1).cast("long") + F.element_at("n_parts", 2))).first()[0] or 0
+    packs = texts.select("text").mapInArrow(
+        _pack_parts(shingle_words, percent, 1 + n_parts // PARTS_PER_TASK), "task long, parts binary, counts binary")
+    holders = stored(packs.groupBy("task").applyInPandas(_add_up, "part long, n long"), "ngram-shared-parts")
+    parts = texts.mapInArrow(_list_parts(shingle_words, percent), "doc_id long, part long")
+    odd = F.col("part").bitwiseAND(1).cast("int")
+    shared = (parts.join(holders, "part").groupBy("doc_id", odd.alias("odd"))
               .agg(F.array_sort(F.collect_list(F.struct("n", "part"))).alias("shared")))
-    left = F.col("rarest") - (F.col("n_parts") - F.size("shared"))  # parts of no other text are the rarest
-    return shared.filter(left > 0).select("doc_id", F.explode(F.slice("shared", F.lit(1), left)).alias("rare")).select("doc_id", "rare.part")
+    of_class = [F.element_at(name, F.col("odd") + 1) for name in ("rarest", "n_parts")]
+    left = of_class[0] - (of_class[1] - F.size("shared"))  # parts of no other text are the rarest
+    return (shared.join(digests.select("doc_id", "rarest", "n_parts"), "doc_id").filter(left > 0)
+            .select("doc_id", F.explode(F.slice("shared", F.lit(1), left)).alias("rare")).select("doc_id", "rare.part"))
 
 
 def tree_join(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -222,7 +274,8 @@ def similar_groups(documents: DataFrame, shingle_words: int = 5, percent: int =
             .agg(F.min("doc_id").alias("first")))
     copies = stored(digests.select("doc_id", "n_shingles", "low", "high").join(same, ["n_shingles", "low", "high"])
                     .filter("doc_id <> first").select("doc_id"), "ngram-copies")
-    parts = stored(_rare_parts(digests.select("doc_id", "signatures").join(copies, "doc_id", "left_anti")), "ngram-parts")
+    singles = documents.join(copies, "doc_id", "left_anti")
+    parts = stored(_rare_parts(singles, digests, shingle_words, percent), "ngram-parts")
     shared = parts.groupBy("part").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last")).filter("b < last")
     candidates = stored(connected_components(
         parts.join(shared, "part").filter("doc_id <> b").select(F.col("doc_id").alias("a"), "b")), "ngram-blocks")
