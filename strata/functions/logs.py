@@ -123,7 +123,7 @@ def _event_time(stamp: Column) -> Column:
 
 def well_formed(value: Column) -> Column:
     """True when the line has the full layout and its stamp is a real date and time."""
-    stamp = F.substring(value, F.locate("[", value) + 1, F.lit(20))
+    stamp = F.substring(F.split_part(value, F.lit(" "), F.lit(4)), 2, 20)
     return F.coalesce(value.rlike(FULL_LINE) & _event_time(stamp).isNotNull(), F.lit(False))
 
 

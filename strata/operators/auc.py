@@ -97,11 +97,14 @@ def binned_feature_auc(df: DataFrame, features: Sequence[str], label: str,
     from pyspark.ml.feature import Bucketizer
 
     ranks = F.array(*[F.lit(i / bins) for i in range(1, bins)])
-    sketches = df.agg(*[F.kll_sketch_agg_double(F.col(c).cast("double"), sketch_k).alias(c) for c in features])
-    cuts = sketches.select(*[F.kll_sketch_get_quantile_double(c, ranks).alias(c) for c in features]).first()
+    sketches = df.agg(*[F.kll_sketch_agg_double(F.col(c).cast("double"), sketch_k).alias(c) for c in features],
+                      *[F.count(c).alias(f"{c}__n") for c in features])
+    cuts = sketches.select(*[F.when(F.col(f"{c}__n") > 0, F.kll_sketch_get_quantile_double(c, ranks)).alias(c)
+                             for c in features]).first()
     splits = []
     for c in features:
-        inner = sorted(set(float(v) for v in (cuts[c] or []) if v is not None))
+        # A feature without values has no cut points; any one will do.
+        inner = sorted(set(float(v) for v in (cuts[c] or []) if v is not None)) or [0.0]
         splits.append([float("-inf")] + inner + [float("inf")])
     outs = [f"{c}__bin" for c in features]
     binned = Bucketizer(splitsArray=splits, inputCols=list(features), outputCols=outs,

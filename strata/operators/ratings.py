@@ -3,8 +3,8 @@
 A rating row is valid when both ids are positive, the timestamp is present
 and the rating is one of the ten half-star values. Clean ratings keep, per
 (userId, movieId), the valid row with the latest timestamp and then the
-highest rating. The reduction is a hash aggregate of one packed ``long``
-(timestamp, rating) per pair, so exact repeats and re-ratings collapse
+highest rating. The reduction is a hash aggregate of the latest timestamp
+of each star value per pair, so exact repeats and re-ratings collapse
 map-side and no sort of the table is needed.
 """
 
@@ -39,15 +39,12 @@ def valid_rating():
 
 def clean_ratings(ratings: DataFrame) -> DataFrame:
     """Latest valid rating per (userId, movieId); ties on time go to the higher rating."""
-    valid = ratings.filter(valid_rating())
-    # Pack (timestamp, rating) into one long: rating * 2 is 1..10 and fits 4 bits.
-    packed = F.col("timestamp") * 16 + (F.col("rating") * 2).cast("long")
-    best = valid.groupBy("userId", "movieId").agg(F.max(packed).alias("_p"))
-    return best.select(
-        "userId", "movieId",
-        (F.pmod(F.col("_p"), F.lit(16)).cast("double") / 2).alias("rating"),
-        ((F.col("_p") - F.pmod(F.col("_p"), F.lit(16))) / 16).cast("long").alias("timestamp"),
-    )
+    stars = list(enumerate(STAR_VALUES))
+    latest = [F.max(F.when(F.col("rating") == v, F.col("timestamp"))).alias(f"t{i}") for i, v in stars]
+    pairs = ratings.filter(valid_rating()).groupBy("userId", "movieId").agg(*latest)
+    last = F.greatest(*[F.col(f"t{i}") for i, _ in stars])
+    rating = F.coalesce(*[F.when(F.col(f"t{i}") == last, F.lit(v)) for i, v in reversed(stars)])
+    return pairs.select("userId", "movieId", rating.alias("rating"), last.alias("timestamp"))
 
 
 def quarantined_ratings(ratings: DataFrame) -> DataFrame:

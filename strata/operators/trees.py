@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, as_completed
+from functools import reduce
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -99,14 +100,13 @@ def _boosted_fold_scores(data: DataFrame, params: dict, iters: Sequence[int], se
 
 def grid_search(spark: SparkSession, sample: DataFrame, features: Sequence[str], key_cols: Sequence[str],
                 grid: dict, make_model: Callable, seed: int, folds: int = 3, label: str = "label",
-                done: dict | None = None, on_result=None, parallelism: int = 8, chunk: int = 9) -> list[dict]:
+                done: dict | None = None, on_result=None, parallelism: int = 8) -> list[dict]:
     """Mean cross-validated AUC for every grid point; the first best point is marked ``best``.
 
-    Grid points are processed in chunks: every (point, fold) fit of a chunk
-    runs as a concurrent Spark job, then all held-out folds of the chunk are
-    scored by one exact-AUC job grouped by (point, fold). For boosted trees
-    the points differing only in ``max_iter`` share one fit per fold (see
-    ``boosted_prefix_scores``). ``done`` maps a grid point (a tuple of its
+    Grid points run side by side; each fits all folds and then scores them in
+    one exact-AUC job. For boosted trees the points differing only in
+    ``max_iter`` share one fit per fold (see ``boosted_prefix_scores``).
+    ``done`` maps a grid point (a tuple of its
     values) to a finished mean AUC, reused instead of refitting;
     ``on_result(point, auc)`` is called as each point finishes so a caller
     can record it durably.
@@ -119,43 +119,27 @@ def grid_search(spark: SparkSession, sample: DataFrame, features: Sequence[str],
     points = grid_points(grid)
     todo = [i for i, p in enumerate(points) if tuple(p.values()) not in results]
     shared_iters = make_model is boosted and "max_iter" in grid
-    if shared_iters:
-        # Keep the points that share a fit (all but max_iter equal) in the same chunk.
-        def rest_key(i):
-            return tuple((k, v) for k, v in points[i].items() if k != "max_iter")
-        order = {k: n for n, k in enumerate(dict.fromkeys(rest_key(i) for i in todo))}
-        todo.sort(key=lambda i: (order[rest_key(i)], i))
+    together: dict[tuple, list[int]] = {}
+    for i in todo:
+        fit = tuple(v for k, v in points[i].items() if not (shared_iters and k == "max_iter"))
+        together.setdefault(fit, []).append(i)
+
+    def score(ids: list[int]) -> dict[int, float | None]:
+        parts = []
+        for f in range(folds):
+            if shared_iters:
+                groups = {points[i]["max_iter"]: i * folds + f for i in ids}
+                parts.append(_boosted_fold_scores(data, points[ids[0]], sorted(groups), seed, f, label, groups))
+            else:
+                parts.append(_fold_scores(data, make_model, points[ids[0]], seed, f, label, ids[0] * folds + f))
+        areas = {r["g"]: r["auc"] for r in exact_auc(reduce(DataFrame.unionByName, parts), "score", "y", "grp").collect()}
+        found = {i: [areas[g] for g in range(i * folds, (i + 1) * folds) if areas.get(g) is not None] for i in ids}
+        return {i: sum(values) / len(values) if values else None for i, values in found.items()}
+
     try:
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            for start in range(0, len(todo), chunk):
-                ids = todo[start:start + chunk]
-                jobs = []
-                if shared_iters:
-                    families: dict[tuple, dict] = {}
-                    for i in ids:
-                        rest = tuple((k, v) for k, v in points[i].items() if k != "max_iter")
-                        families.setdefault(rest, {})[points[i]["max_iter"]] = i
-                    for rest, by_iter in families.items():
-                        for f in range(folds):
-                            groups = {m: i * folds + f for m, i in by_iter.items()}
-                            jobs.append((lambda r=rest, g=groups, f=f: _boosted_fold_scores(
-                                data, dict(r), sorted(g), seed, f, label, g)))
-                else:
-                    for i in ids:
-                        for f in range(folds):
-                            jobs.append((lambda i=i, f=f: _fold_scores(
-                                data, make_model, points[i], seed, f, label, i * folds + f)))
-                parts = list(pool.map(lambda job: job(), jobs))
-                scored = parts[0]
-                for part in parts[1:]:
-                    scored = scored.unionByName(part)
-                per_fold = exact_auc(scored, "score", "y", "grp").collect()
-                by_point: dict[int, list] = {}
-                for r in per_fold:
-                    by_point.setdefault(r["g"] // folds, []).append(r["auc"])
-                for i in ids:
-                    vals = [a for a in by_point.get(i, []) if a is not None]
-                    auc = sum(vals) / len(vals) if vals else None
+            for job in as_completed([pool.submit(score, ids) for ids in together.values()]):
+                for i, auc in job.result().items():
                     results[tuple(points[i].values())] = auc
                     if on_result is not None:
                         on_result(points[i], auc)

@@ -14,6 +14,7 @@ from strata.operators import recommend as M
 from strata.operators.genome import clean_tag_scores, cluster_tag_relevance
 from strata.operators.ratings import clean_ratings
 from strata.plans.genome import load_clean_scores, load_tags
+from strata.plans.progress import run_identity
 from strata.plans.ratings import DEFAULT_SEED, folded_ratings, load_clean_ratings
 from strata.sources.tables import RATINGS_SCHEMA, TAG_SCORES_SCHEMA, TAGS_SCHEMA, read_with_schema
 
@@ -109,12 +110,14 @@ def run_als_cross_validation(spark: SparkSession, ratings_path: str, output_dir:
     """Cross-validate the three ALS settings and write the fold metrics and their summary.
 
     Each finished fit is written at once as a one-row table under
-    ``<output_dir>/fits``; a restarted run reads those and fits only the rest.
+    ``<output_dir>/fits``, in a folder for these ratings and this seed; a
+    restarted run reads those and fits only the rest.
     """
     out = output_dir.rstrip("/")
     clean = clean_ratings(read_with_schema(spark, ratings_path, RATINGS_SCHEMA))
+    fits = f"{out}/fits/{run_identity(clean, seed)}"
     done = {(r["rank"], r["max_iter"], float(r["reg_param"]), r["fold"]): r.asDict()
-            for r in _read_rows(spark, f"{out}/fits")}
+            for r in _read_rows(spark, fits)}
 
     fitted = []
 
@@ -124,7 +127,7 @@ def run_als_cross_validation(spark: SparkSession, ratings_path: str, output_dir:
         name = f"fit-rank{row['rank']}-iter{row['max_iter']}-reg{row['reg_param']}-fold{row['fold']}"
         spark.createDataFrame([tuple(row[c] for c in ["rank", "max_iter", "reg_param", "fold", "rmse", "mae",
                                                        "scored", "dropped"])], M.CV_SCHEMA) \
-            .coalesce(1).write.mode("overwrite").parquet(f"{out}/fits/{name}")
+            .coalesce(1).write.mode("overwrite").parquet(f"{fits}/{name}")
 
     metrics = M.cross_validate_als(spark, folded_ratings(clean, seed), M.ALS_SETTINGS, seed, done=done,
                                    on_result=record)

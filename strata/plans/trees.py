@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from strata.operators import events as E
 from strata.operators import trees as T
+from strata.plans.progress import run_identity
 from strata.sources.tables import COLLISION_FEATURES, COLLISIONS_SCHEMA, read_table, read_with_schema
 
 SPLIT_SEED = 20
@@ -143,52 +144,63 @@ def tree_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- entry points
 
+def _recorded_points(spark: SparkSession, folder: str, family: str, fitted: list):
+    """The finished grid points of one family below ``folder``, and a function that records another."""
+    grid = T.FOREST_GRID if family == "random_forest" else T.BOOSTED_GRID
+    found = {}
+    try:
+        for r in spark.read.option("recursiveFileLookup", "true").parquet(f"{folder}/{family}").collect():
+            found[tuple(r["point"])] = r["mean_auc"]
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
+            raise
+
+    def record(point, auc):
+        fitted.append(point)
+        # Folder names avoid '=' so they are not read back as partition columns.
+        name = "point-" + "-".join(f"{k}{v}" for k, v in point.items())
+        spark.createDataFrame([([float(v) for v in point.values()], auc)], "point array<double>, mean_auc double") \
+            .coalesce(1).write.mode("overwrite").parquet(f"{folder}/{family}/{name}")
+
+    points = [tuple(p.values()) for p in T.grid_points(grid)]
+    return {p: found[tuple(map(float, p))] for p in points if tuple(map(float, p)) in found}, record
+
+
 def run_tree_model_tuning(spark: SparkSession, events_path: str, output_dir: str, split_seed: int = SPLIT_SEED,
                           sample_seed: int = SAMPLE_SEED, seed: int = MODEL_SEED) -> dict:
     """Tune both families and write the tuning report.
 
-    Every finished grid point is written at once to
-    ``<output_dir>/grid/<family>/<point>``; a restarted run reads those back
+    Every finished grid point is written at once below ``<output_dir>/grid``,
+    in a folder for these events and seeds; a restarted run reads those back
     and fits only the remaining points.
     """
     out = output_dir.rstrip("/")
     raw = read_with_schema(spark, events_path, COLLISIONS_SCHEMA, header=False)
+    folder = f"{out}/grid/{run_identity(raw, split_seed, sample_seed, seed)}"
     fitted: list = []
-
-    def progress(family):
-        done = {}
-        try:
-            recorded = spark.read.option("recursiveFileLookup", "true").parquet(f"{out}/grid/{family}")
-            for r in recorded.collect():
-                done[tuple(r["point"])] = r["mean_auc"]
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-                raise
-
-        def record(point, auc):
-            fitted.append(point)
-            # Folder names avoid '=' so they are not read back as partition columns.
-            name = "point-" + "-".join(f"{k}{v}" for k, v in point.items())
-            spark.createDataFrame([([float(v) for v in point.values()], auc)], "point array<double>, mean_auc double") \
-                .coalesce(1).write.mode("overwrite").parquet(f"{out}/grid/{family}/{name}")
-        # Grid values are compared as floats when read back.
-        return {tuple(float(x) for x in k): v for k, v in done.items()}, record
-
-    def progress_typed(family):
-        done, record = progress(family)
-        grid = T.FOREST_GRID if family == "random_forest" else T.BOOSTED_GRID
-        typed = {}
-        for p in T.grid_points(grid):
-            k = tuple(float(v) for v in p.values())
-            if k in done:
-                typed[tuple(p.values())] = done[k]
-        return typed, record
-
-    report = tune_and_refit(spark, raw, split_seed, sample_seed, seed, progress_typed)
+    report = tune_and_refit(spark, raw, split_seed, sample_seed, seed,
+                            lambda family: _recorded_points(spark, folder, family, fitted))
     report.coalesce(1).write.mode("overwrite").parquet(f"{out}/tuning_report")
     return {"tuning_report": f"{out}/tuning_report", "points_fitted": len(fitted)}
 
 
+def run_grid_search(spark: SparkSession, events_path: str, output_dir: str, family: str, split_seed: int = SPLIT_SEED,
+                    sample_seed: int = SAMPLE_SEED, seed: int = MODEL_SEED) -> dict:
+    """Tune one family, ``random_forest`` or ``boosted_trees``, and write its grid with the best point marked.
+
+    Finished points are recorded and reused as in ``run_tree_model_tuning``.
+    """
+    out = output_dir.rstrip("/")
+    raw = read_with_schema(spark, events_path, COLLISIONS_SCHEMA, header=False)
+    folder = f"{out}/grid/{run_identity(raw, split_seed, sample_seed, seed)}"
+    fitted: list = []
+    sample = E.tuning_sample(_split(raw, split_seed), 0.05, sample_seed)
+    rows = _search(spark, sample, family, seed, *_recorded_points(spark, folder, family, fitted))
+    columns = FOREST_COLUMNS if family == "random_forest" else BOOSTED_COLUMNS
+    _grid_frame(spark, rows, columns).coalesce(1).write.mode("overwrite").parquet(f"{out}/{family}_grid")
+    return {"grid": f"{out}/{family}_grid", "points_fitted": len(fitted)}
+
+
 def run_tree_models_full_data(spark: SparkSession, events_path: str, output_dir: str,
                               split_seed: int = SPLIT_SEED, seed: int = MODEL_SEED) -> dict[str, str]:
     """Train both models on all training events; save models, metrics and feature importances."""

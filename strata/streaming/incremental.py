@@ -55,17 +55,17 @@ def ingest_new_files(spark: SparkSession, log: DataFrame, table_dir: str) -> dic
         requests.write.mode("overwrite").partitionBy("day").parquet(f"{root}/requests/run={run}")
         quarantine.write.mode("overwrite").parquet(f"{root}/quarantine/run={run}")
         # Commit point: the ledger entry makes the run's output visible.
-        pending.write.mode("overwrite").parquet(f"{root}/ledger/run={run}")
+        # One file holds it, so it appears whole or not at all.
+        pending.coalesce(1).write.mode("overwrite").parquet(f"{root}/ledger/run={run}")
         return {"run": run, "files": n_files}
     finally:
         pending.unpersist()
 
 
 def ingested_requests(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The request table: rows of committed runs only."""
+    """The request table: of each run, only the files that its ledger entry names."""
     root = table_dir.rstrip("/")
     data = _read(spark, f"{root}/requests")
     if data is None:
         return parse_access_log(spark.createDataFrame([], "value string, log_file string"))[0]
-    runs = ledger(spark, root).select("run").distinct()
-    return data.join(runs, "run", "left_semi").select(*REQUEST_COLUMNS)
+    return data.join(ledger(spark, root), ["run", "log_file"], "left_semi").select(*REQUEST_COLUMNS)
