@@ -3,12 +3,12 @@
 The join is exact and runs in three steps:
 
 1. Texts with equal n-gram sets collapse to the one with the smallest id.
-2. Each remaining set is cut into more parts, by ranges of its hashes, than
-   two similar sets can differ in. So two similar sets have several equal
-   parts. If they may differ in d parts, they have an equal one among the d + 1
-   parts of either set that the fewest texts share. Only texts that share such
-   a rare part are gathered into blocks, and a text with more than d parts of
-   its own is left out. So common passages alone gather no texts.
+2. All n-grams have one global order: those with small hashes come first, and
+   among them those of the fewest texts. If a set may lack d of its n-grams in a
+   similar set, the first common n-gram of both is among the first d + 1 of
+   either. Only texts that share one of these are gathered into blocks. A text
+   with more than d n-grams of its own among the small hashes is left out, so
+   common passages alone gather few texts.
 3. Inside a block the sets, in one global order, form a prefix tree. Texts that
    begin alike share one partial overlap with every other text, and a branch is
    left as soon as the remaining lengths cannot reach the similarity.
@@ -17,7 +17,6 @@ The join is exact and runs in three steps:
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -29,152 +28,126 @@ from strata.llm.components import connected_components
 from strata.llm.storage import stored
 from strata.llm.words import mix, shingle_hashes, word_hashes
 
-#: Texts of one block that a task compares with each other; larger blocks are cut into tiles of this many.
-TILE = 4000
+#: N-grams and texts of a tile. Larger blocks are cut into tiles, and a task compares the texts of two of them.
+TILE_SHINGLES = 800_000
+TILE_TEXTS = 4000
 
-#: Parts whose texts one task counts, about 12 MB.
-PARTS_PER_TASK = 1_000_000
+#: N-grams whose texts one task counts, about 12 MB.
+KEYS_PER_TASK = 1_000_000
+
+#: Bytes of text that a task hashes at a time.
+PIECE_BYTES = 8 << 20
 
 #: Short hashes of the ids in blocks go to every task, so that few other texts are shuffled; at most 2^20 of them.
 FILTER_BITS = 20
 
+_SIGN = 1 << 63
 
-@lru_cache(maxsize=None)
-def size_classes(percent: int) -> np.ndarray:
-    """Upper bounds of set sizes such that similar sets lie in the same class or in neighbouring ones."""
-    bounds = [1]
-    while bounds[-1] < 1 << 40:
-        bounds.append(max(bounds[-1] + 1, bounds[-1] * 100 // percent))
-    return np.array(bounds)
 
+def small_hashes(percent: int) -> int:
+    """Hashes below this number come first in the global order: twice the share in which similar sets may differ."""
+    return min(2 * max(1, 100 - percent) * (1 << 64) // 100, (1 << 64) - 1)
 
-@lru_cache(maxsize=4096)
-def part_bounds(size_class: int, percent: int) -> tuple[np.ndarray, int]:
-    """Where the parts begin in the range of hashes, and how many of them similar sets of this class have equal.
 
-    There are enough parts that more are equal than are likely to be empty.
-    """
-    largest = int(size_classes(percent)[size_class])
-    differing = 2 * largest * (100 - percent) // (100 + percent)
-    parts = differing + 1
-    while parts < 2 * differing:
-        empty = parts * np.exp(-0.9 * largest / parts)
-        if parts - differing > empty + 4 * np.sqrt(empty):
-            break
-        parts += 1 + parts // 50
-    return np.array([(k << 64) // parts for k in range(parts)], dtype=np.uint64), parts - differing
-
-
-def signatures(shingles: np.ndarray, percent: int) -> list[tuple[int, np.ndarray]]:
-    """By the set's own size class and by the next one: one hash for each part, and how many of the rarest to compare.
-
-    The last bit of a hash tells even size classes from odd ones. Empty parts say little and
-    are left out, unless all parts that a similar set shares could be empty.
-    """
-    own = int(np.searchsorted(size_classes(percent), len(shingles)))
-    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles ^ np.uint64(0x5851F42D4C957F2D)))])
-    found = []
-    for size_class in (own, own + 1):
-        bounds, equal = part_bounds(size_class, percent)
-        cuts = np.append(np.searchsorted(shingles, bounds), len(shingles))
-        place = np.arange(len(bounds), dtype=np.uint64) + np.uint64(size_class << 40)
-        hashes = mix(total[cuts[1:]] - total[cuts[:-1]] + mix(place))
-        hashes = hashes >> np.uint64(1) << np.uint64(1) | np.uint64(size_class & 1)
-        filled = cuts[1:] > cuts[:-1]
-        if len(filled) - filled.sum() < equal:
-            found.append((len(bounds) - equal + 1, hashes[filled]))
-        else:
-            found.append((len(bounds), hashes))
-    return found
-
-
-DIGEST = "doc_id long, n_shingles long, low long, high long, n_parts array<int>, rarest array<int>"
-
-
-def _sets(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:
+def leading(shingles: np.ndarray, percent: int) -> np.ndarray:
+    """The small hashes of a set, or the whole set if a similar set could lack all of them."""
+    small = int(np.searchsorted(shingles, np.uint64(small_hashes(percent))))
+    return shingles[:small] if small > len(shingles) * (100 - percent) // 100 else shingles
+
+
+DIGEST = "doc_id long, n_shingles long, low long, high long, n_small long"
+
+
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = max(1, batch.num_rows * PIECE_BYTES // max(1, batch.nbytes))
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
+def _sets(texts: pa.Array | pa.ChunkedArray, shingle_words: int) -> Iterator[np.ndarray]:
     words, at = word_hashes(texts)
     return (shingle_hashes(words[at[i]:at[i + 1]], shingle_words) for i in range(len(texts)))
 
 
 def _digests(shingle_words: int, percent: int):
-    """Per text: its set's size, a 128-bit digest of the set, and the numbers of its parts in even and in odd size classes."""
+    """Per text: its set's size, a 128-bit digest of the set, and how many small hashes it has."""
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for found in _sets(batch.column("text"), shingle_words):
-                n_parts, rarest = [0, 0], [0, 0]
-                for limit, parts in signatures(found, percent) if len(found) else ():
-                    n_parts[int(parts[0] & np.uint64(1))] = len(parts)
-                    rarest[int(parts[0] & np.uint64(1))] = limit
-                low, high = (int(x.sum(dtype=np.uint64).astype(np.int64)) for x in (found, mix(found)))
-                rows.append((len(found), low, high, n_parts, rarest))
-            if rows:
-                kinds = (*[pa.int64()] * 3, *[pa.list_(pa.int32())] * 2)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id"), *(pa.array(column, kind) for column, kind in zip(zip(*rows), kinds))],
-                    names=["doc_id", "n_shingles", "low", "high", "n_parts", "rarest"])
+        small = np.uint64(small_hashes(percent))
+        for batch in _pieces(batches):
+            rows = np.array([
+                (len(found), found.sum(dtype=np.uint64).astype(np.int64), mix(found).sum(dtype=np.uint64).astype(np.int64),
+                 np.searchsorted(found, small)) for found in _sets(batch.column("text"), shingle_words)], np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), *(pa.array(column) for column in rows.T)],
+                names=["doc_id", "n_shingles", "low", "high", "n_small"])
 
     return digest
 
 
-def _parts(texts: pa.Array, shingle_words: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """All parts of all texts, and how many each text has."""
-    parts = [np.concatenate([hashes for _, hashes in signatures(found, percent)]) if len(found) else found
-             for found in _sets(texts, shingle_words)]
-    return np.concatenate([np.empty(0, np.uint64), *parts]), np.array([len(p) for p in parts], np.int64)
+def _keys(texts: pa.Array, shingle_words: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The leading n-grams of all texts, and how many each text has."""
+    keys = [leading(found, percent) for found in _sets(texts, shingle_words)]
+    return np.concatenate([np.empty(0, np.uint64), *keys]), np.array([len(k) for k in keys], np.int64)
+
+
+def _signed(hashes: np.ndarray) -> np.ndarray:
+    """The same numbers in the same order, as Spark's signed long."""
+    return (hashes ^ np.uint64(_SIGN)).view(np.int64)
 
 
-def _pack_parts(shingle_words: int, percent: int, tasks: int):
-    """The distinct parts of a batch with their counts, in one row for each task that adds them up."""
+def _pack_keys(shingle_words: int, percent: int, tasks: int):
+    """The distinct leading n-grams of a piece with their counts, in one row for each task that adds them up."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parts, counts = np.unique(_parts(batch.column("text"), shingle_words, percent)[0], return_counts=True)
-            task = (mix(parts) % np.uint64(tasks)).astype(np.int64)
+        for batch in _pieces(batches):
+            keys, counts = np.unique(_keys(batch.column("text"), shingle_words, percent)[0], return_counts=True)
+            task = (mix(keys) % np.uint64(tasks)).astype(np.int64)
             order = np.argsort(task, kind="stable")
-            parts, counts, task = parts[order], counts[order].astype(np.int32), task[order]
+            keys, counts, task = keys[order], counts[order].astype(np.int32), task[order]
             cuts = np.append(np.flatnonzero(np.append(True, task[1:] != task[:-1])[:len(task)]), len(task))
             spans = list(zip(cuts, cuts[1:]))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([int(task[a]) for a, _ in spans], pa.int64()),
-                 pa.array([parts[a:b].tobytes() for a, b in spans], pa.binary()),
-                 pa.array([counts[a:b].tobytes() for a, b in spans], pa.binary())], names=["task", "parts", "counts"])
+                 pa.array([keys[a:b].tobytes() for a, b in spans], pa.binary()),
+                 pa.array([counts[a:b].tobytes() for a, b in spans], pa.binary())], names=["task", "keys", "counts"])
 
     return pack
 
 
 def _add_up(packs: pd.DataFrame) -> pd.DataFrame:
-    """The parts of more than one text, with the number of texts."""
-    parts, place = np.unique(np.frombuffer(b"".join(packs["parts"]), np.uint64), return_inverse=True)
-    counts = np.bincount(place, np.frombuffer(b"".join(packs["counts"]), np.int32), len(parts)).astype(np.int64)
-    return pd.DataFrame({"part": parts[counts > 1].view(np.int64), "n": counts[counts > 1]})
+    """The n-grams of more than one text, with the number of texts."""
+    keys, place = np.unique(np.frombuffer(b"".join(packs["keys"]), np.uint64), return_inverse=True)
+    counts = np.bincount(place, np.frombuffer(b"".join(packs["counts"]), np.int32), len(keys)).astype(np.int64)
+    return pd.DataFrame({"key": _signed(keys[counts > 1]), "n": counts[counts > 1]})
 
 
-def _list_parts(shingle_words: int, percent: int):
+def _list_keys(shingle_words: int, percent: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parts, sizes = _parts(batch.column("text"), shingle_words, percent)
+        for batch in _pieces(batches):
+            keys, sizes = _keys(batch.column("text"), shingle_words, percent)
             ids = np.repeat(batch.column("doc_id").to_numpy(), sizes)
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(parts.view(np.int64))], names=["doc_id", "part"])
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(_signed(keys))], names=["doc_id", "key"])
 
     return rows
 
 
-def _rare_parts(texts: DataFrame, digests: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """(doc_id, part) for the parts of each text through which a similar text must be found."""
-    n_parts = digests.agg(F.sum(F.element_at("n_parts", 1).cast("long") + F.element_at("n_parts", 2))).first()[0] or 0
+def _first_shared(texts: DataFrame, digests: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """(doc_id, key) for the n-grams of each text through which a similar text must be found."""
+    may_lack = F.floor(F.col("n_shingles") * (100 - percent) / 100)
+    n_keys = digests.agg(F.sum(F.when(F.col("n_small") > may_lack, F.col("n_small")).otherwise(F.col("n_shingles")))).first()[0]
     packs = texts.select("text").mapInArrow(
-        _pack_parts(shingle_words, percent, 1 + n_parts // PARTS_PER_TASK), "task long, parts binary, counts binary")
-    holders = stored(packs.groupBy("task").applyInPandas(_add_up, "part long, n long"), "ngram-shared-parts")
-    parts = texts.mapInArrow(_list_parts(shingle_words, percent), "doc_id long, part long")
-    odd = F.col("part").bitwiseAND(1).cast("int")
-    shared = (parts.join(holders, "part").groupBy("doc_id", odd.alias("odd"))
-              .agg(F.array_sort(F.collect_list(F.struct("n", "part"))).alias("shared")))
-    of_class = [F.element_at(name, F.col("odd") + 1) for name in ("rarest", "n_parts")]
-    left = of_class[0] - (of_class[1] - F.size("shared"))  # parts of no other text are the rarest
-    return (shared.join(digests.select("doc_id", "rarest", "n_parts"), "doc_id").filter(left > 0)
-            .select("doc_id", F.explode(F.slice("shared", F.lit(1), left)).alias("rare")).select("doc_id", "rare.part"))
+        _pack_keys(shingle_words, percent, 1 + (n_keys or 0) // KEYS_PER_TASK), "task long, keys binary, counts binary")
+    holders = stored(packs.groupBy("task").applyInPandas(_add_up, "key long, n long"), "ngram-shared-keys")
+    keys = texts.mapInArrow(_list_keys(shingle_words, percent), "doc_id long, key long")
+    large = F.col("key") >= F.lit(small_hashes(percent) - _SIGN)
+    shared = (keys.join(holders, "key").groupBy("doc_id")
+              .agg(F.array_sort(F.collect_set(F.struct(large.alias("large"), "n", "key"))).alias("shared")))
+    n_shared = F.size(F.filter("shared", lambda x: ~x["large"]))
+    left = (may_lack + 1 - (F.col("n_small") - n_shared)).cast("int")  # small hashes of no other text come first
+    return (shared.join(digests.select("doc_id", "n_shingles", "n_small"), "doc_id").filter(left > 0)
+            .select("doc_id", F.explode(F.slice("shared", F.lit(1), left)).alias("first")).select("doc_id", "first.key"))
 
 
 def tree_join(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -249,12 +222,10 @@ def tree_join(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
 
 
 def _block_links(shingle_words: int, percent: int):
-    def link(texts: pd.DataFrame) -> pd.DataFrame:
-        words, at = word_hashes(pa.array(texts["text"], pa.string()))
-        sets = [shingle_hashes(words[at[i]:at[i + 1]], shingle_words) for i in range(len(texts))]
-        ids = texts["doc_id"].to_numpy()
-        found = tree_join(sets, percent)
-        return pd.DataFrame({"a": ids[[a for a, _ in found]], "b": ids[[b for _, b in found]]}, dtype="int64")
+    def link(texts: pa.Table) -> pa.Table:
+        found = tree_join(list(_sets(texts.column("text"), shingle_words)), percent)
+        ids = texts.column("doc_id").to_numpy()
+        return pa.table({"a": pa.array(ids[[a for a, _ in found]], pa.int64()), "b": pa.array(ids[[b for _, b in found]], pa.int64())})
 
     return link
 
@@ -275,10 +246,11 @@ def similar_groups(documents: DataFrame, shingle_words: int = 5, percent: int =
     copies = stored(digests.select("doc_id", "n_shingles", "low", "high").join(same, ["n_shingles", "low", "high"])
                     .filter("doc_id <> first").select("doc_id"), "ngram-copies")
     singles = documents.join(copies, "doc_id", "left_anti")
-    parts = stored(_rare_parts(singles, digests, shingle_words, percent), "ngram-parts")
-    shared = parts.groupBy("part").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last")).filter("b < last")
+    keys = stored(_first_shared(singles, digests, shingle_words, percent), "ngram-keys")
+    shared = keys.groupBy("key").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last")).filter("b < last")
     candidates = stored(connected_components(
-        parts.join(shared, "part").filter("doc_id <> b").select(F.col("doc_id").alias("a"), "b")), "ngram-blocks")
+        keys.join(shared, "key").filter("doc_id <> b").select(F.col("doc_id").alias("a"), "b")), "ngram-blocks")
+    candidates = candidates.join(digests.select(F.col("doc_id").alias("node"), "n_shingles"), "node")
     links = _links_in_blocks(documents, candidates, shingle_words, percent)
     groups = connected_components(links)
     whole = (same.join(groups, same["first"] == groups["node"], "left")
@@ -289,9 +261,9 @@ def similar_groups(documents: DataFrame, shingle_words: int = 5, percent: int =
 
 
 def _links_in_blocks(documents: DataFrame, blocks: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """Join the texts of each block; a block of more than ``TILE`` texts is joined tile by tile."""
-    tiles = (blocks.groupBy("component").agg(F.count("*").alias("n"))
-             .select("component", F.ceil(F.col("n") / TILE).cast("int").alias("tiles")))
+    """Join the texts of each block; a large block is joined tile by tile."""
+    tiles = blocks.groupBy("component").agg(F.ceil(F.greatest(
+        F.sum("n_shingles") / TILE_SHINGLES, F.count("*") / TILE_TEXTS)).cast("int").alias("tiles"))
     own = F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
     routes = (blocks.join(tiles, "component").select("node", "component", own.alias("own"), other.alias("other"))
@@ -301,7 +273,7 @@ def _links_in_blocks(documents: DataFrame, blocks: DataFrame, shingle_words: int
     wanted = F.broadcast(routes.select(nearly).distinct())
     documents = documents.join(wanted, nearly == F.col("near"), "left_semi")
     return (documents.join(routes, "doc_id").groupBy("component", "tile", "with_tile")
-            .applyInPandas(_block_links(shingle_words, percent), "a long, b long"))
+            .applyInArrow(_block_links(shingle_words, percent), "a long, b long"))
 
 
 def ngram_groups(spark, data_dir: str) -> DataFrame:
