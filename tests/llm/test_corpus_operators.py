@@ -66,6 +66,21 @@ def test_similar_groups_match_all_pairs(documents, rows, size, percent):
     assert found == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_similar_groups_at_the_limit_of_similarity(spark):
+    """Invented pairs around 80 percent, short and long, some rows twice, each pair in words of its own."""
+    draw, rows, expected = random.Random(8), [], {}
+    for pair in range(0, 400, 2):
+        n = draw.choice([3, 6, 12, 30, 80, 300])
+        first = [f"w{pair}x{k}" for k in range(n)]
+        second = first[:n - round(n * draw.uniform(0.05, 0.15))] + [f"v{pair}x{k}" for k in range(round(n * draw.uniform(0, 0.15)))]
+        rows += [(pair, " ".join(first)), (pair + 1, " ".join(second))] * draw.choice([1, 1, 2])
+        similar = 100 * len({*first} & {*second}) >= 80 * len({*first} | {*second})
+        expected |= {pair: pair, pair + 1: pair if similar else pair + 1}
+    assert 50 < sum(a != b for a, b in expected.items()) < 190
+    found = similar_groups(spark.createDataFrame(rows, "doc_id long, text string"), 1, 80).collect()
+    assert len(found) == len(rows) and {r.doc_id: r.component_id for r in found} == expected
+
+
 def test_connected_components_of_a_long_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 99), (7, 7), (None, 3)], "a long, b long")
     found = {r.node: r.component for r in connected_components(links).collect()}
