@@ -9,6 +9,8 @@ that fit fill the words that the source still lacks.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -18,7 +20,7 @@ from strata.functions.random import keyed_uniform
 from strata.llm.storage import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
-#: Texts of one source that are ranked one by one; the rest is decided by counts.
+#: Texts of one source that are ranked one by one at a time; cells that fit whole are decided by counts.
 TEXTS_PER_CELL = 1000
 
 
@@ -50,15 +52,20 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_
 
 
 def _fill(texts: pd.DataFrame) -> pd.DataFrame:
-    """Take texts in rank order, passing over those that no longer fit; then let one swap close the gap."""
-    texts = texts[texts["size"] > 0].sort_values(["rank", "doc_id"], kind="stable")
-    if texts.empty:
-        return texts[["doc_id"]]
-    size, taken, room = texts["size"].to_numpy(), np.zeros(len(texts), bool), float(texts["room"].iloc[0])
-    for i, words in enumerate(size):
+    """Take texts in rank order, passing over those that no longer fit; ``room`` becomes the room left."""
+    texts = texts.sort_values(["rank", "doc_id"], kind="stable")
+    taken, room = np.zeros(len(texts), bool), float(texts["room"].iloc[0])
+    for i, words in enumerate(texts["size"].to_numpy()):
         if words <= room:
             room -= words
             taken[i] = True
+    return texts.assign(taken=taken, room=room)[["source", "cell", "doc_id", "size", "taken", "room"]]
+
+
+def _swap(texts: pd.DataFrame) -> pd.DataFrame:
+    """The texts taken, after the one swap that comes closest to the room left."""
+    texts = texts.sort_values(["cell", "doc_id"], kind="stable")
+    size, taken, room = texts["size"].to_numpy(), texts["taken"].to_numpy(copy=True), float(texts["room"].iloc[0])
     gone, new = np.append(np.flatnonzero(taken), -1), np.append(np.flatnonzero(~taken), -1)
     change = np.append(size[new[:-1]], 0)[:, None] - np.append(size[gone[:-1]], 0)
     j, i = np.unravel_index(np.abs(room - change).argmin(), change.shape)
@@ -67,6 +74,33 @@ def _fill(texts: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"doc_id": texts["doc_id"].to_numpy()[taken]}, dtype="int64")
 
 
+def _fill_sources(ranked: DataFrame, rooms: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Fill each source's room with its texts in rank order: the runs of cells that fit whole, and texts taken one by one.
+
+    A run ends at the cell that no longer fits whole, whose texts are taken one by
+    one. The next run goes on behind it with the texts that fit the room left,
+    until no source has any.
+    """
+    runs, singles = [], []
+    while True:
+        left = ranked.join(rooms, F.col("source").eqNullSafe(F.col("_source"))).filter("cell > after and size <= longest")
+        cells = (left.groupBy("source", "cell", "after", "longest", "room").agg(F.sum("size").alias("words"))
+                 .withColumn("upto", F.sum("words").over(Window.partitionBy("source").orderBy("cell"))))
+        edge = F.min(F.when(F.col("upto") > F.col("room"), F.struct("cell", (F.col("room") - F.col("upto") + F.col("words")).alias("room"))))
+        runs.append(stored(cells.groupBy(F.col("source").alias("_source"), "after", "longest")
+                           .agg(edge.alias("edge"), F.min(F.col("room") - F.col("upto")).alias("rest"))
+                           .select("_source", "after", "longest", F.col("edge.cell").alias("edge"),
+                                   F.coalesce("edge.room", "rest").alias("room")), "mix-runs"))
+        at_edge = (ranked.join(runs[-1], F.col("source").eqNullSafe(F.col("_source")) & (F.col("cell") == F.col("edge")))
+                   .filter("size > 0 and size <= longest and room > 0").select("source", "cell", "doc_id", "size", "rank", "room"))
+        singles.append(stored(at_edge.groupBy("source").applyInPandas(
+            _fill, "source string, cell long, doc_id long, size long, taken boolean, room double"), "mix-singles"))
+        rooms = (singles[-1].groupBy(F.col("source").alias("_source"), F.col("cell").alias("after")).agg(F.min("room").alias("room"))
+                 .withColumn("longest", F.col("room")).filter("room >= 1"))
+        if rooms.isEmpty():
+            return reduce(DataFrame.union, runs), reduce(DataFrame.union, singles)
+
+
 def copies_for_mix(documents: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_copies: int = 3,
                    seed: int = 0) -> DataFrame:
     """How often the mix takes each text: (doc_id, source, size, source_size, target, copies).
@@ -88,15 +122,16 @@ def copies_for_mix(documents: DataFrame, weights: tuple[int, ...] = (1, 2, 3), m
     rank = (F.col("u") / (1 - F.col("u"))) * ((1 - F.col("share")) / F.greatest("share", F.lit(1e-12)))
     position = F.col("rank") * F.col("share") / (1 - F.col("share") + F.col("rank") * F.col("share"))
     ranked = joined.withColumn("rank", rank).withColumn("cell", F.floor(position * F.col("cells")))
-    order = Window.partitionBy("source").orderBy("cell")
-    cells = (ranked.groupBy("source", "cell", "lacking").agg(F.sum("size").alias("words"))
-             .withColumn("upto", F.sum("words").over(order))
-             .select(F.col("source").alias("_source"), F.col("cell").alias("_cell"),
-                     (F.col("lacking") - F.col("upto") + F.col("words")).alias("room"),
-                     (F.col("upto") <= F.col("lacking")).alias("all_fit")))
-    placed = ranked.join(cells, F.col("source").eqNullSafe(F.col("_source")) & (F.col("cell") == F.col("_cell")))
-    at_edge = placed.filter("not all_fit and room > 0")
-    filled = at_edge.groupBy("source").applyInPandas(_fill, "doc_id long").distinct().withColumn("fits", F.lit(1))
+    runs, singles = _fill_sources(ranked, plan.select("_source", F.lit(-1).alias("after"), F.lit(float("inf")).alias("longest"),
+                                                      F.col("lacking").alias("room")))
+    room_left = (runs.select("_source", "room").union(singles.select("source", "room"))
+                 .groupBy("_source").agg(F.min("room").alias("room")))
+    filled = (singles.drop("room").join(room_left, F.col("source").eqNullSafe(F.col("_source"))).groupBy("source")
+              .applyInPandas(_swap, "doc_id long").distinct().withColumn("fits", F.lit(1)))
+    whole = runs.groupBy("_source").agg(F.collect_list(F.struct("after", "longest", "edge")).alias("runs"))
+    in_run = F.exists("runs", lambda run: (F.col("cell") > run["after"]) & (F.col("size") <= run["longest"])
+                      & (run["edge"].isNull() | (F.col("cell") < run["edge"])))
+    placed = ranked.join(whole, F.col("source").eqNullSafe(F.col("_source"))).withColumn("all_fit", in_run)
     return (placed.join(filled, "doc_id", "left")
             .withColumn("copies", (F.col("certain") + F.when(F.col("all_fit"), 1).otherwise(F.coalesce("fits", F.lit(0))))
                         .cast("int"))

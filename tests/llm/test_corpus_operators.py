@@ -132,6 +132,15 @@ def test_mix_meets_its_targets(documents):
     assert mixed.columns == documents.columns and mixed.count() == sum(again.values())
 
 
+def test_mix_passes_over_long_texts_in_large_sources(spark):
+    """Invented sources of 3000 short texts and a few long ones, which may not fit when their turn comes."""
+    texts = [(i, "w " * (3000 if i % 1500 < 2 else 1 + i % 19), f"s{i % 2}") for i in range(6000)]
+    table = spark.createDataFrame(texts, "doc_id long, text string, source string").cache()
+    for seed in range(4):
+        sums = copies_for_mix(table, seed=seed).groupBy("source", "target").agg(F.sum(F.col("copies") * F.col("size")).alias("words"))
+        assert all(abs(row.words - row.target) <= 1 for row in sums.collect())
+
+
 def test_shards_are_even_and_keep_equal_texts_together(spark):
     texts = [(i, "x" * (50 + i % 40)) for i in range(3000)] + [(5000 + i, "copy" * 20) for i in range(200)] + [(9000, None), (9001, None)]
     found = shard_documents(spark.createDataFrame(texts, "doc_id long, text string"), 4).collect()
