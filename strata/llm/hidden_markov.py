@@ -1,14 +1,14 @@
 """Score texts with a hidden Markov language model.
 
-Words are emitted by a few latent states in two steps: a state emits one of a
-fixed number of word classes, and the class emits the word. Classes are hashes of words, so
-the model's tables do not grow with the vocabulary. Each round of Baum-Welch sums the expected counts of all tasks
-over the whole training corpus. Scoring runs the scaled forward recursion over
-whole texts, which gives their exact likelihood.
+Words are emitted by a few latent states, and every word of the training corpus has
+its own probability in each state. Each round of Baum-Welch runs the forward-backward
+recursion over whole texts and sums the expected counts over the whole training corpus.
+Scoring runs the forward recursion, which gives the texts' exact likelihood.
 
 Texts are stored once as blocks: the distinct words of about a thousand texts, and
-each token's place among them. Word counts cover the whole vocabulary and stay
-distributed, since each block gets the counts of its own words only.
+each token's place among them. What is counted per word stays distributed: the
+vocabulary is dealt into parts, each part adds up what the blocks counted for its
+words, and each block gets back the sums of its own words only.
 """
 
 from __future__ import annotations
@@ -19,110 +19,127 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.storage import stored
-from strata.llm.words import word_hashes
+from strata.llm.storage import shuffles_removed, stored, stored_for_now
+from strata.llm.words import mix, word_hashes
 
+#: Words that training did not see fall into so many classes, all equally likely.
 CLASSES = 1 << 14
-#: The last class is the end of a text.
-END = CLASSES
-#: Tokens that training takes as one sequence.
-SEQUENCE = 128
 #: A block ends with the text that brings it to this many words.
 WORDS_PER_BLOCK = 1 << 19
+#: Words of all blocks whose counts one task adds up.
+WORDS_PER_PART = 1 << 20
 
 
-def classes_of(words: np.ndarray) -> np.ndarray:
-    return (words >> np.uint64(64 - 14)).astype(np.uint16)
+def _side_by_side(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many texts have a token at each step, and each token's place when tokens are ordered by step, longest text first."""
+    order = np.argsort(-lengths, kind="stable")
+    rank = np.empty(len(order), np.int64)
+    rank[order] = np.arange(len(order))
+    active = np.searchsorted(-lengths[order], -np.arange(lengths.max()))
+    step = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    return active, (np.cumsum(active) - active)[step] + np.repeat(rank, lengths)
 
 
 @dataclass
 class HiddenMarkovModel:
-    """Probabilities of the first state, of state after state, and of class (row) by state."""
+    """Probabilities of the first state, of state after state, and of token (row) by state."""
 
     start: np.ndarray
     steps: np.ndarray
     emits: np.ndarray
 
-    @classmethod
-    def initial(cls, states: int, seed: int = 1) -> HiddenMarkovModel:
-        random = np.random.default_rng(seed)
-        emits = random.uniform(0.5, 1.5, (CLASSES + 1, states))
-        steps = np.full((states, states), 0.05 / max(1, states - 1))
-        np.fill_diagonal(steps, 0.95 if states > 1 else 1.0)
-        return cls(np.full(states, 1 / states), steps, emits / emits.sum(axis=0))
+    def _forward(self, tokens: np.ndarray, active: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Of tokens ordered by step: emission by state, state given the text so far, and probability given the text before."""
+        seen = np.ascontiguousarray(self.emits.T)[:, tokens]
+        alpha, scale = np.empty_like(seen), np.empty(len(tokens), seen.dtype)
+        steps, now, at = np.ascontiguousarray(self.steps.T, seen.dtype), None, 0
+        for n in active.tolist():
+            here = slice(at, at + n)
+            now = (self.start[:, None] if now is None else steps @ now[:, :n]) * seen[:, here]
+            total = np.add.reduce(now, 0, out=scale[here])
+            now /= total
+            alpha[:, here] = now
+            at += n
+        return seen, alpha, scale
+
+    def log_likelihoods(self, texts: list[np.ndarray]) -> np.ndarray:
+        """log10 of the probability of each token sequence."""
+        lengths = np.array([len(text) for text in texts])
+        active, place = _side_by_side(lengths)
+        tokens = np.empty(len(place), np.int64)
+        tokens[place] = np.concatenate(texts)
+        _, _, scale = self._forward(tokens, active)
+        return np.add.reduceat(np.log10(scale)[place], np.cumsum(lengths) - lengths)
+
+    def expected_counts(self, texts: list[np.ndarray]) -> tuple[np.ndarray, ...]:
+        """Expected starts, steps and emissions of whole texts, by the forward-backward recursion."""
+        active, place = _side_by_side(np.array([len(text) for text in texts]))
+        tokens = np.empty(len(place), np.int64)
+        tokens[place] = np.concatenate(texts)
+        seen, states, scale = self._forward(tokens, active)
+        seen /= scale
+        forth = np.ascontiguousarray(self.steps, seen.dtype)
+        beta, steps = np.ones((len(forth), active[0]), seen.dtype), np.zeros(forth.shape)
+        at = len(tokens) - int(active[-1])
+        for n, before in zip(active[:0:-1].tolist(), active[-2::-1].tolist()):
+            after = seen[:, at:at + n] * beta[:, :n]
+            at -= before
+            here = states[:, at:at + n]
+            steps += here @ after.T
+            beta[:, :n] = forth @ after
+            here *= beta[:, :n]
+        emits = np.stack([np.bincount(tokens, weights=own, minlength=len(self.emits)) for own in states], axis=1)
+        return states[:, :active[0]].sum(axis=1), steps * self.steps, emits
+
+
+@dataclass
+class StateTotals:
+    """What all blocks counted together: distinct words, then by state words, first occurrences, starts, ends and steps."""
+
+    distinct: float
+    words: np.ndarray
+    fresh: np.ndarray
+    start: np.ndarray
+    ends: np.ndarray
+    steps: np.ndarray
 
     @classmethod
-    def from_counts(cls, start: np.ndarray, steps: np.ndarray, emits: np.ndarray) -> HiddenMarkovModel:
-        start, steps, emits = start + 1e-3, steps + 1e-3, emits + 0.1
-        return cls(start / start.sum(), steps / steps.sum(axis=1, keepdims=True), emits / emits.sum(axis=0))
+    def from_row(cls, row: np.ndarray, states: int) -> StateTotals:
+        words, fresh, start, ends, *steps = row[1:].reshape(-1, states)
+        return cls(row[0], words, fresh, start, ends, np.array(steps))
 
-    def log_likelihoods(self, texts: list[np.ndarray]) -> np.ndarray:
-        """log10 of the probability of each class sequence; texts of similar length run side by side."""
-        result = np.zeros(len(texts))
-        order = np.argsort([-len(text) for text in texts], kind="stable")
-        for begin in range(0, len(order), 256):
-            part = order[begin:begin + 256]
-            lengths = np.array([len(texts[i]) for i in part])
-            total, alpha = np.zeros(len(part)), np.tile(self.start, (len(part), 1))
-            for first in range(0, int(lengths[0]), SEQUENCE):
-                lasting = int((lengths > first).sum())
-                chunk = np.full((lasting, SEQUENCE), END, np.int64)
-                for row, i in enumerate(part[:lasting]):
-                    piece = texts[i][first:first + SEQUENCE]
-                    chunk[row, :len(piece)] = piece
-                for t in range(min(SEQUENCE, int(lengths[0]) - first)):
-                    n = int((lengths > first + t).sum())
-                    ahead = alpha[:n] @ self.steps if first + t else alpha[:n]
-                    ahead = ahead * self.emits[chunk[:n, t]]
-                    scale = ahead.sum(axis=1)
-                    alpha[:n] = ahead / scale[:, None]
-                    total[:n] += np.log10(scale)
-            result[part] = total
-        return result
-
-    def expected_counts(self, sequences: np.ndarray, lengths: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Expected starts, steps and emissions of padded sequences, by the forward-backward recursion.
-
-        ``first`` marks the sequences that begin a text. The others begin in the
-        long-run distribution of the states.
+    def model(self, counts: np.ndarray, known: np.ndarray) -> HiddenMarkovModel:
+        """The model of a block, given its words' counts by state in the whole training corpus; its last token is a text's end.
+
+        Each word counts once more than it occurs, spread over the states by their
+        size. A new word is as likely in a state as one was while the state was counted.
         """
-        n, length = sequences.shape
-        states = len(self.start)
-        seen = self.emits[sequences]
-        seen[np.arange(length) >= lengths[:, None]] = 1.0
-        usual = np.linalg.matrix_power(self.steps, 64)[0]
-        alpha = np.empty((length, n, states))
-        now = np.where(first[:, None], self.start, usual) * seen[:, 0]
-        alpha[0] = now / now.sum(axis=1, keepdims=True)
-        for t in range(1, length):
-            now = (alpha[t - 1] @ self.steps) * seen[:, t]
-            alpha[t] = now / now.sum(axis=1, keepdims=True)
-        beta, steps = np.ones((n, states)), np.zeros((states, states))
-        gamma = np.empty((n, length, states))
-        gamma[:, -1] = alpha[-1]
-        for t in range(length - 2, -1, -1):
-            inside = (lengths > t + 1)[:, None]
-            after = seen[:, t + 1] * beta
-            scale = ((alpha[t] @ self.steps) * after).sum(axis=1, keepdims=True)
-            steps += (alpha[t] * inside / scale).T @ after
-            beta = np.where(inside, (after @ self.steps.T) / scale, 1.0)
-            both = alpha[t] * beta
-            gamma[:, t] = both / both.sum(axis=1, keepdims=True)
-        used = np.arange(length) < lengths[:, None]
-        ids = sequences[used]
-        emits = np.stack([np.bincount(ids, weights=gamma[..., k][used], minlength=CLASSES + 1) for k in range(states)], axis=1)
-        return gamma[first, 0].sum(axis=0), steps * self.steps, emits
-
-
-BLOCK_SCHEMA = ("block long, ids array<long>, learned array<boolean>, ends array<long>, words binary, "
+        share = (self.words + self.ends + 1e-3) / (self.words + self.ends + 1e-3).sum()
+        fresh = self.fresh + share
+        size = self.words + self.ends + (self.distinct + 1) * share + fresh
+        emits = np.where(np.append(known, True)[:, None], np.vstack([counts, self.ends]) + share, fresh / CLASSES) / size
+        start, steps = self.start + 1e-3, self.steps + 1e-3
+        return HiddenMarkovModel(start / start.sum(), steps / steps.sum(axis=1, keepdims=True), emits)
+
+
+def initial_model(words: np.ndarray, states: int) -> HiddenMarkovModel:
+    """States that last, with random preferences among words that are the same in every block."""
+    draws = [mix(words + np.uint64(k + 1) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(40) for k in range(states)]
+    emits = np.vstack([np.stack(draws, axis=1) / 2**24 + 0.5, np.ones(states)])
+    steps = np.full((states, states), 0.05 / max(1, states - 1))
+    np.fill_diagonal(steps, 0.95 if states > 1 else 1.0)
+    return HiddenMarkovModel(np.full(states, 1 / states), steps, emits)
+
+
+BLOCK_SCHEMA = ("ids array<long>, learned array<boolean>, ends array<long>, words binary, "
                 "trained binary, low binary, high binary")
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Blocks of texts in the columns of BLOCK_SCHEMA, named by their first doc_id."""
+    """Blocks of texts in the columns of BLOCK_SCHEMA."""
     for batch in batches:
         hashes, at = word_hashes(batch.column("text"))
         ids, learned = batch.column("doc_id").to_numpy(), batch.column("learned").to_numpy(zero_copy_only=False)
@@ -133,9 +150,9 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words, places = np.unique(hashes[at[start]:at[stop]], return_inverse=True)
             in_training = np.repeat(learned[start:stop], np.diff(at[start:stop + 1]))
             trained = np.bincount(places[in_training], minlength=len(words)).astype(np.int32)
-            row = [int(ids[start]), ids[start:stop], learned[start:stop], at[start + 1:stop + 1] - at[start], words.tobytes(),
+            row = [ids[start:stop], learned[start:stop], at[start + 1:stop + 1] - at[start], words.tobytes(),
                    trained.tobytes(), places.astype(np.uint16).tobytes(), (places >> 16).astype(np.uint8).tobytes()]
-            kinds = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int64()), *[pa.binary()] * 4]
+            kinds = [pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int64()), *[pa.binary()] * 4]
             yield pa.RecordBatch.from_arrays([pa.array([value], kind) for value, kind in zip(row, kinds)],
                                              names=[field.split()[0] for field in BLOCK_SCHEMA.split(", ")])
             start = stop
@@ -145,91 +162,132 @@ def _places(low: bytes, high: bytes) -> np.ndarray:
     return np.frombuffer(low, np.uint16).astype(np.int64) + (np.frombuffer(high, np.uint8).astype(np.int64) << 16)
 
 
-def _class_texts(words: bytes, low: bytes, high: bytes, ends: np.ndarray) -> list[np.ndarray]:
-    """Each text of a block as word classes with the end as the last one."""
-    tokens = classes_of(np.frombuffer(words, np.uint64))[_places(low, high)]
-    return [np.append(text, np.uint16(END)) for text in np.split(tokens, ends)[:-1]]
-
-
-def _count_states(shared) -> Callable:
-    """Expected counts of a task's training texts, cut into rows of 1024 numbers."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, total = shared.value, None
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            texts = _class_texts(row["words"], row["low"], row["high"], np.array(row["ends"]))
-            pieces = [(text[i:i + SEQUENCE], i == 0) for text, learned in zip(texts, row["learned"]) if learned
-                      for i in range(0, len(text), SEQUENCE)]
-            pieces.sort(key=lambda piece: len(piece[0]))
-            for begin in range(0, len(pieces), 1024):
-                part = pieces[begin:begin + 1024]
-                lengths = np.array([len(piece) for piece, _ in part])
-                padded = np.full((len(part), lengths.max()), END, np.int64)
-                for i, (piece, _) in enumerate(part):
-                    padded[i, :len(piece)] = piece
-                counts = model.expected_counts(padded, lengths, np.array([first for _, first in part]))
-                total = counts if total is None else tuple(a + b for a, b in zip(total, counts))
-        if total is not None:
-            flat = np.concatenate([part.ravel() for part in total])
-            places = range(0, len(flat), 1024)
-            yield pa.RecordBatch.from_arrays([pa.array(places, pa.int64()), pa.array([flat[i:i + 1024].tobytes() for i in places])],
-                                             names=["place", "counts"])
+def _texts(row) -> list[np.ndarray]:
+    """Each text of a block as places of its words, with the text's end as the last one."""
+    end = len(row.words) // 8
+    return [np.append(text, end) for text in np.split(_places(row.low, row.high), np.asarray(row.ends))[:-1]]
+
+
+def _to_bytes(counts: np.ndarray) -> bytes:
+    """Word counts are exact; counts by state (columns) are rounded to a thousandth of their value, which halves what is sent."""
+    return counts.tobytes() if counts.ndim == 1 else np.sqrt(np.sqrt(counts.T)).astype(np.float16).tobytes()
+
+
+def _from_bytes(parts: pd.Series, states: int) -> np.ndarray:
+    """Word counts as one column if ``states`` is 0, else counts by state."""
+    if not states:
+        return np.frombuffer(b"".join(parts)).reshape(-1, 1)
+    roots = [np.frombuffer(part, np.float16).reshape(states, -1) for part in parts]
+    return np.square(np.square(np.concatenate(roots, axis=1).T.astype(np.float64)))
+
+
+COUNTED = "part int, block long, words binary, counts binary, chain binary"
+SUMMED = "part int, block long, counts binary, totals binary"
+
+
+def _by_part(block: int, words: bytes, counts: np.ndarray, chain: np.ndarray, parts: int) -> pd.DataFrame:
+    """The counts of a block's words, cut by the parts of the vocabulary; the first one also has the block's chain."""
+    limits = np.array([(part << 64) // parts for part in range(1, parts)], np.uint64)
+    cuts = [0, *np.searchsorted(np.frombuffer(words, np.uint64), limits).tolist(), len(counts)]
+    rows = [(part, block, words[8 * a:8 * b], _to_bytes(counts[a:b]), b"" if part else chain.tobytes())
+            for part, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a or not part]
+    return pd.DataFrame(rows, columns=["part", "block", "words", "counts", "chain"])
+
+
+def _count_words(parts: int) -> Callable:
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for row in (row for batch in batches for row in batch.itertuples()):
+            yield _by_part(row.block, row.words, np.frombuffer(row.trained, np.int32).astype(np.float64), np.empty(0), parts)
 
     return count
 
 
-def _add_counts(parts: pd.DataFrame) -> pd.DataFrame:
-    total = np.sum([np.frombuffer(counts) for counts in parts["counts"]], axis=0)
-    return pd.DataFrame({"place": parts["place"].iloc[:1], "counts": [total.tobytes()]})
+def _add_up(states: int) -> Callable:
+    """Add up the counts of a part's words, and give each block the sums of its words; a row without counts has the totals."""
+
+    def add(rows: pd.DataFrame) -> pd.DataFrame:
+        lengths = [len(words) // 8 for words in rows["words"]]
+        words, places = np.unique(np.frombuffer(b"".join(rows["words"]), np.uint64), return_inverse=True)
+        counts = _from_bytes(rows["counts"], states)
+        sums = np.stack([np.bincount(places, weights=counts[:, k], minlength=len(words)) for k in range(counts.shape[1])], axis=1)
+        n = sums.sum(axis=1)
+        seen = n > 0.5
+        chain = sum(np.frombuffer(chain) for chain in rows["chain"] if chain)
+        totals = np.concatenate([[seen.sum()], sums.sum(axis=0), (sums[seen] / n[seen, None]).sum(axis=0), np.atleast_1d(chain)])
+        back, ends = sums if states else sums[:, 0], np.cumsum(lengths)
+        part = int(rows["part"].iloc[0])
+        found = [(part, block, _to_bytes(back[places[end - length:end]]), None) for block, length, end in zip(rows["block"], lengths, ends)]
+        return pd.DataFrame([*found, (part, -1, None, totals.tobytes())], columns=["part", "block", "counts", "totals"])
+
+    return add
+
+
+def _totals(summed: DataFrame, length: int) -> np.ndarray:
+    """The totals of all parts; those that only the first part has are 0 in the others."""
+    total = np.zeros(length)
+    for row in summed.filter("block = -1").select("totals").collect():
+        own = np.frombuffer(row.totals)[:length]
+        total[:len(own)] += own
+    return total
 
 
-def train_hidden_markov(blocks: DataFrame, states: int, rounds: int) -> HiddenMarkovModel:
-    """Baum-Welch over all training texts of stored blocks; each round sums the counts of all tasks."""
-    model = HiddenMarkovModel.initial(states)
-    kind = "place long, counts binary"
+def _joined(sums: pd.DataFrame, states: int) -> np.ndarray:
+    """The sums of a block's words in the order of its words."""
+    return _from_bytes(sums.sort_values("part")["counts"], states)
+
+
+def _count_states(shared, states: int, parts: int) -> Callable:
+    """Expected counts of a block's training texts, given the last round's sums for its words."""
+
+    def count(blocks: pd.DataFrame, sums: pd.DataFrame) -> pd.DataFrame:
+        row, totals = next(blocks.itertuples()), shared.value
+        words = np.frombuffer(row.words, np.uint64)
+        if totals is None:
+            model = initial_model(words, states)
+        else:
+            counts = _joined(sums, states)
+            model = totals.model(counts, counts.sum(axis=1) > 0.5)
+        model.emits = model.emits.astype(np.float32)
+        texts = [text for text, learned in zip(_texts(row), row.learned) if learned]
+        if not texts:
+            return _by_part(row.block, row.words, np.zeros((len(words), states)), np.zeros(states * (states + 2)), parts)
+        start, steps, emits = model.expected_counts(texts)
+        return _by_part(row.block, row.words, emits[:-1], np.concatenate([start, emits[-1], steps.ravel()]), parts)
+
+    return count
+
+
+def train_hidden_markov(blocks: DataFrame, known: DataFrame, states: int, rounds: int, parts: int) -> tuple[StateTotals, DataFrame]:
+    """Baum-Welch over all training texts of stored blocks: the totals, and the counts by state of each block's words."""
+    spark = blocks.sparkSession
+    totals, summed, remove = None, known, None
+    texts = blocks.select("block", "learned", "ends", "words", "low", "high").groupBy("block")
     for _ in range(rounds):
-        shared = blocks.sparkSession.sparkContext.broadcast(model)
-        counted = blocks.select("learned", "ends", "words", "low", "high").mapInArrow(_count_states(shared), kind)
-        summed = counted.groupBy("place").applyInPandas(_add_counts, kind).orderBy("place").collect()
-        if not summed:
-            break
-        flat = np.concatenate([np.frombuffer(row.counts) for row in summed])
-        start, steps, emits = np.split(flat, [states, states + states * states])
-        model = HiddenMarkovModel.from_counts(start, steps.reshape(states, states), emits.reshape(-1, states))
-    return model
-
-
-def _block_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for row in (row for batch in batches for row in batch.to_pylist()):
-        words, trained = np.frombuffer(row["words"], np.int64), np.frombuffer(row["trained"], np.int32)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.full(len(words), row["block"])), pa.array(np.arange(len(words), dtype=np.int32)), pa.array(words),
-             pa.array(trained)], names=["block", "place", "word", "n"])
-
-
-def _score_block(blocks: pd.DataFrame, counts: pd.DataFrame, shared) -> pd.DataFrame:
+        shared = spark.sparkContext.broadcast(totals)
+        counted = (texts.cogroup(summed.filter("block >= 0").select("block", "part", "counts").groupBy("block"))
+                   .applyInPandas(_count_states(shared, states, parts), COUNTED))
+        summed, remove_next = stored_for_now(counted.groupBy("part").applyInPandas(_add_up(states), SUMMED), "state-counts")
+        if remove:
+            remove()
+        remove = remove_next
+        totals = StateTotals.from_row(_totals(summed, 1 + states * (states + 4)), states)
+    return totals, summed
+
+
+def _score_block(blocks: pd.DataFrame, sums: pd.DataFrame, shared) -> pd.DataFrame:
     """Score the texts of a block, given its words' counts in the whole training corpus."""
-    model, total, distinct, ended, class_words, class_distinct = shared.value
-    results = []
-    for row in blocks.itertuples():
-        words = np.frombuffer(row.words, np.uint64)
-        n = np.zeros(len(words))
-        n[counts["place"].to_numpy()] = counts["total"].to_numpy()
-        kind = classes_of(words)
-        size = np.maximum(class_words[kind] + class_distinct[kind], 1)
-        inside = np.log10(np.where(n > 0, n, np.maximum(class_distinct[kind], 1)) / size)
-        alone = np.log10((n + 0.1) / (total + 0.1 * (distinct + 1)))
-        places = _places(row.low, row.high)
-        sums = [np.concatenate([[0], np.cumsum(value[places])]) for value in (n > 0, alone, inside)]
-        ends = np.asarray(row.ends)
-        known, base, within = (total_at[ends] - total_at[np.append(0, ends[:-1])] for total_at in sums)
-        sequence = model.log_likelihoods(_class_texts(row.words, row.low, row.high, ends))
-        results.append(pd.DataFrame({
-            "doc_id": row.ids, "n_tokens": np.diff(ends, prepend=0) + 1, "n_known": known.astype(np.int64) + (ended > 0),
-            "train_tokens": total, "base_score": base + np.log10((ended + 0.1) / (total + 0.1 * (distinct + 1))),
-            "score": sequence + within}))
-    return pd.concat(results) if results else pd.DataFrame(
-        columns=["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+    totals, total, distinct, ended = shared.value
+    row = next(blocks.itertuples())
+    n = _joined(sums[~sums["by_state"]], 0)[:, 0]
+    model = totals.model(_joined(sums[sums["by_state"]], len(totals.start)), n > 0)
+    alone = np.log10((n + 0.1) / (total + 0.1 * (distinct + 1)))
+    places, ends = _places(row.low, row.high), np.asarray(row.ends)
+    sums_at = [np.concatenate([[0], np.cumsum(value[places])]) for value in (n > 0, alone)]
+    known, base = (total_at[ends] - total_at[np.append(0, ends[:-1])] for total_at in sums_at)
+    return pd.DataFrame({
+        "doc_id": row.ids, "n_tokens": np.diff(ends, prepend=0) + 1, "n_known": known.astype(np.int64) + (ended > 0),
+        "train_tokens": total, "base_score": base + np.log10((ended + 0.1) / (total + 0.1 * (distinct + 1))),
+        "score": model.log_likelihoods(_texts(row))})
 
 
 def score_texts(documents: DataFrame, learned: Column, states: int = 6, rounds: int = 6) -> DataFrame:
@@ -238,29 +296,23 @@ def score_texts(documents: DataFrame, learned: Column, states: int = 6, rounds:
     Words are runs of non-blank characters with A-Z in lower case; each text has
     one more token, its end. Null texts are empty. Returns doc_id, n_tokens,
     n_known (tokens that training saw), train_tokens, base_score (log10
-    probability by smoothed word counts alone) and score (by the model). All
-    words of a class that training did not see share one place in it, as likely
-    as a new word was while the class was counted.
+    probability by smoothed word counts alone) and score (by the model). Words
+    that training did not see share a fixed number of classes, which together are
+    as likely as a new word was in training.
     """
     blocks = stored(documents.select("doc_id", "text", F.coalesce(learned, F.lit(False)).alias("learned"))
-                    .mapInArrow(_pack, BLOCK_SCHEMA), "text-blocks")
-    everywhere = Window.partitionBy("word")
-    counted = stored(blocks.select("block", "words", "trained")
-                     .mapInArrow(_block_words, "block long, place int, word long, n int")
-                     .withColumns({"total": F.sum("n").over(everywhere), "first": F.min("block").over(everywhere)})
-                     .filter("total > 0")
-                     .select("block", "place", "total", F.when(F.col("first") == F.col("block"), F.col("word")).alias("word")),
-                     "word-counts")
-    by_class = (counted.filter("word is not null").groupBy(F.shiftrightunsigned("word", 64 - 14).alias("class"))
-                .agg(F.sum("total").alias("words"), F.count("*").alias("distinct")).collect())
-    ended = blocks.agg(F.sum(F.size(F.filter("learned", lambda x: x)))).first()[0] or 0
-    class_words, class_distinct = np.zeros(CLASSES), np.zeros(CLASSES)
-    for row in by_class:
-        class_words[row["class"]], class_distinct[row["class"]] = row["words"], row["distinct"]
-    total, distinct = int(class_words.sum()) + ended, int(class_distinct.sum()) + (ended > 0)
-    model = train_hidden_markov(blocks, states, rounds)
-    shared = documents.sparkSession.sparkContext.broadcast((model, total, distinct, ended, class_words, class_distinct))
-    return (blocks.drop("learned", "trained").groupBy("block").cogroup(counted.select("block", "place", "total").groupBy("block"))
+                    .mapInArrow(_pack, BLOCK_SCHEMA).withColumn("block", F.monotonically_increasing_id()), "text-blocks")
+    size = blocks.agg(F.sum(F.size(F.filter("learned", lambda x: x))).alias("ended"), F.sum(F.length("words") / 8).alias("words")).first()
+    ended, parts = size.ended or 0, int(size.words or 0) // WORDS_PER_PART + 1
+    with shuffles_removed(documents.sparkSession):
+        known = stored(blocks.select("block", "words", "trained").mapInPandas(_count_words(parts), COUNTED)
+                       .groupBy("part").applyInPandas(_add_up(0), SUMMED), "word-counts")
+        distinct, words = _totals(known, 2)
+        totals, summed = train_hidden_markov(blocks, known, states, rounds, parts)
+    shared = documents.sparkSession.sparkContext.broadcast((totals, int(words) + ended, int(distinct) + (ended > 0), ended))
+    sums = (summed.withColumn("by_state", F.lit(True)).union(known.withColumn("by_state", F.lit(False)))
+            .filter("block >= 0").select("block", "part", "counts", "by_state"))
+    return (blocks.drop("learned", "trained").groupBy("block").cogroup(sums.groupBy("block"))
             .applyInPandas(lambda texts, counts: _score_block(texts, counts, shared),
                            "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"))
 

@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -21,6 +22,7 @@ from strata.llm.ngram_join import similar_groups
 from strata.llm.repeats import remove_repeats
 from strata.llm.sharding import shard_documents
 from strata.llm.warc import index_archives, read_records, write_archives
+from strata.llm.words import word_hashes
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, tile int"
 
@@ -220,6 +222,38 @@ def test_scores_beat_word_counts_on_unseen_texts(spark):
     assert sum(r.score for r in unseen) > sum(r.base_score for r in unseen) + 5 * len(unseen)
 
 
+def test_states_tell_single_words_apart(spark):
+    """Two invented vocabularies whose words agree in pairs in the first 14 bits of their hashes."""
+    first = [{int(h) >> 50: f"{name}{i}" for i, h in enumerate(word_hashes(pa.array([" ".join(f"{name}{i}" for i in range(4000))]))[0])}
+             for name in "ab"]
+    shared = sorted(first[0].keys() & first[1].keys())[:60]
+    draw = random.Random(4)
+    texts = [(i, " ".join(first[i % 2][k] for k in draw.choices(shared, k=80))) for i in range(400)]
+    found = score_texts(spark.createDataFrame(texts, "doc_id long, text string"), F.col("doc_id") % 5 != 3, rounds=8).collect()
+    unseen = [r for r in found if r.doc_id % 5 == 3]
+    assert len(shared) == 60 and sum(r.score for r in unseen) > sum(r.base_score for r in unseen) + 5 * len(unseen)
+
+
+def test_expected_counts_are_exact_over_whole_texts():
+    draw = np.random.default_rng(1)
+    model = HiddenMarkovModel(np.array([0.3, 0.7]), np.array([[0.99, 0.01], [0.02, 0.98]]), draw.dirichlet(np.ones(5), 2).T)
+    texts = [draw.integers(0, 5, n) for n in (300, 1, 7, 300)]
+    start, steps, emits = np.zeros(2), np.zeros((2, 2)), np.zeros((5, 2))
+    for text in texts:
+        ahead, back = [model.start * model.emits[text[0]]], [np.ones(2)]
+        for token in text[1:]:
+            ahead.append(ahead[-1] @ model.steps * model.emits[token])
+        for token in text[:0:-1]:
+            back.insert(0, model.steps @ (model.emits[token] * back[0]))
+        total = ahead[-1].sum()
+        start += ahead[0] * back[0] / total
+        for t, token in enumerate(text):
+            emits[token] += ahead[t] * back[t] / total
+            if t:
+                steps += np.outer(ahead[t - 1], model.emits[token] * back[t]) * model.steps / total
+    assert all(np.allclose(a, b) for a, b in zip(model.expected_counts(texts), (start, steps, emits)))
+
+
 def test_languages_are_told_apart_and_odd_texts_rejected(spark):
     draw = random.Random(1)
     make = lambda parts: " ".join("".join(draw.choices(parts, k=3)) for _ in range(30))
