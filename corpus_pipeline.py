@@ -18,8 +18,10 @@ from strata.llm.storage import stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter or without a likely language."""
+    """Drop documents without a letter or, if any document names its language, without a likely one."""
     model = train_language_model(labelled_sample(docs, F.lit(True)))
+    if model is None:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     return identify_languages(docs, model).filter("not rejected").select(*docs.columns)
 
 

@@ -147,15 +147,17 @@ def labelled_sample(documents: DataFrame, learned: Column, rows_per_language: in
                     most_bytes: int = 30_000) -> list[tuple[str, str]]:
     """Up to ``rows_per_language`` rows of each language where ``learned`` holds, in a repeatable random order.
 
-    Training runs on the driver, so the sample is bounded: texts above
-    ``most_bytes`` are left out of it.
+    Training runs on the driver, so the sample is bounded: of a text above
+    ``most_bytes`` it has only the beginning.
     """
-    usable = learned & F.col("lang").isNotNull() & F.octet_length("text").between(2, most_bytes)
+    usable = learned & F.col("lang").isNotNull() & (F.octet_length("text") >= 2)
     first = Window.partitionBy("lang").orderBy("order", "doc_id")
     chosen = (documents.filter(usable).select("doc_id", "lang", F.xxhash64("doc_id").alias("order"))
               .withColumn("place", F.row_number().over(first))
               .filter(F.col("place") <= rows_per_language).select("doc_id").distinct())
-    rows = documents.filter(usable).select("doc_id", "text", "lang").join(F.broadcast(chosen), "doc_id", "left_semi")
+    # A character has at most four bytes.
+    beginning = F.when(F.octet_length("text") > most_bytes, F.substring("text", 1, most_bytes // 4)).otherwise(F.col("text"))
+    rows = documents.filter(usable).select("doc_id", beginning.alias("text"), "lang").join(F.broadcast(chosen), "doc_id", "left_semi")
     return [(row.text, row.lang) for row in rows.orderBy(F.xxhash64("doc_id"), "doc_id").collect()]
 
 

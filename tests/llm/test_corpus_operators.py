@@ -11,11 +11,12 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_known_languages
 from strata.llm.chat import conversation_digests, format_conversations
 from strata.llm.components import connected_components
 from strata.llm.decontamination import find_benchmark_passages
 from strata.llm.hidden_markov import CLASSES, HiddenMarkovModel, score_texts
-from strata.llm.language import identify_languages, train_language_model
+from strata.llm.language import identify_languages, labelled_sample, train_language_model
 from strata.llm.mixing import copies_for_mix, mix_documents
 from strata.llm.nearest import nearest_neighbours
 from strata.llm.ngram_join import similar_groups
@@ -267,6 +268,15 @@ def test_languages_are_told_apart_and_odd_texts_rejected(spark):
     assert identify_languages(table, train_language_model([])).filter("rejected").count() == 42
 
 
+def test_documents_stay_without_labels_and_long_ones_are_learned(spark):
+    texts = [(1, "some words", None), (2, "12 !?", None), (3, None, None)]
+    table = spark.createDataFrame(texts, "doc_id long, text string, lang string")
+    assert [row.doc_id for row in keep_known_languages(spark, table, "").collect()] == [1]
+    long = table.filter("doc_id = 1").select("doc_id", F.repeat("text", F.lit(5000)).alias("text"), F.lit("en").alias("lang"))
+    (text, language), = labelled_sample(long, F.lit(True))
+    assert language == "en" and text.startswith("some words") and len(text) <= 30_000
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], SCHEMA)
     for result in (similar_groups(none), remove_repeats(none), shard_documents(none), mix_documents(none), copies_for_mix(none),
