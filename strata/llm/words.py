@@ -72,6 +72,18 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[at[0]:at[-1]], at - at[0]
 
 
+def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
+    """Runs of whole texts with about ``SLICE_BYTES`` each, or one longer text."""
+    if isinstance(texts, pa.ChunkedArray):
+        texts = texts.combine_chunks()
+    at = text_bytes(texts)[1]
+    start = 0
+    while start < len(texts):
+        stop = max(start + 1, int(np.searchsorted(at, at[start] + SLICE_BYTES, "right")) - 1)
+        yield texts[start:stop]
+        start = stop
+
+
 def _slices(is_word: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int]]:
     """Cut the stream where no word is cut; ``first`` marks the first byte of each text."""
     start, n = 0, len(is_word)
