@@ -13,6 +13,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.operators.factor_scores import count_better, top_items
 from strata.operators.genome import cluster_tag_relevance, with_tag_names
 from strata.operators.layout import materialize, sized_partitions
 from strata.operators.ranking import top_k_per_group
@@ -22,19 +23,30 @@ from strata.operators.stats import error_metrics
 # (rank, iterations, regularisation) of the three compared ALS settings.
 ALS_SETTINGS = [(10, 10, 0.1), (5, 5, 0.1), (15, 5, 0.3)]
 
+RATINGS_PER_BLOCK = 1_000_000
 
-def fit_als(train: DataFrame, rank: int = 10, max_iter: int = 10, reg: float = 0.1, seed: int = 42,
-            blocks: int | None = None):
-    """Explicit-feedback ALS with unconstrained factors; ids must fit in 32 bits."""
+
+def als_blocks(ratings: int) -> int:
+    """Blocks of users and of movies for so many ratings: MLlib's ten, and more for each further million."""
+    return max(10, -(-ratings // RATINGS_PER_BLOCK))
+
+
+def fit_als(train: DataFrame, rank: int = 10, max_iter: int = 10, reg: float = 0.1, seed: int = 42):
+    """Explicit-feedback ALS with unconstrained factors; ids must fit in 32 bits.
+
+    The number of blocks, and so of tasks, follows the number of ratings.
+    """
     from pyspark.ml.recommendation import ALS
 
-    als = ALS(rank=rank, maxIter=max_iter, regParam=reg, seed=seed, userCol="userId", itemCol="movieId",
-              ratingCol="rating", nonnegative=False, implicitPrefs=False, coldStartStrategy="drop")
-    if blocks:
-        als = als.setNumUserBlocks(blocks).setNumItemBlocks(blocks)
     data = train.select(F.col("userId").cast("int").alias("userId"),
-                        F.col("movieId").cast("int").alias("movieId"), "rating")
-    return als.fit(data)
+                        F.col("movieId").cast("int").alias("movieId"), "rating").persist()
+    try:
+        blocks = als_blocks(data.count())
+        return ALS(rank=rank, maxIter=max_iter, regParam=reg, seed=seed, userCol="userId", itemCol="movieId",
+                   ratingCol="rating", nonnegative=False, implicitPrefs=False, coldStartStrategy="drop",
+                   numUserBlocks=blocks, numItemBlocks=blocks).fit(data)
+    finally:
+        data.unpersist()
 
 
 def predict_pairs(model, pairs: DataFrame) -> DataFrame:
@@ -144,14 +156,63 @@ def describe_clusters(members: DataFrame, clean_scores: DataFrame, tags: DataFra
 
 
 def recommend_top_k(model, k: int = 10) -> DataFrame:
-    """Each user's k best-scored movies (rated ones included), ties to the smaller movie id.
+    """Each user's k best-scored movies (rated ones included), ties to the smaller movie id."""
+    best = top_items(model.userFactors.select(F.col("id").alias("user"), "features"),
+                     item_factors(model).withColumnRenamed("movieId", "item"), k)
+    return best.select(F.col("user").cast("bigint").alias("userId"), F.col("rank").alias("rec_rank"),
+                       F.col("item").alias("movieId"), F.col("score").alias("prediction"))
+
+
+def hold_out_last(clean: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each user's latest rating (ties to the larger movie), for users with at least two, and all other ratings."""
+    last = clean.groupBy("userId").agg(F.max(F.struct("timestamp", "movieId")).alias("last"), F.count("*").alias("ratings"))
+    held = last.filter("ratings > 1").select("userId", F.col("last.movieId").alias("movieId"))
+    return clean.join(held, ["userId", "movieId"], "left_anti"), held
 
-    MLlib scores users against items block by block with a bounded top-k
-    per block, so the full user x item matrix is never materialised.
+
+def ranking_report(train: DataFrame, held: DataFrame, model, k: int = 10) -> DataFrame:
+    """How often, and how high, a held-out movie stands among its user's first k.
+
+    One row for the model's predictions and one for the number of training ratings as
+    the same ranking for all. Movies that the user rated in training are passed over, and a
+    movie without training ratings is no hit. The position is one more than the number of
+    movies that come before, so no user's whole ranking is ever built.
+    """
+    known = train.groupBy("userId").agg(F.collect_list("movieId").alias("known"))
+    users = held.join(known, "userId").withColumnRenamed("movieId", "wanted")
+    counts = train.groupBy(F.col("movieId").alias("item")).agg(F.array(F.count("*").cast("double")).alias("features"))
+    factors = model.userFactors.select(F.col("id").cast("bigint").alias("userId"), "features")
+    rankings = {"als": (users.join(factors, "userId"), item_factors(model).withColumnRenamed("movieId", "item")),
+                "most_rated": (users.withColumn("features", F.array(F.lit(1.0))), counts)}
+    size = held.agg(F.count("*").alias("held"))
+    rows = []
+    for name, (ranked, items) in rankings.items():
+        wanted = items.select(F.col("item").alias("wanted"), F.col("features").alias("wanted_features"))
+        found = count_better(ranked.join(wanted, "wanted"), items).select((F.col("better") + 1).alias("position"))
+        hits = found.filter(F.col("position") <= k).agg(F.count("*").alias("hits"), F.sum(1 / F.col("position")).alias("gain"))
+        rows.append(size.crossJoin(hits).select(
+            F.lit(name).alias("ranking"), F.col("held").alias("users"), "hits",
+            F.try_divide(F.col("hits").cast("double"), "held").alias("hit_rate"),
+            F.try_divide(F.coalesce("gain", F.lit(0.0)), "held").alias("mrr")))
+    return rows[0].unionAll(rows[1])
+
+
+def cluster_agreement(first: DataFrame, second: DataFrame) -> DataFrame:
+    """How far two clusterings (movieId, cluster) agree: movies, pairs, kept, agreement and chance.
+
+    Pairs are counted from the sizes of the clusters' overlaps, never listed. Only movies of
+    both clusterings count. ``pairs`` share a cluster in the first, ``kept`` in both, ``agreement``
+    is their ratio, and ``chance`` is the share of all pairs that share a cluster in the second.
     """
-    recs = model.recommendForAllUsers(k)
-    ordered = F.sort_array(F.transform("recommendations",
-                                       lambda x: F.struct((-x["rating"]).alias("neg"), x["movieId"].alias("movieId"))))
-    return recs.select(F.col("userId").cast("bigint").alias("userId"), F.posexplode(ordered).alias("pos", "r")).select(
-        "userId", (F.col("pos") + 1).cast("int").alias("rec_rank"),
-        F.col("r.movieId").cast("bigint").alias("movieId"), (-F.col("r.neg")).cast("float").alias("prediction"))
+    def pairs(n: str):
+        return F.coalesce(F.expr(f"sum({n} * ({n} - 1) div 2)"), F.lit(0)).cast("bigint")
+
+    overlap = (first.join(second.select("movieId", F.col("cluster").alias("other")), "movieId")
+               .groupBy("cluster", "other").agg(F.count("*").alias("n")))
+    # At most clusters x clusters rows reach these aggregates; each gives one row.
+    both = overlap.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("movies"), pairs("n").alias("kept"))
+    one = overlap.groupBy("cluster").agg(F.sum("n").alias("n")).agg(pairs("n").alias("pairs"))
+    two = overlap.groupBy("other").agg(F.sum("n").alias("n")).agg(pairs("n").alias("other_pairs"))
+    return both.crossJoin(one).crossJoin(two).select(
+        "movies", "pairs", "kept", F.try_divide(F.col("kept").cast("double"), "pairs").alias("agreement"),
+        F.try_divide(F.col("other_pairs").cast("double"), F.expr("movies * (movies - 1) div 2")).alias("chance"))

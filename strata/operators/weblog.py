@@ -73,6 +73,14 @@ def slot_daily_average(log: DataFrame, month: str | None = None) -> DataFrame:
                       F.try_divide(F.col("requests").cast("double"), F.col("days")).alias("avg_requests"))
 
 
+def slot_daily_average_by_month(log: DataFrame) -> DataFrame:
+    """The slot averages of every month with valid lines (text like ``'Oct/1996'``): six rows a month."""
+    parsed = with_stamp(log.select("value")).filter("day is not null")
+    wide = parsed.groupBy(F.date_format("day", "MMM/yyyy").alias("month")).agg(*_slot_counts(), F.count_distinct("day").alias("days"))
+    return _unpivot_slots(wide, ["month", "days"]).select(
+        "month", "slot", "requests", "days", (F.col("requests") / F.col("days")).alias("avg_requests"))
+
+
 def daily_slot_requests(log: DataFrame) -> DataFrame:
     """Requests per calendar day and slot: six rows for every day with valid lines."""
     parsed = with_stamp(log.select("value")).filter(F.col("day").isNotNull())

@@ -9,9 +9,11 @@ deterministic results over tables named ``ratings``, ``tag_scores`` and
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata.operators import genome as G
 from strata.operators import ratings as R
+from strata.operators.similarity import most_similar
 from strata.plans.ratings import CLEAN_RATINGS_SQL, load_clean_ratings
 from strata.sources.tables import TAG_SCORES_SCHEMA, TAGS_SCHEMA, read_table, read_with_schema
 
@@ -43,6 +45,14 @@ def movies_missing_tag_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.movies_missing_tag_scores(load_clean_ratings(spark, data_dir), load_clean_scores(spark, data_dir))
 
 
+def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten movies most like each scored movie by their whole tag profile."""
+    scores = load_clean_scores(spark, data_dir)
+    found = most_similar(scores.select(F.col("movieId").alias("item"), F.col("tagId").alias("feature"), F.col("relevance").alias("value")))
+    return found.select(F.col("item").alias("movieId"), F.col("rank").alias("similar_rank"),
+                        F.col("neighbour").alias("similar_movieId"), "similarity")
+
+
 def run_tag_genome_ingest(spark: SparkSession, scores_path: str, tags_path: str, output_dir: str) -> dict:
     """Read both tables with explicit schemas; write clean scores, tag names and the quarantine."""
     scores = read_with_schema(spark, scores_path, TAG_SCORES_SCHEMA)
@@ -88,3 +98,13 @@ FROM r LEFT JOIN tags t USING (tagId) WHERE r.tag_rank <= 10"""
 MOVIES_MISSING_TAG_SCORES_SQL = f"""WITH {CLEAN_RATINGS_SQL}, {CLEAN_SCORES_SQL}
 SELECT movieId, count(*) AS ratings FROM clean_ratings
 WHERE movieId NOT IN (SELECT movieId FROM clean_scores) GROUP BY movieId"""
+
+SIMILAR_MOVIES_SQL = f"""WITH {CLEAN_SCORES_SQL},
+n AS (SELECT movieId, sqrt(sum(relevance * relevance)) AS length FROM clean_scores GROUP BY movieId HAVING max(relevance) > 0),
+d AS (SELECT a.movieId AS a, b.movieId AS b, sum(a.relevance * b.relevance) AS product
+      FROM clean_scores a JOIN clean_scores b USING (tagId) GROUP BY a.movieId, b.movieId),
+s AS (SELECT x.movieId, y.movieId AS other, round(coalesce(product, 0) / (x.length * y.length), 6) AS similarity
+      FROM n x JOIN n y ON x.movieId <> y.movieId LEFT JOIN d ON d.a = x.movieId AND d.b = y.movieId),
+r AS (SELECT movieId, CAST(row_number() OVER (PARTITION BY movieId ORDER BY similarity DESC, other) AS INTEGER) AS similar_rank,
+             other AS similar_movieId, similarity FROM s)
+SELECT * FROM r WHERE similar_rank <= 10"""

@@ -7,6 +7,9 @@ restarted run skips them.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,34 +65,48 @@ def recommend_movies_per_user(spark: SparkSession, data_dir: str, seed: int = DE
     return M.recommend_top_k(_full_model(spark, data_dir, seed), 10)
 
 
-def profile_folds(spark: SparkSession, folded: DataFrame, clean_scores: DataFrame, tags: DataFrame,
-                  seed: int, folds=(0, 1, 2)) -> DataFrame:
-    """For each fold: ALS on the other folds, k-means on its movie factors, top tags of the 3 largest clusters.
+def cluster_folds(folded: DataFrame, seed: int, folds=(0, 1, 2)) -> dict[int, DataFrame]:
+    """For each fold the taste clusters (movieId, cluster) learned from the other folds.
 
     The folds are independent, so their fits run as concurrent Spark jobs.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
     folded = folded.persist()
 
-    def one(f):
-        model = M.fit_als(folded.filter(F.col("fold") != f), 10, 10, 0.1, seed)
-        members = M.cluster_items(M.item_factors(model), 25, seed)
-        return M.describe_clusters(members, clean_scores, tags).withColumn("fold", F.lit(f))
+    def one(fold: int) -> DataFrame:
+        model = M.fit_als(folded.filter(F.col("fold") != fold), 10, 10, 0.1, seed)
+        return M.cluster_items(M.item_factors(model), 25, seed)
 
     try:
         with ThreadPoolExecutor(max_workers=len(folds)) as pool:
-            parts = list(pool.map(one, folds))
+            return dict(zip(folds, pool.map(one, folds)))
     finally:
         folded.unpersist()
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("fold", "cluster_rank", "size", "tag_rank", "tagId", "tag", "relevance", "items")
+
+
+def profile_folds(folded: DataFrame, clean_scores: DataFrame, tags: DataFrame, seed: int) -> DataFrame:
+    """For each fold, the top tags of its three largest taste clusters."""
+    parts = [M.describe_clusters(members, clean_scores, tags).withColumn("fold", F.lit(fold))
+             for fold, members in cluster_folds(folded, seed).items()]
+    return reduce(DataFrame.unionByName, parts).select(
+        "fold", "cluster_rank", "size", "tag_rank", "tagId", "tag", "relevance", "items")
+
+
+def als_cluster_stability(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """For each ordered pair of folds, how far their taste clusters agree."""
+    members = {fold: found.persist() for fold, found in cluster_folds(_folded(spark, data_dir, seed), seed).items()}
+    parts = [M.cluster_agreement(members[a], members[b]).select(F.lit(a).alias("fold_a"), F.lit(b).alias("fold_b"), "*")
+             for a in members for b in members if a != b]
+    return reduce(DataFrame.unionAll, parts)
+
+
+def recommendation_ranking_report(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Whether top-ten lists hold the movie that each user rated last: the factor model against the most-rated movies."""
+    train, held = M.hold_out_last(load_clean_ratings(spark, data_dir).persist())
+    return M.ranking_report(train, held, M.fit_als(train, 10, 10, 0.1, seed))
 
 
 def cluster_tag_profile(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    return profile_folds(spark, _folded(spark, data_dir, seed), load_clean_scores(spark, data_dir),
+    return profile_folds(_folded(spark, data_dir, seed), load_clean_scores(spark, data_dir),
                          load_tags(spark, data_dir), seed)
 
 
@@ -143,7 +160,7 @@ def run_cluster_tag_profile(spark: SparkSession, ratings_path: str, scores_path:
     tags = read_with_schema(spark, tags_path, TAGS_SCHEMA)
     scores = clean_tag_scores(read_with_schema(spark, scores_path, TAG_SCORES_SCHEMA), tags)
     out = f"{output_dir.rstrip('/')}/cluster_tag_profile"
-    profile_folds(spark, folded_ratings(clean, seed), scores, tags, seed).write.mode("overwrite").parquet(out)
+    profile_folds(folded_ratings(clean, seed), scores, tags, seed).write.mode("overwrite").parquet(out)
     return out
 
 

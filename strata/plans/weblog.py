@@ -39,6 +39,11 @@ def slot_daily_average(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.slot_daily_average(_log(spark, data_dir))
 
 
+def slot_daily_average_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The slot averages of each month of the archived log."""
+    return W.slot_daily_average_by_month(balance_partitions(read_table(spark, data_dir, "access_log_archive")))
+
+
 def daily_slot_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.daily_slot_requests(_log(spark, data_dir))
 
@@ -211,6 +216,13 @@ d AS (SELECT count(DISTINCT day) AS days FROM lines)
 SELECT slot, requests, days, CASE WHEN days > 0 THEN requests / days END AS avg_requests
 FROM counts, d"""
 
+SLOT_DAILY_AVERAGE_BY_MONTH_SQL = f"""WITH {STAMPED_LINES_SQL.replace("FROM access_log", "FROM access_log_archive")},
+slots AS ({_SLOTS_SQL}),
+months AS (SELECT strftime(day, '%b/%Y') AS month, count(DISTINCT day) AS days FROM lines WHERE day IS NOT NULL GROUP BY month)
+SELECT month, slot, count(hour) AS requests, days, count(hour) / days AS avg_requests
+FROM months CROSS JOIN slots LEFT JOIN lines ON strftime(day, '%b/%Y') = month AND hour >= lo AND hour < hi
+GROUP BY month, slot, days"""
+
 DAILY_SLOT_REQUESTS_SQL = f"""WITH {STAMPED_LINES_SQL}, slots AS ({_SLOTS_SQL}),
 days AS (SELECT DISTINCT day FROM lines WHERE day IS NOT NULL)
 SELECT d.day, s.slot,

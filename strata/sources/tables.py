@@ -64,6 +64,7 @@ CLAIMS_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in CLAIMS_C
 
 _SCHEMAS = {
     "access_log": ACCESS_LOG_SCHEMA,
+    "access_log_archive": ACCESS_LOG_SCHEMA,
     "ratings": RATINGS_SCHEMA,
     "tag_scores": TAG_SCORES_SCHEMA,
     "tags": TAGS_SCHEMA,
@@ -95,7 +96,7 @@ def read_with_schema(spark: SparkSession, path: str, schema: T.StructType,
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of the six raw tables of a data folder with its explicit schema."""
+    """Read one of the raw tables of a data folder with its explicit schema."""
     return read_with_schema(spark, table_path(data_dir, name), _SCHEMAS[name])
 
 

@@ -9,7 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["access_log", "ratings", "tag_scores", "tags", "collisions", "claims"]
+TABLES = ["access_log", "access_log_archive", "ratings", "tag_scores", "tags", "collisions", "claims"]
 
 
 def data_root() -> str:

@@ -19,6 +19,7 @@ CASES = [
     (G.top_tags_per_movie, G.TOP_TAGS_PER_MOVIE_SQL),
     (G.popular_movie_tag_profile, G.POPULAR_MOVIE_TAG_PROFILE_SQL),
     (G.movies_missing_tag_scores, G.MOVIES_MISSING_TAG_SCORES_SQL),
+    (G.similar_movies, G.SIMILAR_MOVIES_SQL),
 ]
 
 

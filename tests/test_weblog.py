@@ -14,6 +14,7 @@ CASES = [
     (P.requests_by_hour, P.REQUESTS_BY_HOUR_SQL),
     (P.requests_by_slot, P.REQUESTS_BY_SLOT_SQL),
     (P.slot_daily_average, P.SLOT_DAILY_AVERAGE_SQL),
+    (P.slot_daily_average_by_month, P.SLOT_DAILY_AVERAGE_BY_MONTH_SQL),
     (P.daily_slot_requests, P.DAILY_SLOT_REQUESTS_SQL),
     (P.html_page_counts, P.HTML_PAGE_COUNTS_SQL),
     (P.top_html_pages, P.TOP_HTML_PAGES_SQL),
