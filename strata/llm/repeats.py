@@ -1,6 +1,6 @@
 """Remove byte passages that an earlier document already has.
 
-A repeated passage is found through anchors: the smallest hash of the 16-byte
+A repeated passage is found through anchors: the smallest hash of the 24-byte
 strings inside a window of ``width`` bytes is the same wherever the window
 stands. Anchors of two or more documents select stretches of text, and
 stretches with one anchor meet in one task. There each shard of stretches gets a
@@ -12,7 +12,6 @@ the window, without sorting all suffixes again.
 from __future__ import annotations
 
 import hashlib
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,10 +20,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.storage import stored
-from strata.llm.words import SLICE_BYTES, mix, span_hashes, text_bytes
+from strata.llm.storage import shuffles_removed, stored, stored_for_now
+from strata.llm.words import mix, span_hashes, text_bytes
 
-GRAM = 16
+#: A multiple of 8.
+GRAM = 24
+#: Bytes whose anchors are sought at a time, few enough for a processor's cache.
+SLICE_BYTES = 1 << 16
+#: Bytes of text whose anchors one task counts.
+BYTES_PER_PART = 1 << 26
 SHARDS = 2
 #: Bits of the table that tells every task which anchors may be shared; 16 MB at any size of the corpus.
 FILTER_BITS = 27
@@ -34,80 +38,135 @@ STRINGS_AT_ONCE = 1000
 
 
 def anchored_stretches(data: np.ndarray, at: np.ndarray, width: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Anchor, text number, begin and end (in ``data``) of each stretch of windows with one anchor."""
-    inside = np.zeros(len(data) + 1, np.int32)
-    longer = np.diff(at) >= width
-    np.add.at(inside, at[:-1][longer], 1)
-    np.add.at(inside, at[1:][longer] - width + 1, -1)
-    valid = np.cumsum(inside[:-1]) > 0
-    padded = np.concatenate([data, np.zeros(width + GRAM, np.uint8)])
+    """Anchor, text number, begin, end (in ``data``) and content hash of each stretch of windows with one anchor."""
     for lo in range(0, len(data), SLICE_BYTES):
         hi = min(len(data), lo + SLICE_BYTES)
-        part = padded[lo:hi + width]
-        count = len(part) - GRAM + 1
+        part = data[lo:hi + 2 * width]
+        if len(part) < hi - lo + 2 * width:
+            part = np.append(part, np.zeros(hi - lo + 2 * width - len(part), np.uint8))
+        # No window starts in the last bytes of a text.
+        ends = at[np.searchsorted(at, lo, "right"):np.searchsorted(at, hi + width)]
+        late = (ends[:, None] - np.arange(1, width)).ravel() - lo
+        here = np.ones(hi - lo, bool)
+        here[late[(late >= 0) & (late < hi - lo)]] = False
+        count = hi - lo + width - GRAM + 1
         eight = np.ndarray(len(part) - 7, "<u8", part, strides=(1,))
         least = np.zeros(count, np.uint64)
-        for first in (*range(0, GRAM - 8, 8), GRAM - 8):
+        for first in range(0, GRAM, 8):
             least = mix(least * np.uint64(0x9E3779B97F4A7C15) + eight[first:first + count])
         span, wanted = 1, width - GRAM + 1
         while span < wanted:
             step = min(span, wanted - span)
             least = np.minimum(least[:-step], least[step:])
             span += step
-        least, here = least[:hi - lo], valid[lo:hi]
+        least = least[:hi - lo]
         same = np.zeros(hi - lo, bool)
         same[1:] = (least[1:] == least[:-1]) & here[:-1]
         begin = np.flatnonzero(here & ~same)
-        last = np.flatnonzero(here & ~np.append(same[1:] & here[1:], False))
-        yield least[begin], np.searchsorted(at, begin + lo, "right") - 1, begin + lo, last + lo + width
+        end = np.flatnonzero(here & ~np.append(same[1:] & here[1:], False)) + width
+        # The least of many hashes is small; mixing makes it uniform again.
+        yield mix(least[begin]), np.searchsorted(at, begin + lo, "right") - 1, begin + lo, end + lo, span_hashes(part, begin, end)
 
 
-def _count_anchors(width: int):
-    """How many texts of a batch have each anchor."""
+def _list_anchors(width: int, part_bits: int):
+    """Each batch's anchors, once each or, if several texts have one, twice, packed by part."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, at = text_bytes(batch.column("text"))
-            for anchors, texts, _, _ in anchored_stretches(data, at, width):
-                order = np.lexsort((texts, anchors))
-                anchors, texts = anchors[order], texts[order]
-                fresh = np.append(True, (anchors[1:] != anchors[:-1]) | (texts[1:] != texts[:-1]))[:len(anchors)]
-                found, n = np.unique(anchors[fresh], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n.astype(np.int32))], names=["anchor", "n"])
+            parts = [(np.empty(0, np.uint64), np.empty(0, np.int64)), *(found[:2] for found in anchored_stretches(data, at, width))]
+            anchors, texts = (np.concatenate(column) for column in zip(*parts))
+            order = np.lexsort((texts, anchors))
+            anchors, texts = anchors[order], texts[order]
+            first = np.append(True, anchors[1:] != anchors[:-1])[:len(anchors)]
+            other = np.append(False, texts[1:] != texts[:-1])[:len(anchors)] & ~first
+            second = np.flatnonzero(other)
+            second = second[np.append(True, anchors[second][1:] != anchors[second][:-1])[:len(second)]]
+            first[second] = True
+            anchors = anchors[first]
+            part = anchors >> np.uint64(64 - part_bits)
+            cuts = np.append(np.flatnonzero(np.append(True, part[1:] != part[:-1])[:len(part)]), len(part))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(part[cuts[:-1]].astype(np.int64)), pa.array([anchors[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())],
+                names=["part", "anchors"])
 
-    return count
+    return find
+
+
+def _mark_shared(part_bits: int):
+    """The number of a part's anchors that are listed twice, and their bits in the filter."""
+    size = 1 << (FILTER_BITS - part_bits)
+
+    def mark(lists: pd.DataFrame) -> pd.DataFrame:
+        anchors = np.sort(np.frombuffer(b"".join(lists["anchors"]), np.uint64))
+        shared = anchors[1:][anchors[1:] == anchors[:-1]]
+        bits = np.zeros(size, bool)
+        bits[(shared >> np.uint64(64 - FILTER_BITS)).astype(np.int64) & (size - 1)] = True
+        n = np.count_nonzero(np.append(True, shared[1:] != shared[:-1])[:len(shared)])
+        return pd.DataFrame({"part": lists["part"][:1], "n": n, "bits": np.packbits(bits, bitorder="little").tobytes()})
+
+    return mark
+
+
+def _joined(texts: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Spans of texts with overlapping and touching ones joined; of a text's spans, later ones end later."""
+    order = np.lexsort((begin, texts))
+    texts, begin, end = texts[order], begin[order], end[order]
+    first = np.append(True, (texts[1:] != texts[:-1]) | (begin[1:] > end[:-1]))[:len(texts)]
+    return texts[first], begin[first], end[np.append(first[1:], True)[:len(texts)]]
+
+
+def _packed(task: int | None, columns: list[np.ndarray]) -> tuple:
+    plain = b"".join(column.tobytes() for column in columns)
+    return task, len(columns[0]), len(plain), pa.compress(plain, codec="zstd", asbytes=True)
 
 
 def _cut_stretches(shared, width: int, tasks: int):
-    """The stretches whose anchor may be shared, packed and compressed by the task that compares them."""
+    """The stretches whose anchor may be shared, packed and compressed by the task that compares them.
+
+    Of equal stretches in a batch only those of the smallest document go on. In the others
+    the whole stretch is a repeat; such spans are packed without a task. So a passage
+    that many documents have is sent once per batch.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = shared.value
         for batch in batches:
             data, at = text_bytes(batch.column("text"))
-            ids = batch.column("doc_id").to_numpy()
-            packs: dict[int, list[tuple[np.ndarray, ...]]] = defaultdict(list)
-            for anchors, texts, begin, end in anchored_stretches(data, at, width):
-                place = (anchors & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)
-                task = (anchors % np.uint64(tasks)).astype(np.int64)
-                kept = np.flatnonzero((bits[place >> 3] >> (place & 7).astype(np.uint8)) & 1)
-                kept = kept[np.argsort(task[kept], kind="stable")]
-                task, anchors, texts, begin, length = task[kept], anchors[kept], texts[kept], begin[kept], (end - begin)[kept]
-                ends = np.append(0, np.cumsum(length))
-                content = data[np.arange(ends[-1]) + np.repeat(begin - ends[:-1], length)]
-                cuts = np.append(np.flatnonzero(np.append(True, task[1:] != task[:-1])[:len(task)]), len(task))
-                for a, b in zip(cuts, cuts[1:]):
-                    packs[int(task[a])].append((anchors[a:b], ids[texts[a:b]], (begin - at[texts])[a:b], length[a:b], content[ends[a]:ends[b]]))
-            for task, parts in packs.items():
-                columns = [np.concatenate(column) for column in zip(*parts)]
-                plain = b"".join(column.tobytes() for column in columns)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([task]), pa.array([len(columns[0])]), pa.array([len(plain)]),
-                     pa.array([pa.compress(plain, codec="zstd", asbytes=True)])], names=["task", "n", "size", "pack"])
+            ids, parts = batch.column("doc_id").to_numpy(), []
+            for found in anchored_stretches(data, at, width):
+                place = (found[0] >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+                kept = (bits[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
+                parts.append([column[kept] for column in found])
+            if not parts:
+                continue
+            anchors, texts, begin, end, hashes = (np.concatenate(column) for column in zip(*parts))
+            task = (anchors % np.uint64(tasks)).astype(np.int64)
+            order = np.lexsort((ids[texts], hashes, anchors, task))
+            task, anchors, texts, begin, end, hashes = (c[order] for c in (task, anchors, texts, begin, end, hashes))
+            new = np.append(True, (anchors[1:] != anchors[:-1]) | (hashes[1:] != hashes[:-1]))[:len(anchors)]
+            later = ids[texts] > ids[texts[np.flatnonzero(new)]][np.cumsum(new) - 1]
+            text, first, last = _joined(texts[later], begin[later], end[later])
+            packs = [_packed(None, [ids[text], first - at[text], last - at[text]])]
+            task, anchors, texts, begin, length = (c[~later] for c in (task, anchors, texts, begin, end - begin))
+            cuts = np.append(np.flatnonzero(np.append(True, task[1:] != task[:-1])[:len(task)]), len(task))
+            for a, b in zip(cuts, cuts[1:]):
+                ends = np.cumsum(length[a:b])
+                content = data[np.arange(ends[-1]) + np.repeat(begin[a:b] - ends + length[a:b], length[a:b])]
+                packs.append(_packed(int(task[a]), [anchors[a:b], ids[texts[a:b]], (begin - at[texts])[a:b], length[a:b], content]))
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*packs), (*[pa.int64()] * 3, pa.binary()))],
+                                             names=["task", "n", "size", "pack"])
 
     return cut
 
 
+def _read_spans(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for packs in batches:
+        for n, size, pack in zip(packs["n"], packs["size"], packs["pack"]):
+            plain = np.frombuffer(pa.decompress(pack, decompressed_size=size, codec="zstd", asbytes=True), np.int64)
+            yield pd.DataFrame(dict(zip(("doc_id", "begin", "end"), plain.reshape(3, n))))
+
+
 def _unpack(n: int, size: int, pack: bytes) -> tuple[np.ndarray, ...]:
     """Anchors, documents, begins, lengths and bytes of the stretches of one pack."""
     plain = pa.decompress(pack, decompressed_size=size, codec="zstd", asbytes=True)
@@ -124,7 +183,7 @@ def transform(symbols: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     while True:
         following = np.append(rank[span:], np.zeros(min(span, n), np.int64))[:n]
         key = rank * (n + 300) + following
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         if span * 2 >= depth:
             return order, symbols[order - 1]
         rank[order] = np.cumsum(np.append(0, key[order][1:] != key[order][:-1]))
@@ -138,20 +197,24 @@ def merge_transforms(transforms: list[np.ndarray], depth: int) -> tuple[np.ndarr
     round takes each row's preceding symbol and deals the rows out by it, in
     order. Strings' ends all differ, so a suffix shorter than ``depth`` is alone.
     """
-    ends = np.repeat(np.arange(len(transforms)), [int((t == 0).sum()) for t in transforms]).astype(np.uint8)
-    shard = np.repeat(np.arange(len(transforms)), [len(t) for t in transforms]).astype(np.uint8)
-    group = np.zeros(len(shard), np.int32)
-    preceding = np.empty(len(shard), transforms[0].dtype)
+    ends = np.repeat(np.arange(len(transforms), dtype=np.int32), [int((t == 0).sum()) for t in transforms])
+    symbols = np.concatenate(transforms)
+    edges = np.cumsum(np.bincount(symbols))[:-1]
+    edges = edges[edges < len(symbols)]
+    preceding, new = np.empty_like(symbols), np.empty(len(symbols), bool)
+    # A row's number holds its group and, in the low bits, its shard.
+    bits = max(1, (len(transforms) - 1).bit_length())
+    low = np.int32((1 << bits) - 1)
+    rows = np.repeat(np.arange(len(transforms), dtype=np.int32), [len(t) for t in transforms])
     for _ in range(depth):
-        for k, own in enumerate(transforms):
-            preceding[shard == k] = own
-        source = np.argsort(preceding, kind="stable")
-        shard, symbol, before = shard[source], preceding[source], group[source]
-        shard[:len(ends)] = ends
-        new = np.append(True, (symbol[1:] != symbol[:-1]) | (before[1:] != before[:-1]))
+        preceding[np.argsort((rows & low).astype(np.uint8), kind="stable")] = symbols
+        rows = rows[np.argsort(preceding, kind="stable")]
+        rows[:len(ends)] = ends
+        np.greater(rows[1:] ^ rows[:-1], low, out=new[1:])
+        new[edges] = True
         new[:len(ends) + 1] = True
-        group = np.cumsum(new[:len(shard)], dtype=np.int32)
-    return shard, group
+        rows = (rows & low) | np.cumsum(new, dtype=np.int32) << bits
+    return (rows & low).astype(np.uint8), rows >> bits
 
 
 def first_owners(strings: list[bytes], owners: np.ndarray, width: int) -> list[np.ndarray]:
@@ -242,25 +305,28 @@ def repeated_spans(documents: DataFrame, width: int = 50) -> DataFrame:
     Reads ``doc_id`` and ``text``. A null text is empty, and a text of fewer than ``width``
     bytes has no passage. Repeats inside one document do not count.
     """
-    texts = documents.select("doc_id", "text")
-    anchors = (texts.select("text").mapInArrow(_count_anchors(width), "anchor long, n int").groupBy("anchor")
-               .agg(F.sum("n").alias("n")).filter("n > 1"))
-    place = F.pmod("anchor", F.lit(1 << FILTER_BITS)) + 1  # bitmaps count from 1
-    bitmaps = (anchors.groupBy(F.bitmap_bucket_number(place).alias("part"))
-               .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"), F.count("*").alias("n")).collect())
-    bits = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
-    for row in bitmaps:
-        bits[(row.part - 1) * 4096:row.part * 4096] = np.frombuffer(row.bits, np.uint8)
-    tasks = max(1, sum(row.n for row in bitmaps) // ANCHORS_PER_TASK)
-    shared = documents.sparkSession.sparkContext.broadcast(bits)
-    found = texts.mapInArrow(_cut_stretches(shared, width, tasks), "task long, n long, size long, pack binary")
-    return (found.groupBy("task").applyInPandas(_repeated_spans(width), "doc_id long, begin long, end long"))
+    texts, spans = documents.select("doc_id", "text"), "doc_id long, begin long, end long"
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    part_bits = min(max(6, (size // BYTES_PER_PART).bit_length()), FILTER_BITS - 3)
+    with shuffles_removed(documents.sparkSession):
+        marked = (texts.select("text").mapInArrow(_list_anchors(width, part_bits), "part long, anchors binary")
+                  .groupBy("part").applyInPandas(_mark_shared(part_bits), "part long, n long, bits binary").collect())
+        bits = np.zeros((1 << part_bits, 1 << (FILTER_BITS - part_bits - 3)), np.uint8)
+        for row in marked:
+            bits[row.part] = np.frombuffer(row.bits, np.uint8)
+        tasks = max(1, sum(row.n for row in marked) // ANCHORS_PER_TASK)
+        shared = documents.sparkSession.sparkContext.broadcast(bits.ravel())
+        found, remove = stored_for_now(texts.mapInArrow(_cut_stretches(shared, width, tasks), "task long, n long, size long, pack binary"), "repeated-stretches")
+        repeats = stored(found.filter("task is not null").groupBy("task").applyInPandas(_repeated_spans(width), spans)
+                         .unionAll(found.filter("task is null").select("n", "size", "pack").mapInPandas(_read_spans, spans)), "repeated-spans")
+        remove()
+        return repeats
 
 
 def remove_repeats(documents: DataFrame, width: int = 50) -> DataFrame:
     """Per document: its bytes, those removed, the number of maximal removed runs, and the SHA-256 of the rest."""
     spans = repeated_spans(documents, width).groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("begin", "end"))).alias("spans"))
-    return (documents.select("doc_id", "text").join(stored(spans, "repeated-spans"), "doc_id", "left")
+    return (documents.select("doc_id", "text").join(spans, "doc_id", "left")
             .mapInArrow(_remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"))
 
 

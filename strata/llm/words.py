@@ -126,4 +126,5 @@ def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
     total = np.zeros(len(words) - size + 1, dtype=np.uint64)
     for k in range(size):
         total = mix(total * _BASE + words[k:len(words) - size + 1 + k])
-    return np.unique(total)
+    total.sort()
+    return total[np.append(True, total[1:] != total[:-1])]
