@@ -108,8 +108,8 @@ def grid_search(spark: SparkSession, sample: DataFrame, features: Sequence[str],
     ``max_iter`` share one fit per fold (see ``boosted_prefix_scores``).
     ``done`` maps a grid point (a tuple of its
     values) to a finished mean AUC, reused instead of refitting;
-    ``on_result(point, auc)`` is called as each point finishes so a caller
-    can record it durably.
+    ``on_result(point, auc)`` is called by the thread that finished a point, so a
+    caller can record it durably even when another point fails.
     """
     keyed = assign_folds(sample, key_cols, seed, tuple([1.0] * folds), salt="cv", fold_col="cv_fold")
     keyed = keyed.withColumn("_row_key", F.xxhash64(*[F.col(c) for c in key_cols]))
@@ -136,13 +136,21 @@ def grid_search(spark: SparkSession, sample: DataFrame, features: Sequence[str],
         found = {i: [areas[g] for g in range(i * folds, (i + 1) * folds) if areas.get(g) is not None] for i in ids}
         return {i: sum(values) / len(values) if values else None for i, values in found.items()}
 
+    def finish(ids: list[int]) -> None:
+        for i, auc in score(ids).items():
+            results[tuple(points[i].values())] = auc
+            if on_result is not None:
+                on_result(points[i], auc)
+
     try:
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            for job in as_completed([pool.submit(score, ids) for ids in together.values()]):
-                for i, auc in job.result().items():
-                    results[tuple(points[i].values())] = auc
-                    if on_result is not None:
-                        on_result(points[i], auc)
+            try:
+                for job in as_completed([pool.submit(finish, ids) for ids in together.values()]):
+                    job.result()
+            except BaseException:
+                # Fits that run still end and are recorded; those that wait are not started.
+                pool.shutdown(cancel_futures=True)
+                raise
     finally:
         data.unpersist()
     aucs = [results[tuple(p.values())] for p in points]

@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.plans.trees import train_boosted
 from strata.session import new_work_dir
 from strata.sources.tables import read_table, table_path
-from strata.streaming import incremental, log_streams, ratings_upsert
+from strata.streaming import event_scoring, incremental, log_streams, ratings_upsert
 
 
 def _run_log_stream(spark: SparkSession, data_dir: str, start, table, name: str) -> DataFrame:
@@ -66,3 +67,12 @@ def access_log_incremental_ingest(spark: SparkSession, data_dir: str, runs: int
     for r in range(runs):
         incremental.ingest_new_files(spark, log.filter(arrival <= r), f"{work}/table")
     return incremental.ingested_requests(spark, f"{work}/table")
+
+
+def collisions_stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save the boosted trees once, then score all events with the saved model as a stream."""
+    work = new_work_dir(spark, "event-scoring")
+    train_boosted(read_table(spark, data_dir, "collisions")).save(f"{work}/model")
+    event_scoring.start_event_scoring(spark, table_path(data_dir, "collisions"), f"{work}/model", f"{work}/events",
+                                      f"{work}/checkpoint").awaitTermination()
+    return event_scoring.scored_events(spark, f"{work}/events")

@@ -132,6 +132,15 @@ def train_full(spark: SparkSession, raw: DataFrame, split_seed: int = SPLIT_SEED
             models)
 
 
+def train_boosted(raw: DataFrame, split_seed: int = SPLIT_SEED, seed: int = MODEL_SEED):
+    """The boosted trees of ``train_full`` alone."""
+    split = T.materialize(T.sized_partitions(_split(raw, split_seed), order_col="_row_key"))
+    try:
+        return T.boosted(FULL_BOOSTED, seed).fit(T.assemble(split.filter(F.col("part") == "train"), COLLISION_FEATURES))
+    finally:
+        split.unpersist()
+
+
 def tree_models_full_data(spark: SparkSession, data_dir: str) -> DataFrame:
     metrics, _, _ = train_full(spark, read_table(spark, data_dir, "collisions"))
     return metrics

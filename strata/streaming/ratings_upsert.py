@@ -1,15 +1,9 @@
 """A keyed current-ratings table maintained by batch merges or a stream.
 
-Storage: each merged batch writes its valid rows, already reduced to one
-winner per (userId, movieId), to ``<table>/deltas/batch=<id>`` and its
-invalid rows to ``<table>/quarantine/batch=<id>``, both with overwrite. The
-current table is the winner per key over all deltas: the latest timestamp,
-then the highest rating. That rule is commutative, associative and
-idempotent, so merging batches twice, in any order, or re-running an
-interrupted batch (which overwrites its own folder) always gives the same
-table. Each batch is reduced before it is written, so a read shuffles at
-most one row per key and batch; ``compact`` writes the resolved table to a
-new location for consumers that want a plain keyed table.
+The table holds one row per (userId, movieId): the latest valid rating, and of several at
+that time the highest. This rule gives the same table when batches are merged twice, in any
+order, or again after a stop. Invalid rows go to ``<table>/quarantine/batch=<id>``, which a
+repeated batch overwrites.
 """
 
 from __future__ import annotations
@@ -19,43 +13,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from strata.operators.ratings import clean_ratings, quarantined_ratings
 from strata.sources.tables import RATINGS_SCHEMA, stream_source_path
+from strata.streaming.keyed_table import merge_rows, read_rows
 
 _ROW = "userId bigint, movieId bigint, rating double, timestamp bigint"
 
 
 def merge_batch(batch: DataFrame, table_dir: str, batch_id: str | int) -> None:
-    """Merge one batch of raw ratings into the table under ``batch_id`` (idempotent)."""
+    """Merge one batch of raw ratings into the table; merging it again changes nothing."""
     root = table_dir.rstrip("/")
-    clean_ratings(batch).write.mode("overwrite").parquet(f"{root}/deltas/batch={batch_id}")
     quarantined_ratings(batch).write.mode("overwrite").parquet(f"{root}/quarantine/batch={batch_id}")
-
-
-def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
+    merge_rows(clean_ratings(batch), root, ["userId", "movieId"], _ROW, clean_ratings)
 
 
 def current_ratings(spark: SparkSession, table_dir: str) -> DataFrame:
     """The table: one row per (userId, movieId), the latest valid rating across all merged batches."""
-    root = table_dir.rstrip("/")
-    deltas = _read(spark, f"{root}/deltas", _ROW).select("userId", "movieId", "rating", "timestamp")
-    # Delta rows already passed validation; reducing them again keeps one winner per key.
-    return clean_ratings(deltas)
-
-
-def compact(spark: SparkSession, table_dir: str, work_dir: str) -> str:
-    """Write the resolved table under ``work_dir`` (a fresh folder) and return its location.
-
-    The result is a plain Parquet table of the current ratings, one row per
-    key, and a lineage cut for downstream jobs.
-    """
-    out = f"{work_dir.rstrip('/')}/snapshot"
-    current_ratings(spark, table_dir).write.mode("overwrite").parquet(out)
-    return out
+    return read_rows(spark, table_dir, _ROW)
 
 
 def start_ratings_upsert_stream(spark: SparkSession, source: str, table_dir: str, checkpoint_dir: str,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from strata.functions.logs import well_formed
@@ -57,6 +58,23 @@ def test_a_failed_grid_search_keeps_its_finished_points(spark):
     assert list(done) == [(2, 2, 8)]
 
 
+def test_points_that_finish_after_a_failure_are_kept(spark):
+    """All points run at once; one fails at once, and the others end later."""
+    rows = spark.range(200).selectExpr("id", "double(id % 2) AS label", "double(id % 7 + id % 2) AS x")
+    grid = {"max_depth": [2, 3, 4, 5], "num_trees": [2], "max_bins": [8]}
+    done = {}
+
+    def make(params, seed, label):
+        if params["max_depth"] == 2:
+            raise RuntimeError("stopped")
+        return T.forest(params, seed, label)
+
+    with pytest.raises(RuntimeError, match="stopped"):
+        T.grid_search(spark, rows, ["x"], ["id"], grid, make, 1, on_result=lambda p, auc: done.update({p["max_depth"]: auc}),
+                      parallelism=8)
+    assert sorted(done) == [3, 4, 5]
+
+
 def test_a_partly_visible_ledger_doubles_no_line(spark, tmp_path):
     log = spark.read.parquet(f"{sf_dir('odd')}/access_log.parquet")
     table = str(tmp_path / "t")

@@ -113,8 +113,6 @@ def test_ratings_upsert_any_order(spark, tmp_path):
         ratings_upsert.merge_batch(raw.filter(part == b), str(tmp_path / "t"), b)
     got = ratings_upsert.current_ratings(spark, str(tmp_path / "t")).collect()
     assert_same_rows(got, duck_rows(RATINGS_INGEST_SQL, d))
-    snap = ratings_upsert.compact(spark, str(tmp_path / "t"), str(tmp_path / "c"))
-    assert spark.read.parquet(snap).count() == len(got)
 
 
 def test_ratings_stream_upsert(spark, tmp_path):
