@@ -6,6 +6,8 @@ documents again; the last one adds each document's shard and slot.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,12 +19,23 @@ from strata.llm.sharding import shard_documents
 from strata.llm.storage import stored
 
 
+def _filtered(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], keep: str) -> DataFrame:
+    """The documents that ``keep`` holds for, once ``judge`` has added its columns to their ids and texts.
+
+    All other columns travel in a struct, so that none is replaced by a column of ``judge``.
+    """
+    others = [name for name in docs.columns if name not in ("doc_id", "text")]
+    packed = docs.select("doc_id", "text", F.struct(F.lit(True).alias("_"), *[f"`{name}`" for name in others]).alias("_others"))
+    columns = [F.col(name) if name in ("doc_id", "text") else F.col("_others").getField(name).alias(name) for name in docs.columns]
+    return judge(packed).filter(keep).select(*columns)
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a letter or, if any document names its language, without a likely one."""
     model = train_language_model(labelled_sample(docs, F.lit(True)))
     if model is None:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    return identify_languages(docs, model).filter("not rejected").select(*docs.columns)
+    return _filtered(docs, lambda texts: identify_languages(texts, model), "not rejected")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,7 +47,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more stands in the benchmark."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return find_benchmark_passages(docs, benchmark).filter("not contaminated").select(*docs.columns)
+    return _filtered(docs, lambda texts: find_benchmark_passages(texts, benchmark), "not contaminated")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

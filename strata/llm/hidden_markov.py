@@ -28,7 +28,7 @@ from strata.llm.words import mix, word_hashes
 #: Words that training did not see fall into so many classes, all equally likely.
 CLASSES = 1 << 14
 #: A block ends with the text that brings it to this many words.
-WORDS_PER_BLOCK = 1 << 19
+WORDS_PER_BLOCK = 1 << 20
 #: Words of all blocks whose counts one task adds up.
 WORDS_PER_PART = 1 << 20
 
@@ -53,12 +53,14 @@ class HiddenMarkovModel:
 
     def _forward(self, tokens: np.ndarray, active: np.ndarray) -> tuple[np.ndarray, ...]:
         """Of tokens ordered by step: emission by state, state given the text so far, and probability given the text before."""
-        seen = np.ascontiguousarray(self.emits.T)[:, tokens]
+        seen = np.stack([np.take(own, tokens) for own in np.ascontiguousarray(self.emits.T)])
         alpha, scale = np.empty_like(seen), np.empty(len(tokens), seen.dtype)
-        steps, now, at = np.ascontiguousarray(self.steps.T, seen.dtype), None, 0
+        # One type throughout: mixed ones would be converted at every step.
+        start, steps = self.start.astype(seen.dtype)[:, None], np.ascontiguousarray(self.steps.T, seen.dtype)
+        now, at = None, 0
         for n in active.tolist():
             here = slice(at, at + n)
-            now = (self.start[:, None] if now is None else steps @ now[:, :n]) * seen[:, here]
+            now = (start if now is None else steps @ now[:, :n]) * seen[:, here]
             total = np.add.reduce(now, 0, out=scale[here])
             now /= total
             alpha[:, here] = now

@@ -2,9 +2,10 @@
 
 The targets share out all words of the corpus by weight, but no source is used
 more than ``most_copies`` times. A target asks for so many copies of each of its
-source's texts. Whole copies are certain. The fraction left is a sample: texts
-are ranked by their random odds over their odds of inclusion, and the first ones
-that fit fill the words that the source still lacks.
+source's texts. Whole copies are certain. The fraction left is a sample, in which a
+text's probability is in proportion to its words: texts are ranked by their random
+odds over their odds of inclusion, and the first ones that fit fill the words that
+the source still lacks.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ def word_count(text: str = "text") -> Column:
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_copies: int = 3) -> DataFrame:
-    """Add ``target`` to (source, source_size, n): each source's words in the mix.
+    """Add ``target`` to (source, source_size, other columns): each source's words in the mix.
 
     Sources take the weights in turn, ordered by code point with null last. What
     a source cannot take goes to the others by weight. So every target is its
@@ -48,7 +49,7 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_
     level = F.min(reached).over(whole)["level"]
     return (ranked.withColumn("level", rest_words / rest_weight).withColumn("common", level)
             .withColumn("target", F.least(limit, F.col("weight") * F.coalesce("common", F.lit(0.0))))
-            .select("source", "source_size", "n", "target"))
+            .select(*sizes.columns, "target"))
 
 
 def _fill(texts: pd.DataFrame) -> pd.DataFrame:
@@ -111,6 +112,7 @@ def copies_for_mix(documents: DataFrame, weights: tuple[int, ...] = (1, 2, 3), m
     u = keyed_uniform("mix", seed, "doc_id")
     sized = stored(documents.select("doc_id", "source", word_count().alias("size"), u.alias("u")), "mix-sizes")
     sources = stored(source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size"),
+                                                                F.sum(F.col("size").cast("double") ** 2).alias("squares"),
                                                                 F.count("*").alias("n")), weights, most_copies), "mix-sources")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     certain = F.floor(rate + 1e-9)
@@ -119,7 +121,10 @@ def copies_for_mix(documents: DataFrame, weights: tuple[int, ...] = (1, 2, 3), m
             .withColumn("lacking", F.col("target") - F.col("certain") * F.col("source_size"))
             .withColumn("cells", F.ceil(F.col("n") / TEXTS_PER_CELL)).withColumnRenamed("source", "_source"))
     joined = sized.join(plan, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
-    rank = (F.col("u") / (1 - F.col("u"))) * ((1 - F.col("share")) / F.greatest("share", F.lit(1e-12)))
+    # Probabilities in proportion to the words add up to the words that the source lacks.
+    chance = F.try_divide(F.col("share") * F.col("size") * F.col("source_size"), F.col("squares"))
+    chance = F.least(F.greatest(F.coalesce(chance, F.lit(0.0)), F.lit(1e-12)), F.lit(1 - 1e-12))
+    rank = (F.col("u") / (1 - F.col("u"))) * ((1 - chance) / chance)
     position = F.col("rank") * F.col("share") / (1 - F.col("share") + F.col("rank") * F.col("share"))
     ranked = joined.withColumn("rank", rank).withColumn("cell", F.floor(position * F.col("cells")))
     runs, singles = _fill_sources(ranked, plan.select("_source", F.lit(-1).alias("after"), F.lit(float("inf")).alias("longest"),

@@ -27,6 +27,8 @@ GAP_BYTES, READ_BYTES = 64 << 10, 8 << 20
 
 INDEX_SCHEMA = ("path string, offset long, length long, url string, digest string, record_type string, "
                 "page_id long, refers_to long")
+#: What the standard calls a revisit whose payload is that of another record.
+REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD_SCHEMA = ("page_id long, url string, record_type string, refers_to long, digest string, payload_bytes long, "
                  "payload binary")
 
@@ -66,6 +68,7 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
         ("WARC-Date", F.lit(date)),
         ("WARC-Target-URI", F.regexp_replace("url", r"[\r\n]", "")),
         ("WARC-Refers-To", name("refers_to")),
+        ("WARC-Profile", F.when(is_revisit, F.lit(REVISIT_PROFILE))),
         ("WARC-Payload-Digest", F.concat(F.lit("sha1:"), base32_sha1(html))),
         ("Content-Type", F.lit("application/http; msgtype=response")),
         ("Content-Length", F.octet_length("block").cast("string")),
