@@ -5,7 +5,7 @@ its own probability in each state. Each round of Baum-Welch runs the forward-bac
 recursion over whole texts and sums the expected counts over the whole training corpus.
 Scoring runs the forward recursion, which gives the texts' exact likelihood.
 
-Texts are stored once as blocks: the distinct words of about a thousand texts, and
+Texts are stored once as blocks: the distinct words of thousands of texts, and
 each token's place among them. What is counted per word stays distributed: the
 vocabulary is dealt into parts, each part adds up what the blocks counted for its
 words, and each block gets back the sums of its own words only.
@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -27,8 +28,10 @@ from strata.llm.words import mix, word_hashes
 
 #: Words that training did not see fall into so many classes, all equally likely.
 CLASSES = 1 << 14
-#: A block ends with the text that brings it to this many words.
-WORDS_PER_BLOCK = 1 << 20
+#: A block ends with the text that brings it to this many words. Large blocks repeat fewer words of each other.
+WORDS_PER_BLOCK = 1 << 23
+#: Tokens of a block that the recursions hold at a time.
+TOKENS_AT_ONCE = 1 << 20
 #: Words of all blocks whose counts one task adds up.
 WORDS_PER_PART = 1 << 20
 
@@ -43,6 +46,20 @@ def _side_by_side(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return active, (np.cumsum(active) - active)[step] + np.repeat(rank, lengths)
 
 
+def _in_parts(texts: list[np.ndarray]) -> Iterator[list[int]]:
+    """Numbers of texts, the longest first, in parts of bounded size; so few parts have many steps."""
+    order = sorted(range(len(texts)), key=lambda i: -len(texts[i]))
+    part, held = [], 0
+    for i in order:
+        if part and held + len(texts[i]) > TOKENS_AT_ONCE:
+            yield part
+            part, held = [], 0
+        part.append(i)
+        held += len(texts[i])
+    if part:
+        yield part
+
+
 @dataclass
 class HiddenMarkovModel:
     """Probabilities of the first state, of state after state, and of token (row) by state."""
@@ -69,6 +86,12 @@ class HiddenMarkovModel:
 
     def log_likelihoods(self, texts: list[np.ndarray]) -> np.ndarray:
         """log10 of the probability of each token sequence."""
+        found = np.empty(len(texts))
+        for part in _in_parts(texts):
+            found[part] = self._part_likelihoods([texts[i] for i in part])
+        return found
+
+    def _part_likelihoods(self, texts: list[np.ndarray]) -> np.ndarray:
         lengths = np.array([len(text) for text in texts])
         active, place = _side_by_side(lengths)
         tokens = np.empty(len(place), np.int64)
@@ -78,6 +101,10 @@ class HiddenMarkovModel:
 
     def expected_counts(self, texts: list[np.ndarray]) -> tuple[np.ndarray, ...]:
         """Expected starts, steps and emissions of whole texts, by the forward-backward recursion."""
+        return tuple(reduce(lambda total, more: [a + b for a, b in zip(total, more)],
+                            (self._part_counts([texts[i] for i in part]) for part in _in_parts(texts))))
+
+    def _part_counts(self, texts: list[np.ndarray]) -> tuple[np.ndarray, ...]:
         active, place = _side_by_side(np.array([len(text) for text in texts]))
         tokens = np.empty(len(place), np.int64)
         tokens[place] = np.concatenate(texts)
