@@ -81,34 +81,25 @@ def exact_auc(df: DataFrame, score: str | Column, label: str | Column,
                         F.col("pos").cast("bigint").alias("pos"), F.col("neg").cast("bigint").alias("neg"))
 
 
-def binned_feature_auc(df: DataFrame, features: Sequence[str], label: str,
-                       bins: int = 1000, sketch_k: int = 2000) -> DataFrame:
-    """Approximate per-feature ROC area from at most ``bins`` quantile bins per feature.
+def sketched_feature_auc(df: DataFrame, features: Sequence[str], label: str,
+                         points: int = 1000, sketch_k: int = 2000) -> DataFrame:
+    """Approximate ROC area of each feature alone, from one scan: ``(feature, auc)``.
 
-    One aggregate builds a KLL quantile sketch per feature (bounded size,
-    merged across tasks); only the cut points, at most features x bins
-    numbers, reach the driver. Values are replaced by their bin number with a
-    binary search on the executors and the exact formula runs on the binned
-    counts, a table of at most features x bins x 2 rows. Pairs in the same
-    bin count one half, so the error is bounded by the share of pairs sharing
-    a bin (about 1 / bins for continuous features). Output:
-    ``(g=feature, auc, pos, neg)``.
+    A KLL quantile sketch per feature and class holds a bounded number of
+    values, however many rows there are. ``points`` evenly spaced quantiles of
+    each class then stand for its rows in the exact formula, ties counting one half.
+    The area is NULL if a class has no value.
     """
-    from pyspark.ml.feature import Bucketizer
-
-    ranks = F.array(*[F.lit(i / bins) for i in range(1, bins)])
-    sketches = df.agg(*[F.kll_sketch_agg_double(F.col(c).cast("double"), sketch_k).alias(c) for c in features],
-                      *[F.count(c).alias(f"{c}__n") for c in features])
-    cuts = sketches.select(*[F.when(F.col(f"{c}__n") > 0, F.kll_sketch_get_quantile_double(c, ranks)).alias(c)
-                             for c in features]).first()
-    splits = []
-    for c in features:
-        # A feature without values has no cut points; any one will do.
-        inner = sorted(set(float(v) for v in (cuts[c] or []) if v is not None)) or [0.0]
-        splits.append([float("-inf")] + inner + [float("inf")])
-    outs = [f"{c}__bin" for c in features]
-    binned = Bucketizer(splitsArray=splits, inputCols=list(features), outputCols=outs,
-                        handleInvalid="keep").transform(df)
-    long = binned.select(label, F.inline(F.array(*[
-        F.struct(F.lit(c).alias("g"), F.col(o).alias("s")) for c, o in zip(features, outs)])))
-    return exact_auc(long, "s", label, "g")
+    sketches = df.filter(F.col(label).isin(0, 1)).groupBy(F.col(label).alias("_class")).agg(
+        *[F.kll_sketch_agg_double(F.col(c).cast("double"), sketch_k).alias(c) for c in features],
+        *[F.count(c).alias(f"{c}__n") for c in features])
+    long = sketches.select("_class", F.inline(F.array(*[
+        F.struct(F.lit(c).alias("feature"), F.when(F.col(f"{c}__n") > 0, F.col(c)).alias("sketch")) for c in features])))
+    # Written as text, since a thousand literals made one by one take longer than the scan.
+    ranks = F.expr(f"array({', '.join(f'{(i + 0.5) / points}D' for i in range(points))})")
+    values = long.filter("sketch is not null").select(
+        "feature", "_class", F.explode(F.kll_sketch_get_quantile_double("sketch", ranks)).alias("value"))
+    counts = values.groupBy("feature", "value").agg(F.count_if(F.col("_class") == 1).alias("pos"), F.count_if(F.col("_class") == 0).alias("neg"))
+    up_to = F.sum("neg").over(Window.partitionBy("feature").orderBy("value"))
+    won = counts.withColumn("won", F.col("pos") * (up_to - F.col("neg") / 2))
+    return won.groupBy("feature").agg(F.try_divide(F.sum("won"), F.sum("pos") * F.sum("neg")).alias("auc"))

@@ -75,14 +75,17 @@ def linear_scores(model, test: DataFrame) -> DataFrame:
     return model.transform(test).select("Row_ID", "Claim_Amount", F.col("prediction").cast("double").alias("prediction"))
 
 
-def two_stage_scores(classifier, severity, test: DataFrame) -> DataFrame:
-    """Probability of a claim, the class at 0.5, and the severity amount where a claim is predicted."""
+def two_stage_scores(classifier, severity, test: DataFrame, *others: str) -> DataFrame:
+    """Probability of a claim, the class at 0.5, and the severity amount where a claim is predicted.
+
+    ``others`` names further columns of ``test`` to keep.
+    """
     staged = classifier.transform(test).select(
-        "Row_ID", "features", "Claim_Amount", "label",
+        "Row_ID", "features", "Claim_Amount", "label", *others,
         vector_to_array("probability")[1].alias("claim_probability"))
     staged = severity.setPredictionCol("severity").transform(staged)
     has_claim = F.col("claim_probability") > 0.5
-    return staged.select("Row_ID", "Claim_Amount", "label", "claim_probability", has_claim.alias("has_claim"),
+    return staged.select("Row_ID", "Claim_Amount", "label", *others, "claim_probability", has_claim.alias("has_claim"),
                          F.when(has_claim, F.col("severity")).otherwise(F.lit(0.0)).alias("predicted_amount"))
 
 
@@ -108,12 +111,20 @@ def severity_error(severity, test: DataFrame) -> DataFrame:
     return m.crossJoin(mean).select("rows", "mae", "mse", "mean_amount")
 
 
-def model_comparison(linear: DataFrame, two_stage: DataFrame) -> DataFrame:
-    """Three rows: linear over all test rows; two-stage over all and over predicted positives."""
-    lin = error_metrics(linear, "Claim_Amount", "prediction").select(
-        F.lit("linear").alias("model"), F.lit("all").alias("population"), "rows", "mae", "mse")
-    two_all = error_metrics(two_stage, "Claim_Amount", "predicted_amount").select(
-        F.lit("two_stage").alias("model"), F.lit("all").alias("population"), "rows", "mae", "mse")
-    two_pos = error_metrics(two_stage.filter("has_claim"), "Claim_Amount", "predicted_amount").select(
-        F.lit("two_stage").alias("model"), F.lit("predicted_positive").alias("population"), "rows", "mae", "mse")
-    return lin.unionByName(two_all).unionByName(two_pos)
+def model_comparison(linear, classifier, severity, test: DataFrame) -> DataFrame:
+    """Three rows: linear over all test rows; two-stage over all and over predicted positives.
+
+    All models score a row in the same pass, and one aggregate adds up the errors.
+    """
+    scored = linear.setPredictionCol("linear_amount").transform(test).select("Row_ID", "features", "Claim_Amount", "label", "linear_amount")
+    both = two_stage_scores(classifier, severity, scored, "linear_amount")
+    populations = [("linear", "all", "linear_amount", F.lit(True)), ("two_stage", "all", "predicted_amount", F.lit(True)),
+                   ("two_stage", "predicted_positive", "predicted_amount", F.col("has_claim"))]
+    sums = []
+    for i, (_, _, prediction, counted) in enumerate(populations):
+        error = F.when(counted, F.col(prediction) - F.col("Claim_Amount"))
+        sums += [F.count_if(counted).alias(f"rows{i}"), F.avg(F.abs(error)).alias(f"mae{i}"), F.avg(error * error).alias(f"mse{i}")]
+    return both.agg(*sums).select(F.inline(F.array(*[
+        F.struct(F.lit(model).alias("model"), F.lit(population).alias("population"), F.col(f"rows{i}").alias("rows"),
+                 F.col(f"mae{i}").alias("mae"), F.col(f"mse{i}").alias("mse"))
+        for i, (model, population, _, _) in enumerate(populations)])))

@@ -88,6 +88,44 @@ def category_index(complete: DataFrame) -> DataFrame:
     return ranked.select("column_name", "value", "rows", (F.col("_rank") - 1).cast("double").alias("idx"))
 
 
+def rating_factors(complete: DataFrame) -> DataFrame:
+    """One-way pricing tables: claims per value of every categorical column.
+
+    ``frequency`` is claims per record, ``severity`` the mean amount of a claim (NULL
+    without one) and ``cost`` the amount per record. Reversals count as claims and lower the amount.
+    One scan and one aggregate serve all columns.
+    """
+    long = complete.select("Claim_Amount", F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in CLAIMS_CATEGORICAL])))
+    totals = long.groupBy("column_name", "value").agg(
+        F.count("*").alias("records"), F.count_if(F.col("Claim_Amount") != 0).alias("claims"),
+        F.sum("Claim_Amount").alias("claim_amount"))
+    return totals.select("*", (F.col("claims") / F.col("records")).alias("frequency"),
+                         F.try_divide("claim_amount", "claims").alias("severity"),
+                         (F.col("claim_amount") / F.col("records")).alias("cost"))
+
+
+def household_claim_history(raw: DataFrame) -> DataFrame:
+    """How often households claim in a year, by whether they did in the year before.
+
+    Takes every record with a four-digit year and a decimal amount, whatever else is
+    missing. A household's vehicles are pooled, and it counts in a year
+    only if it is also insured in the next. Each household and year is copied to the
+    year before, so that the two years meet in one aggregate without a join.
+    """
+    usable = (F.col("Household_ID").isNotNull() & F.col("Calendar_Year").rlike("^[0-9]{4}$")
+              & F.col("Claim_Amount").rlike(DECIMAL_TEXT))
+    rows = raw.filter(usable).select("Household_ID", F.col("Calendar_Year").cast("int").alias("year"),
+                                     (F.col("Claim_Amount").cast("double") != 0).alias("claimed"))
+    meeting = rows.select("Household_ID", F.inline(F.array(
+        F.struct(F.col("year").alias("calendar_year"), F.col("claimed").alias("now"), F.lit(None).cast("boolean").alias("next")),
+        F.struct((F.col("year") - 1).alias("calendar_year"), F.lit(None).cast("boolean").alias("now"), F.col("claimed").alias("next")))))
+    years = meeting.groupBy("Household_ID", "calendar_year").agg(F.max("now").alias("had_claim"), F.max("next").alias("next"))
+    return (years.filter("had_claim is not null and next is not null").groupBy("calendar_year", "had_claim")
+            .agg(F.count("*").alias("households"), F.count_if("next").alias("claimed_next"))
+            .withColumn("next_frequency", F.col("claimed_next") / F.col("households")))
+
+
 def claim_label(amount) -> F.Column:
     """1.0 when a claim was paid (any non-zero amount, reversals included), else 0.0."""
     return F.when(amount != 0, F.lit(1.0)).otherwise(F.lit(0.0))

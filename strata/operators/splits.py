@@ -17,24 +17,30 @@ from pyspark.sql import functions as F
 from strata.functions.random import bucket_by_weights, keyed_uniform
 
 
+#: Copies of one row that one task writes out.
+COPIES_PER_TASK = 100_000
+
+
 def number_copies(df: DataFrame, cols: Sequence[str], copy_col: str = "copy") -> DataFrame:
     """Add ``copy`` = 1..n over each group of rows identical in ``cols``.
 
-    Identical rows are first counted per input partition (map-side), so a
-    group holding a large share of all rows shrinks to one row per
-    partition. A running sum over those few rows per group gives each
-    partition's first copy number, and the rows are re-expanded after
-    spreading by ``(group, partition)``, so no single task expands a hot
-    group alone.
+    Identical rows are counted in one aggregate, whose map side already reduces a
+    group with a large share of all rows to one row per task. Groups are then written
+    out again; one of more than ``COPIES_PER_TASK`` rows is first dealt to
+    several tasks. Every value comes back as it was: grouping takes -0.0
+    for 0.0, so the sign of a zero is part of the key.
     """
-    cols = list(cols)
-    counted = (df.select(*cols, F.spark_partition_id().alias("_pid"))
-               .groupBy(*cols, "_pid").agg(F.count(F.lit(1)).alias("_n")))
-    w = Window.partitionBy(*cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    with_start = counted.withColumn("_start", F.coalesce(F.sum("_n").over(w), F.lit(0)))
-    spread = with_start.repartition(*[F.col(c) for c in cols], F.col("_pid"))
-    return (spread.withColumn(copy_col, F.explode(F.sequence(F.col("_start") + 1, F.col("_start") + F.col("_n"))))
-            .drop("_pid", "_n", "_start"))
+    decimals = [name for name, kind in df.select(*cols).dtypes if kind in ("double", "float")]
+    is_minus_zero = [(F.col(c) == 0) & (F.col(c).cast("string") == "-0.0") for c in decimals]
+    signs = F.array(*is_minus_zero) if decimals else F.lit(0)
+    groups = df.select(*cols, signs.alias("_signs")).groupBy(*cols, "_signs").agg(F.count("*").alias("_n"))
+    groups = groups.withColumns({c: F.when(F.col("_signs")[i], F.lit(-0.0).cast(df.schema[c].dataType)).otherwise(F.col(c))
+                                 for i, c in enumerate(decimals)})
+    few = groups.filter(F.col("_n") <= COPIES_PER_TASK).withColumn("_first", F.lit(1).cast("long"))
+    many = groups.filter(F.col("_n") > COPIES_PER_TASK).withColumn(
+        "_first", F.explode(F.sequence(F.lit(1).cast("long"), "_n", F.lit(COPIES_PER_TASK).cast("long")))).repartition(*cols, "_first")
+    last = F.least("_n", F.col("_first") + (COPIES_PER_TASK - 1))
+    return few.unionByName(many).select(*cols, F.explode(F.sequence("_first", last)).alias(copy_col))
 
 
 def assign_part(df: DataFrame, key_cols: Sequence[str], seed: int, weights=(0.7, 0.3),

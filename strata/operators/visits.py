@@ -1,4 +1,4 @@
-"""Visits of a web site: runs of one host's requests without a long pause."""
+"""Visits of a web site, runs of one host's requests without a long pause, and the ways that they take through its pages."""
 
 from __future__ import annotations
 
@@ -37,3 +37,39 @@ def visitor_sessions(requests: DataFrame, pause_seconds: int = 1800) -> DataFram
     days = _join_runs(runs, ["host", "day"], pause_seconds)
     return _join_runs(days, ["host"], pause_seconds).select(
         "host", "visit_start", "visit_end", "requests", "html_requests", "entry_path", "exit_path")
+
+
+def page_flows(requests: DataFrame, pause_seconds: int = 1800) -> DataFrame:
+    """Where visitors go from each HTML page: (path, next_path, steps, share).
+
+    Within a visit, HTML pages are ordered by second, then by path; the same path several
+    times in a row is one view. Each view leads to the next one or, at the end of
+    the visit, to ``(exit)``. ``share`` is the part of a page's views that take the step.
+
+    As in ``visitor_sessions``, steps are first found within each day of a host, so that a task
+    holds a day of a busy proxy at most. Only the first and last page of each run
+    then meet across the days.
+    """
+    page = F.when(F.contains("path", F.lit(".html")), F.col("path")).alias("page")
+    seen = requests.select("host", "event_time", page).distinct().withColumn("day", F.col("event_time").cast("date"))
+    pause = F.make_dt_interval(secs=F.lit(pause_seconds))
+    order = Window.partitionBy("host", "day").orderBy("event_time", "page")
+    runs = (seen.withColumn("_starts", F.when(F.col("event_time") - F.lag("event_time").over(order) > pause, 1).otherwise(0))
+            .withColumn("run", F.sum("_starts").over(order.rowsBetween(Window.unboundedPreceding, 0))))
+    following = F.lead("page").over(Window.partitionBy("host", "day", "run").orderBy("event_time", "page"))
+    within = (runs.filter("page is not null").select(F.col("page").alias("path"), following.alias("next_path"))
+              .filter("path <> next_path"))
+
+    view = F.when(F.col("page").isNotNull(), F.struct("event_time", "page"))
+    ends = runs.groupBy("host", "day", "run").agg(
+        F.min("event_time").alias("start"), F.max("event_time").alias("end"),
+        F.min(view)["page"].alias("first_page"), F.max(view)["page"].alias("last_page"))
+    order = Window.partitionBy("host").orderBy("start")
+    visits = (ends.withColumn("_starts", F.when(F.col("start") - F.lag("end").over(order) > pause, 1).otherwise(0))
+              .withColumn("visit", F.sum("_starts").over(order)))
+    following = F.lead("first_page").over(Window.partitionBy("host", "visit").orderBy("start"))
+    across = (visits.filter("last_page is not null")
+              .select(F.col("last_page").alias("path"), F.coalesce(following, F.lit("(exit)")).alias("next_path"))
+              .filter("path <> next_path"))
+    steps = within.unionByName(across).groupBy("path", "next_path").agg(F.count("*").alias("steps"))
+    return steps.withColumn("share", F.col("steps") / F.sum("steps").over(Window.partitionBy("path")))

@@ -209,3 +209,19 @@ def traffic_rollup(log: DataFrame) -> DataFrame:
     """
     parsed = add_html_file(add_stamp(log.select("value"))).select("day", "hour", "file")
     return parsed.groupBy("day", "hour", "file").agg(F.count(F.lit(1)).alias("lines"))
+
+
+def broken_pages(requests: DataFrame) -> DataFrame:
+    """Every path that was asked for and not found, from typed requests.
+
+    ``hosts`` counts the hosts that did not find it; ``last_served`` is the last time
+    that it was served (status 200 or 304), NULL if never.
+    """
+    missed = F.col("status") == 404
+    found = requests.groupBy("path").agg(
+        F.count("*").alias("requests"), F.count_if(missed).alias("not_found"),
+        F.count_distinct(F.when(missed, F.col("host"))).alias("hosts"),
+        F.min(F.when(missed, F.col("event_time"))).alias("first_not_found"),
+        F.max(F.when(missed, F.col("event_time"))).alias("last_not_found"),
+        F.max(F.when(F.col("status").isin(200, 304), F.col("event_time"))).alias("last_served"))
+    return found.filter("not_found > 0")

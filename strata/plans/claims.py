@@ -34,6 +34,16 @@ def claims_category_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.category_index(load_complete_claims(spark, data_dir))
 
 
+def claims_rating_factor_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claim frequency, claim size and cost per record for every value of every rating factor."""
+    return C.rating_factors(load_complete_claims(spark, data_dir))
+
+
+def household_claim_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a household's claim in one year foretells one in the next."""
+    return C.household_claim_history(read_table(spark, data_dir, "claims"))
+
+
 def claims_prepared_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.prepared_features(load_complete_claims(spark, data_dir))
 
@@ -50,7 +60,7 @@ def run_claims_ingest(spark: SparkSession, input_path: str, output_dir: str) ->
     C.incomplete_claims(raw).write.mode("overwrite").parquet(f"{out}/quarantine")
     kept = spark.read.parquet(f"{out}/claims").count()
     quarantined = spark.read.parquet(f"{out}/quarantine").count()
-    return {"read": kept + quarantined, "kept": kept, "quarantined": quarantined}
+    return {"read": raw.count(), "kept": kept, "quarantined": quarantined}
 
 
 def run_prepare_claims(spark: SparkSession, input_path: str, output_dir: str) -> str:
@@ -101,6 +111,22 @@ SELECT column_name, value, rows,
        CAST(row_number() OVER (PARTITION BY column_name ORDER BY rows DESC, value) - 1 AS DOUBLE) AS idx
 FROM c"""
 
+CLAIMS_RATING_FACTOR_REPORT_SQL = f"""WITH {COMPLETE_CLAIMS_SQL},
+long AS (UNPIVOT (SELECT Claim_Amount, {_CATS} FROM complete_claims) ON {_CATS} INTO NAME column_name VALUE value)
+SELECT column_name, value, count(*) AS records, count(*) FILTER (WHERE Claim_Amount <> 0) AS claims,
+       sum(Claim_Amount) AS claim_amount, count(*) FILTER (WHERE Claim_Amount <> 0) / count(*) AS frequency,
+       sum(Claim_Amount) / nullif(count(*) FILTER (WHERE Claim_Amount <> 0), 0) AS severity, avg(Claim_Amount) AS cost
+FROM long GROUP BY column_name, value"""
+
+HOUSEHOLD_CLAIM_HISTORY_SQL = """WITH years AS (
+  SELECT Household_ID, CAST(Calendar_Year AS INTEGER) AS year, bool_or(CAST(Claim_Amount AS DOUBLE) <> 0) AS claimed
+  FROM claims WHERE regexp_full_match(Calendar_Year, '[0-9]{4}')
+    AND regexp_full_match(Claim_Amount, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+  GROUP BY Household_ID, year)
+SELECT a.year AS calendar_year, a.claimed AS had_claim, count(*) AS households,
+       count(*) FILTER (WHERE b.claimed) AS claimed_next, count(*) FILTER (WHERE b.claimed) / count(*) AS next_frequency
+FROM years a JOIN years b ON a.Household_ID = b.Household_ID AND b.year = a.year + 1 GROUP BY a.year, a.claimed"""
+
 _CONTINUOUS = [f"Var{i}" for i in range(1, 9)] + [f"NVVar{i}" for i in range(1, 5)]
 _CAT_LIST = [c.strip() for c in _CATS.split(",")]
 _JOINS = "\n".join(

@@ -98,7 +98,7 @@ def compare_models(raw: DataFrame, seed: int = SPLIT_SEED, persist: bool = False
         severity = CM.fit_severity(train)
     finally:
         train.unpersist()
-    table = CM.model_comparison(CM.linear_scores(linear, test), CM.two_stage_scores(classifier, severity, test))
+    table = CM.model_comparison(linear, classifier, severity, test)
     return table, {"indexer": indexer, "linear": linear, "classifier": classifier, "severity": severity}, (train, test)
 
 

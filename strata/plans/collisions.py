@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import events as E
-from strata.operators.auc import binned_feature_auc, exact_auc
+from strata.operators.auc import exact_auc, sketched_feature_auc
 from strata.sources.tables import COLLISION_FEATURES, COLLISIONS_SCHEMA, read_table, read_with_schema
 
 SPLIT_SEED = 20
@@ -40,8 +40,7 @@ def _feature_rows(spark: SparkSession) -> DataFrame:
 def _screen(spark: SparkSession, per_feature: DataFrame, clean: DataFrame) -> DataFrame:
     totals = clean.agg(F.count_if(F.col("label") == 1.0).alias("signal"),
                        F.count_if(F.col("label") == 0.0).alias("background"))
-    aucs = per_feature.select(F.col("g").alias("feature"), "auc")
-    return (_feature_rows(spark).join(aucs, "feature", "left").crossJoin(F.broadcast(totals))
+    return (_feature_rows(spark).join(per_feature, "feature", "left").crossJoin(F.broadcast(totals))
             .select("feature", F.when((F.col("signal") > 0) & (F.col("background") > 0), F.col("auc")).alias("auc"),
                     "signal", "background"))
 
@@ -51,13 +50,13 @@ def feature_auc_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = load_clean_events(spark, data_dir)
     long = clean.select("label", F.inline(F.array(*[
         F.struct(F.lit(c).alias("feature"), F.col(c).alias("score")) for c in COLLISION_FEATURES])))
-    return _screen(spark, exact_auc(long, "score", "label", "feature"), clean)
+    return _screen(spark, exact_auc(long, "score", "label", "feature").select(F.col("g").alias("feature"), "auc"), clean)
 
 
 def approx_feature_auc_screen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """ROC area of each feature from bounded quantile bins, for very large event tables."""
+    """ROC area of each feature from quantile sketches of bounded size, for very large event tables."""
     clean = load_clean_events(spark, data_dir)
-    return _screen(spark, binned_feature_auc(clean, COLLISION_FEATURES, "label"), clean)
+    return _screen(spark, sketched_feature_auc(clean, COLLISION_FEATURES, "label"), clean)
 
 
 def split_clean_events(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED) -> DataFrame:
@@ -82,7 +81,7 @@ def run_collisions_ingest(spark: SparkSession, input_path: str, output_dir: str)
     E.quarantined_events(raw).write.mode("overwrite").parquet(f"{out}/quarantine")
     kept = spark.read.parquet(f"{out}/events").count()
     quarantined = spark.read.parquet(f"{out}/quarantine").count()
-    return {"read": kept + quarantined, "kept": kept, "quarantined": quarantined}
+    return {"read": raw.count(), "kept": kept, "quarantined": quarantined}
 
 
 # --------------------------------------------------------------- SQL oracles

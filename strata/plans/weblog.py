@@ -72,6 +72,11 @@ def malformed_lines_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.malformed_lines_per_file(_log(spark, data_dir))
 
 
+def broken_pages_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Addresses that visitors did not find, how many were affected, and when they last worked."""
+    return W.broken_pages(W.parse_access_log(_log(spark, data_dir))[0])
+
+
 def approx_top_html_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.approx_top_html_pages(_log(spark, data_dir), 20)
 
@@ -101,8 +106,8 @@ def run_access_log_ingest(spark: SparkSession, input_path: str, output_dir: str,
     ``fmt`` is ``'parquet'`` for a ``(value, log_file)`` table or ``'text'``
     for raw log files, whose names become ``log_file``. Writes
     ``<output_dir>/requests`` (Parquet, partitioned by ``day``) and
-    ``<output_dir>/quarantine`` (``log_file, value``). Returns the read, kept
-    and quarantined line counts, read back from the written files.
+    ``<output_dir>/quarantine`` (``log_file, value``). Returns the number of lines
+    in the input, and of those kept and quarantined, counted in the written files.
     """
     log = read_raw_log(spark, input_path, fmt)
     requests, quarantine = W.parse_access_log(log)
@@ -111,7 +116,7 @@ def run_access_log_ingest(spark: SparkSession, input_path: str, output_dir: str,
     quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
     kept = spark.read.parquet(f"{out}/requests").count()
     quarantined = spark.read.parquet(f"{out}/quarantine").count()
-    return {"read": kept + quarantined, "kept": kept, "quarantined": quarantined}
+    return {"read": log.count(), "kept": kept, "quarantined": quarantined}
 
 
 def reports_from_rollup(rollup: DataFrame, k: int = 20, month: str | None = None) -> dict[str, DataFrame]:
@@ -301,3 +306,11 @@ HOURLY_WINDOW_COUNTS_SQL = f"""WITH {STAMPED_LINES_SQL}
 SELECT CAST(day AS TIMESTAMP) + to_hours(hour) AS window_start,
        CAST(day AS TIMESTAMP) + to_hours(hour + 1) AS window_end, count(*) AS requests
 FROM lines WHERE day IS NOT NULL GROUP BY day, hour"""
+
+BROKEN_PAGES_REPORT_SQL = f"""WITH requests AS ({ACCESS_LOG_INGEST_SQL})
+SELECT path, count(*) AS requests, count(*) FILTER (WHERE status = 404) AS not_found,
+       count(DISTINCT host) FILTER (WHERE status = 404) AS hosts,
+       min(event_time) FILTER (WHERE status = 404) AS first_not_found,
+       max(event_time) FILTER (WHERE status = 404) AS last_not_found,
+       max(event_time) FILTER (WHERE status IN (200, 304)) AS last_served
+FROM requests GROUP BY path HAVING not_found > 0"""

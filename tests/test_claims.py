@@ -15,6 +15,8 @@ CASES = [
     (P.claims_missing_value_profile, P.CLAIMS_MISSING_VALUE_PROFILE_SQL),
     (P.claims_duplicate_records, P.CLAIMS_DUPLICATE_RECORDS_SQL),
     (P.claims_category_index, P.CLAIMS_CATEGORY_INDEX_SQL),
+    (P.claims_rating_factor_report, P.CLAIMS_RATING_FACTOR_REPORT_SQL),
+    (P.household_claim_history, P.HOUSEHOLD_CLAIM_HISTORY_SQL),
 ]
 
 
@@ -95,3 +97,19 @@ def test_split_partition_independent(spark):
 def test_prepared_features_match_sql(spark, sf):
     d = sf_dir(sf)
     assert_same_rows(P.claims_prepared_features(spark, d).collect(), duck_rows(P.CLAIMS_PREPARED_FEATURES_SQL, d))
+
+
+def test_household_counts_only_if_insured_in_both_years(spark):
+    rows = [
+        base_row(Household_ID="a", Calendar_Year="2005", Claim_Amount="10"),
+        base_row(Household_ID="a", Calendar_Year="2005", Claim_Amount="0", Cat1=None),
+        base_row(Household_ID="a", Calendar_Year="2006", Claim_Amount="-3"),   # a reversal is a claim
+        base_row(Household_ID="b", Calendar_Year="2005"),
+        base_row(Household_ID="b", Calendar_Year="2006"),
+        base_row(Household_ID="c", Calendar_Year="2005"),
+        base_row(Household_ID="c", Calendar_Year="2007", Claim_Amount="5"),    # a year without insurance between
+        base_row(Household_ID="d", Calendar_Year="2005", Claim_Amount="?"),
+        base_row(Household_ID="d", Calendar_Year="2006", Claim_Amount="5"),
+    ]
+    found = C.household_claim_history(spark.createDataFrame(rows, CLAIMS_SCHEMA)).collect()
+    assert sorted(tuple(row) for row in found) == [(2005, False, 1, 0, 0.0), (2005, True, 1, 1, 1.0)]

@@ -97,3 +97,20 @@ def test_tuning_sample_is_inside_train(spark):
     k = sample.count()
     assert abs(k - 0.05 * n) <= 3 * math.sqrt(0.0475 * n) + 1
     assert sample.exceptAll(train.select(*sample.columns)).count() == 0
+
+
+def test_copies_keep_their_values_and_are_numbered_across_tasks(spark, monkeypatch):
+    from strata.operators import splits
+    monkeypatch.setattr(splits, "COPIES_PER_TASK", 7)
+    rows = [(0.0, "a")] * 20 + [(-0.0, "a")] * 7 + [(0.0, None)] * 8 + [(2.5, "b")]
+    found = splits.number_copies(spark.createDataFrame(rows, "x double, y string").repartition(5), ["x", "y"]).collect()
+    expected = [(str(x), y, i) for x, y, n in [(0.0, "a", 20), (-0.0, "a", 7), (0.0, None, 8), (2.5, "b", 1)] for i in range(1, n + 1)]
+    assert sorted(map(repr, [(str(row.x), row.y, row.copy) for row in found])) == sorted(map(repr, expected))
+
+
+def test_sketched_area_counts_ties_one_half(spark):
+    from strata.operators.auc import sketched_feature_auc
+    rows = [(1.0, 1.0, 5.0), (1.0, 2.0, 5.0), (0.0, 1.0, 5.0), (0.0, 0.0, 5.0)] * 50
+    found = {row.feature: row.auc for row in sketched_feature_auc(
+        spark.createDataFrame(rows, "label double, x double, y double"), ["x", "y"], "label").collect()}
+    assert found["x"] == pytest.approx(0.875, abs=0.002) and found["y"] == pytest.approx(0.5)

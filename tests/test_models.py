@@ -155,6 +155,13 @@ def test_claims_models(spark):
     for r in table.values():
         if r.rows:
             assert r.mae ** 2 <= r.mse + 1e-9
+    errors = {("linear", "all"): [r.prediction - r.Claim_Amount for r in linear.collect()],
+              ("two_stage", "all"): [r.predicted_amount - r.Claim_Amount for r in scored],
+              ("two_stage", "predicted_positive"): [r.predicted_amount - r.Claim_Amount for r in scored if r.has_claim]}
+    for population, found in errors.items():
+        if found:
+            assert table[population].mae == pytest.approx(sum(map(abs, found)) / len(found))
+            assert table[population].mse == pytest.approx(sum(e * e for e in found) / len(found))
     rep = CMP.claims_claim_classifier_report(spark, d).first()
     assert rep.true_pos + rep.false_pos + rep.true_neg + rep.false_neg == len(scored)
     assert rep.true_pos + rep.false_pos == table[("two_stage", "predicted_positive")].rows

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from strata.functions.logs import well_formed
 from strata.operators import trees as T
 from strata.operators import weblog as W
-from strata.operators.auc import binned_feature_auc
+from strata.operators.auc import sketched_feature_auc
 from strata.operators.ratings import clean_ratings
 from strata.plans import recommend as R
 from strata.plans.progress import run_identity
@@ -96,5 +96,5 @@ def test_a_bracket_in_the_host_does_not_hide_the_stamp(spark):
     assert W.parse_access_log(log)[0].count() == 1
 
 
-def test_binned_area_without_rows(spark):
-    assert binned_feature_auc(spark.createDataFrame([], "label double, x double"), ["x"], "label").count() == 0
+def test_sketched_area_without_rows(spark):
+    assert sketched_feature_auc(spark.createDataFrame([], "label double, x double"), ["x"], "label").count() == 0

@@ -7,14 +7,27 @@ import random
 
 import pytest
 
-from strata.operators.visits import visitor_sessions
+from strata.operators.visits import page_flows, visitor_sessions
 from strata.plans import visits as P
 from tests.conftest import assert_same_rows, duck_rows, sf_dir
 
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
-def test_matches_sql(spark, sf):
-    assert_same_rows(P.visitor_sessions(spark, sf_dir(sf)).collect(), duck_rows(P.VISITOR_SESSIONS_SQL, sf_dir(sf)))
+@pytest.mark.parametrize("query,sql", [(P.visitor_sessions, P.VISITOR_SESSIONS_SQL), (P.page_flows, P.PAGE_FLOWS_SQL)])
+def test_matches_sql(spark, query, sql, sf):
+    assert_same_rows(query(spark, sf_dir(sf)).collect(), duck_rows(sql, sf_dir(sf)))
+
+
+def test_steps_cross_midnight_and_repeated_pages_are_one_view(spark):
+    """Made-up requests: a visit over two midnights, of which one day has no page, and a second visit."""
+    times = [("1996-10-01 23:50:00", "/a.html"), ("1996-10-01 23:55:00", "/b.html"), ("1996-10-01 23:55:00", "/b.html")]
+    day, end = dt.datetime(1996, 10, 2), dt.datetime(1996, 10, 3)
+    times += [(str(day + dt.timedelta(minutes=25 * i)), "/x.gif") for i in range(58) if day + dt.timedelta(minutes=25 * i) < end]
+    times += [("1996-10-03 00:10:00", "/b.html"), ("1996-10-03 00:11:00", "/c.html"), ("1996-10-03 02:00:00", "/c.html")]
+    rows = [("h", dt.datetime.fromisoformat(time), path) for time, path in times]
+    found = page_flows(spark.createDataFrame(rows, "host string, event_time timestamp_ntz, path string")).collect()
+    assert sorted(tuple(row) for row in found) == [
+        ("/a.html", "/b.html", 1, 1.0), ("/b.html", "/c.html", 1, 1.0), ("/c.html", "(exit)", 2, 1.0)]
 
 
 def test_visits_match_a_loop_over_all_requests(spark):

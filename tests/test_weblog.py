@@ -22,6 +22,7 @@ CASES = [
     (P.top_pages_per_day, P.TOP_PAGES_PER_DAY_SQL),
     (P.top_hosts, P.TOP_HOSTS_SQL),
     (P.malformed_lines_per_file, P.MALFORMED_LINES_PER_FILE_SQL),
+    (P.broken_pages_report, P.BROKEN_PAGES_REPORT_SQL),
 ]
 
 
