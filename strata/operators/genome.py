@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.operators.joins import bounded_broadcast
 from strata.operators.ranking import top_k, top_k_per_group
 
 SCORE_REASONS = ["bad_movie", "null_relevance", "out_of_range", "unknown_tag"]
@@ -28,10 +27,9 @@ def units_to_relevance(col: Column) -> Column:
 def score_reason(scores: DataFrame, tags: DataFrame) -> DataFrame:
     """Add ``reason`` (first failed check) to each score row; NULL when valid.
 
-    The tag dimension (one row per tag name) is broadcast after a size
-    check; only its distinct ids are shipped.
+    Only the distinct ids of the tags are joined; Spark broadcasts them while they are small.
     """
-    known = bounded_broadcast(tags.select(F.col("tagId").alias("_tag")).distinct())
+    known = tags.select(F.col("tagId").alias("_tag")).distinct()
     joined = scores.join(known, scores["tagId"] == known["_tag"], "left")
     reason = (F.when(~F.coalesce(F.col("movieId") > 0, F.lit(False)), F.lit("bad_movie"))
               .when(F.col("relevance").isNull(), F.lit("null_relevance"))
@@ -44,12 +42,11 @@ def clean_tag_scores(scores: DataFrame, tags: DataFrame) -> DataFrame:
     """One valid score per (movieId, tagId); the largest when a pair disagrees.
 
     The range checks are a plain conjunction (pushed to the Parquet scan);
-    known tag ids are kept by a semi-join with the tag dimension (broadcast
-    after a size check).
+    known tag ids are kept by a semi-join with the tags.
     """
     in_range = ((F.col("movieId") > 0) & (F.col("relevance") >= 0) & (F.col("relevance") <= 1)
                 & ~F.isnan("relevance"))
-    known = bounded_broadcast(tags.select("tagId").distinct())
+    known = tags.select("tagId").distinct()
     valid = scores.filter(in_range).join(known, "tagId", "left_semi")
     return valid.groupBy("movieId", "tagId").agg(F.max("relevance").alias("relevance"))
 
@@ -59,8 +56,8 @@ def quarantined_scores(scores: DataFrame, tags: DataFrame) -> DataFrame:
 
 
 def with_tag_names(df: DataFrame, tags: DataFrame) -> DataFrame:
-    """Attach ``tag`` names as written (NULL for an unknown id); the dimension is broadcast after a size check."""
-    names = bounded_broadcast(tags.select("tagId", "tag").dropDuplicates(["tagId"]))
+    """Attach ``tag`` names as written (NULL for an unknown id)."""
+    names = tags.select("tagId", "tag").dropDuplicates(["tagId"])
     return df.join(names, "tagId", "left")
 
 
