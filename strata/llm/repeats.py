@@ -35,10 +35,12 @@ FILTER_BITS = 27
 ANCHORS_PER_TASK = 20_000
 #: Transforms that are merged together hold about this many strings, which keeps them in a processor's cache.
 STRINGS_AT_ONCE = 1000
+#: Spans whose bytes are hashed at a time.
+SPANS_AT_ONCE = 800
 
 
 def anchored_stretches(data: np.ndarray, at: np.ndarray, width: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Anchor, text number, begin, end (in ``data``) and content hash of each stretch of windows with one anchor."""
+    """Anchor, text number, begin and end (in ``data``) of each stretch of windows with one anchor."""
     for lo in range(0, len(data), SLICE_BYTES):
         hi = min(len(data), lo + SLICE_BYTES)
         part = data[lo:hi + 2 * width]
@@ -65,7 +67,7 @@ def anchored_stretches(data: np.ndarray, at: np.ndarray, width: int) -> Iterator
         begin = np.flatnonzero(here & ~same)
         end = np.flatnonzero(here & ~np.append(same[1:] & here[1:], False)) + width
         # The least of many hashes is small; mixing makes it uniform again.
-        yield mix(least[begin]), np.searchsorted(at, begin + lo, "right") - 1, begin + lo, end + lo, span_hashes(part, begin, end)
+        yield mix(least[begin]), np.searchsorted(at, begin + lo, "right") - 1, begin + lo, end + lo
 
 
 def _list_anchors(width: int, part_bits: int):
@@ -137,7 +139,9 @@ def _cut_stretches(shared, width: int, tasks: int):
             for found in anchored_stretches(data, at, width):
                 place = (found[0] >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
                 kept = (bits[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
-                parts.append([column[kept] for column in found])
+                anchors, texts, begin, end = (column[kept] for column in found)
+                if len(begin):
+                    parts.append((anchors, texts, begin, end, span_hashes(data[begin[0]:end[-1]], begin - begin[0], end - begin[0])))
             if not parts:
                 continue
             anchors, texts, begin, end, hashes = (np.concatenate(column) for column in zip(*parts))
@@ -242,16 +246,93 @@ def first_owners(strings: list[bytes], owners: np.ndarray, width: int) -> list[n
     return [part[:len(part) - width] for part in np.split(least, np.cumsum(lengths)[:-1])]
 
 
+def _cut_out(content: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of the spans in a row, and where each span ends there."""
+    ends = np.cumsum(end - begin)
+    return content[np.arange(ends[-1] if len(ends) else 0) + np.repeat(end - ends, end - begin)], ends
+
+
+def _hashes(content: np.ndarray, begin: np.ndarray, end: np.ndarray, width: int = 0) -> np.ndarray:
+    """A hash of each span or, given a ``width``, of each window of the spans."""
+    found = [np.empty(0, np.uint64)]
+    for lo in range(0, len(begin), SPANS_AT_ONCE):
+        data, ends = _cut_out(content, begin[lo:lo + SPANS_AT_ONCE], end[lo:lo + SPANS_AT_ONCE])
+        starts = np.append(0, ends[:-1])
+        if width:
+            starts = _cut_out(np.arange(len(data)), starts, ends - width + 1)[0]
+            ends = starts + width
+        found.append(span_hashes(data, starts, ends))
+    return np.concatenate(found)
+
+
+def shared_runs(content: np.ndarray, begin: np.ndarray, end: np.ndarray, owners: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
+    """The runs of windows that spans of several owners may hold: span number, begin and end.
+
+    Windows are compared by hash, so that a run may hold a window of one owner only, but none is missed.
+    """
+    number = np.repeat(np.arange(len(begin)), end - begin - width + 1)
+    hashes = _hashes(content, begin, end, width)
+    order = np.argsort(hashes)
+    starts = np.flatnonzero(np.append(True, np.diff(hashes[order]) != 0)[:len(order)])
+    owner = owners[number[order]]
+    several = np.empty(len(order), bool)
+    several[order] = np.repeat(np.minimum.reduceat(owner, starts) < np.maximum.reduceat(owner, starts), np.diff(np.append(starts, len(order))))
+    same = number[1:] == number[:-1]
+    first = np.flatnonzero(several & ~np.append(False, several[:-1] & same))
+    last = np.flatnonzero(several & ~np.append(several[1:] & same, False))
+    at = begin - np.cumsum(end - begin - width + 1) + (end - begin - width + 1)
+    return number[first], first + at[number[first]], last + at[number[first]] + width
+
+
+def _merged_runs(content: np.ndarray, begin: np.ndarray, end: np.ndarray, owners: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
+    """Like ``earlier_runs``, by merging the transforms of all spans."""
+    found = [np.empty((3, 0), np.int64)]
+    for number, earlier in enumerate(first_owners([content[a:b].tobytes() for a, b in zip(begin, end)], owners, width)):
+        hit = np.flatnonzero(earlier < owners[number])
+        if len(hit):
+            cut = np.flatnonzero(np.diff(hit) > 1)
+            first, last = hit[np.append(0, cut + 1)], hit[np.append(cut, len(hit) - 1)]
+            found.append(np.stack([np.full(len(first), number), begin[number] + first, begin[number] + last + width]))
+    return tuple(np.concatenate(found, axis=1))
+
+
+def earlier_runs(content: np.ndarray, begin: np.ndarray, end: np.ndarray, owners: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
+    """The runs of windows that a span of a smaller owner holds as well: span number, begin and end.
+
+    Only what several owners may share is compared, and of equal runs only one. So a
+    passage that stands in many surroundings is not compared once for each.
+    """
+    size = (end - begin).sum()
+    number, begin, end = shared_runs(content, begin, end, owners, width)
+    if not len(number):
+        return number, begin, end
+    owner = owners[number]
+    _, example, codes = np.unique(_hashes(content, begin, end), return_index=True, return_inverse=True)
+    least = np.full(len(example), np.iinfo(np.int64).max)
+    np.minimum.at(least, codes, owner)
+    later = owner > least[codes]
+    found = [(number[later], begin[later], end[later])]
+    below = (begin[example], end[example], least, width)
+    if 4 * (below[1] - below[0]).sum() < 3 * size:
+        code, first, last = earlier_runs(content, *below)
+    else:
+        code, first, last = _merged_runs(content, *below)
+    order = np.argsort(np.where(later, len(example), codes), kind="stable")
+    cuts = np.searchsorted(codes[order[:len(order) - later.sum()]], np.arange(len(example) + 1))
+    copies = cuts[code + 1] - cuts[code]
+    run = _cut_out(order, cuts[code], cuts[code + 1])[0]
+    shift = begin[run] - np.repeat(below[0][code], copies)
+    found.append((number[run], np.repeat(first, copies) + shift, np.repeat(last, copies) + shift))
+    return tuple(np.concatenate(column) for column in zip(*found))
+
+
 def _repeated_spans(width: int):
     def find(packs: pd.DataFrame) -> pd.DataFrame:
         parts = [_unpack(*row) for row in zip(packs["n"], packs["size"], packs["pack"])]
-        hashes = []
-        for _, _, _, length, content in parts:
-            end = np.cumsum(length)
-            hashes.append(span_hashes(content, end - length, end))
         anchor, ids, begin, length, content = (np.concatenate(column) for column in zip(*parts))
+        del parts
         stops = np.cumsum(length)
-        _, example, codes = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
+        _, example, codes = np.unique(_hashes(content, stops - length, stops), return_index=True, return_inverse=True)
         owners = np.full(len(example), np.iinfo(np.int64).max)
         np.minimum.at(owners, codes, ids)
         later = ids > owners[codes]
@@ -259,20 +340,21 @@ def _repeated_spans(width: int):
         anchors = anchor[example]
         _, place, variants = np.unique(anchors, return_inverse=True, return_counts=True)
         mixed = np.flatnonzero(variants[place] > 1)
-        if len(mixed):
-            mixed = mixed[np.argsort(anchors[mixed], kind="stable")]
-            ends = np.append(np.flatnonzero(np.diff(anchors[mixed])) + 1, len(mixed))
-            earlier: dict[int, np.ndarray] = {}
-            while len(earlier) < len(mixed):
-                part = mixed[len(earlier):ends[min(len(ends) - 1, np.searchsorted(ends, len(earlier) + STRINGS_AT_ONCE))]]
-                earlier |= zip(part.tolist(), first_owners(
-                    [content[stops[i] - length[i]:stops[i]].tobytes() for i in example[part]], owners[part], width))
-            for row in np.flatnonzero(~later & (variants[place[codes]] > 1)):
-                hit = np.flatnonzero(earlier[int(codes[row])] < ids[row])
-                if len(hit):
-                    cut = np.flatnonzero(np.diff(hit) > 1)
-                    first, last = hit[np.append(0, cut + 1)], hit[np.append(cut, len(hit) - 1)]
-                    spans.append((np.full(len(first), ids[row]), begin[row] + first, begin[row] + last + width))
+        mixed = mixed[np.argsort(anchors[mixed], kind="stable")]
+        ends = np.append(np.flatnonzero(np.diff(anchors[mixed])) + 1, len(mixed))
+        rows = np.flatnonzero(~later)
+        rows = rows[np.argsort(codes[rows], kind="stable")]
+        cuts, done = np.searchsorted(codes[rows], np.arange(len(example) + 1)), 0
+        while done < len(mixed):
+            part = mixed[done:ends[min(len(ends) - 1, np.searchsorted(ends, done + STRINGS_AT_ONCE))]]
+            done += len(part)
+            stop = stops[example[part]]
+            number, first, last = earlier_runs(content, stop - length[example[part]], stop, owners[part], width)
+            code = part[number]
+            copies = cuts[code + 1] - cuts[code]
+            row = rows[_cut_out(np.arange(len(rows)), cuts[code], cuts[code + 1])[0]]
+            shift = begin[row] - np.repeat((stop - length[example[part]])[number], copies)
+            spans.append((ids[row], np.repeat(first, copies) + shift, np.repeat(last, copies) + shift))
         return pd.DataFrame({name: np.concatenate([part[i] for part in spans]) for i, name in enumerate(("doc_id", "begin", "end"))})
 
     return find

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import keep_known_languages
+from strata.llm import repeats
 from strata.llm.chat import conversation_digests, format_conversations
 from strata.llm.components import connected_components
 from strata.llm.decontamination import find_benchmark_passages
@@ -283,3 +285,17 @@ def test_empty_tables_give_empty_results(spark):
                    score_texts(none, F.lit(True)), find_benchmark_passages(none, spark.createDataFrame([], "item_id long, text string")),
                    format_conversations(spark.createDataFrame([], "conv_id long, turn long, role string, text string"))):
         assert result.count() == 0
+
+
+def test_a_passage_in_many_surroundings_is_compared_once(monkeypatch):
+    merged, merge = [], repeats.first_owners
+    monkeypatch.setattr(repeats, "first_owners", lambda strings, *rest: merged.extend(strings) or merge(strings, *rest))
+    line = "".join(random.Random(4).choices("abcdefgh ", k=80))
+    texts = [chr(33 + k) * 60 + line + chr(33 + k) * 60 for k in range(60)]
+    batches = [pa.RecordBatch.from_arrays([pa.array([k]), pa.array([text])], names=["doc_id", "text"]) for k, text in enumerate(texts)]
+    all_anchors = SimpleNamespace(value=np.full(1 << repeats.FILTER_BITS - 3, 255, np.uint8))
+    packs = pa.Table.from_batches(repeats._cut_stretches(all_anchors, 50, 1)(iter(batches))).to_pandas()
+    found = repeats._repeated_spans(50)(packs[packs["task"].notna()])
+    spans = found.groupby("doc_id").agg({"begin": "min", "end": "max"})
+    assert list(spans.itertuples(name=None)) == [(k, 60, 140) for k in range(1, 60)]
+    assert len(merged) < 60
