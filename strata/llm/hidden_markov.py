@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.storage import shuffles_removed, stored, stored_for_now
-from strata.llm.words import mix, word_hashes
+from strata.llm.words import mix, text_slices, word_hashes
 
 #: Words that training did not see fall into so many classes, all equally likely.
 CLASSES = 1 << 14
@@ -101,7 +101,7 @@ class HiddenMarkovModel:
 
     def expected_counts(self, texts: list[np.ndarray]) -> tuple[np.ndarray, ...]:
         """Expected starts, steps and emissions of whole texts, by the forward-backward recursion."""
-        return tuple(reduce(lambda total, more: [a + b for a, b in zip(total, more)],
+        return tuple(reduce(lambda total, more: [np.add(a, b, out=a) for a, b in zip(total, more)],
                             (self._part_counts([texts[i] for i in part]) for part in _in_parts(texts))))
 
     def _part_counts(self, texts: list[np.ndarray]) -> tuple[np.ndarray, ...]:
@@ -120,7 +120,9 @@ class HiddenMarkovModel:
             steps += here @ after.T
             beta[:, :n] = forth @ after
             here *= beta[:, :n]
-        emits = np.stack([np.bincount(tokens, weights=own, minlength=len(self.emits)) for own in states], axis=1)
+        emits = np.empty(self.emits.shape, order="F")
+        for k, own in enumerate(states):
+            emits[:, k] = np.bincount(tokens, weights=own, minlength=len(emits))
         return states[:, :active[0]].sum(axis=1), steps * self.steps, emits
 
 
@@ -140,7 +142,7 @@ class StateTotals:
         words, fresh, start, ends, *steps = row[1:].reshape(-1, states)
         return cls(row[0], words, fresh, start, ends, np.array(steps))
 
-    def model(self, counts: np.ndarray, known: np.ndarray) -> HiddenMarkovModel:
+    def model(self, counts: np.ndarray, known: np.ndarray, kind: type = np.float64) -> HiddenMarkovModel:
         """The model of a block, given its words' counts by state in the whole training corpus; its last token is a text's end.
 
         Each word counts once more than it occurs, spread over the states by their
@@ -149,7 +151,10 @@ class StateTotals:
         share = (self.words + self.ends + 1e-3) / (self.words + self.ends + 1e-3).sum()
         fresh = self.fresh + share
         size = self.words + self.ends + (self.distinct + 1) * share + fresh
-        emits = np.where(np.append(known, True)[:, None], np.vstack([counts, self.ends]) + share, fresh / CLASSES) / size
+        emits = np.empty((len(counts) + 1, len(share)), kind, order="F")
+        for k in range(len(share)):
+            emits[:-1, k] = np.where(known, counts[:, k] + share[k], fresh[k] / CLASSES) / size[k]
+        emits[-1] = (self.ends + share) / size
         start, steps = self.start + 1e-3, self.steps + 1e-3
         return HiddenMarkovModel(start / start.sum(), steps / steps.sum(axis=1, keepdims=True), emits)
 
@@ -167,18 +172,35 @@ BLOCK_SCHEMA = ("ids array<long>, learned array<boolean>, ends array<long>, word
                 "trained binary, low binary, high binary")
 
 
+def _distinct(hashes: np.ndarray, in_training: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct words in order, how often each is in training, and each token's place among them; tokens are sorted in bounded pieces."""
+    places, found = np.empty(len(hashes), np.int32), []
+    pieces = [slice(lo, lo + TOKENS_AT_ONCE) for lo in range(0, len(hashes), TOKENS_AT_ONCE)]
+    for piece in pieces:
+        own, places[piece] = np.unique(hashes[piece], return_inverse=True)
+        found.append(own)
+    words = np.unique(np.concatenate([hashes[:0], *found]))
+    trained = np.zeros(len(words), np.int32)
+    for piece, own in zip(pieces, found):
+        at = np.searchsorted(words, own).astype(np.int32)
+        trained[at] += np.bincount(places[piece][in_training[piece]], minlength=len(own)).astype(np.int32)
+        places[piece] = at[places[piece]]
+    return words, trained, places
+
+
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Blocks of texts in the columns of BLOCK_SCHEMA."""
     for batch in batches:
-        hashes, at = word_hashes(batch.column("text"))
+        parts = [word_hashes(part) for part in text_slices(batch.column("text"))]
+        hashes = np.concatenate([np.empty(0, np.uint64), *(part for part, _ in parts)])
+        at = np.append(0, np.cumsum(np.concatenate([np.empty(0, np.int64), *(np.diff(starts) for _, starts in parts)])))
+        del parts
         ids, learned = batch.column("doc_id").to_numpy(), batch.column("learned").to_numpy(zero_copy_only=False)
         start = 0
         while start < len(ids):
             stop = min(len(ids), int(np.searchsorted(at, at[start] + WORDS_PER_BLOCK)) or 1)
             stop = max(stop, start + 1)
-            words, places = np.unique(hashes[at[start]:at[stop]], return_inverse=True)
-            in_training = np.repeat(learned[start:stop], np.diff(at[start:stop + 1]))
-            trained = np.bincount(places[in_training], minlength=len(words)).astype(np.int32)
+            words, trained, places = _distinct(hashes[at[start]:at[stop]], np.repeat(learned[start:stop], np.diff(at[start:stop + 1])))
             row = [ids[start:stop], learned[start:stop], at[start + 1:stop + 1] - at[start], words.tobytes(),
                    trained.tobytes(), places.astype(np.uint16).tobytes(), (places >> 16).astype(np.uint8).tobytes()]
             kinds = [pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int64()), *[pa.binary()] * 4]
@@ -188,13 +210,16 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _places(low: bytes, high: bytes) -> np.ndarray:
-    return np.frombuffer(low, np.uint16).astype(np.int64) + (np.frombuffer(high, np.uint8).astype(np.int64) << 16)
+    places = np.frombuffer(high, np.uint8).astype(np.int32)
+    places <<= 16
+    places |= np.frombuffer(low, np.uint16)
+    return places
 
 
 def _texts(row) -> list[np.ndarray]:
     """Each text of a block as places of its words, with the text's end as the last one."""
-    end = len(row.words) // 8
-    return [np.append(text, end) for text in np.split(_places(row.low, row.high), np.asarray(row.ends))[:-1]]
+    ends = np.asarray(row.ends)
+    return np.split(np.insert(_places(row.low, row.high), ends, len(row.words) // 8), ends + np.arange(1, len(ends) + 1))[:-1]
 
 
 def _to_bytes(counts: np.ndarray) -> bytes:
@@ -207,7 +232,9 @@ def _from_bytes(parts: pd.Series, states: int) -> np.ndarray:
     if not states:
         return np.frombuffer(b"".join(parts)).reshape(-1, 1)
     roots = [np.frombuffer(part, np.float16).reshape(states, -1) for part in parts]
-    return np.square(np.square(np.concatenate(roots, axis=1).T.astype(np.float64)))
+    counts = np.concatenate(roots, axis=1).T.astype(np.float64)
+    np.square(counts, out=counts)
+    return np.square(counts, out=counts)
 
 
 COUNTED = "part int, block long, words binary, counts binary, chain binary"
@@ -273,10 +300,11 @@ def _count_states(shared, states: int, parts: int) -> Callable:
         words = np.frombuffer(row.words, np.uint64)
         if totals is None:
             model = initial_model(words, states)
+            model.emits = model.emits.astype(np.float32)
         else:
             counts = _joined(sums, states)
-            model = totals.model(counts, counts.sum(axis=1) > 0.5)
-        model.emits = model.emits.astype(np.float32)
+            model = totals.model(counts, counts.sum(axis=1) > 0.5, np.float32)
+            del counts
         texts = [text for text, learned in zip(_texts(row), row.learned) if learned]
         if not texts:
             return _by_part(row.block, row.words, np.zeros((len(words), states)), np.zeros(states * (states + 2)), parts)
@@ -303,6 +331,13 @@ def train_hidden_markov(blocks: DataFrame, known: DataFrame, states: int, rounds
     return totals, summed
 
 
+def _text_sums(values: np.ndarray, places: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The sum of each text's values, given those of the distinct words."""
+    total_at = np.zeros(len(places) + 1, np.result_type(values, np.int64))
+    np.cumsum(values[places], out=total_at[1:])
+    return total_at[ends] - total_at[np.append(0, ends[:-1])]
+
+
 def _score_block(blocks: pd.DataFrame, sums: pd.DataFrame, shared) -> pd.DataFrame:
     """Score the texts of a block, given its words' counts in the whole training corpus."""
     totals, total, distinct, ended = shared.value
@@ -310,9 +345,8 @@ def _score_block(blocks: pd.DataFrame, sums: pd.DataFrame, shared) -> pd.DataFra
     n = _joined(sums[~sums["by_state"]], 0)[:, 0]
     model = totals.model(_joined(sums[sums["by_state"]], len(totals.start)), n > 0)
     alone = np.log10((n + 0.1) / (total + 0.1 * (distinct + 1)))
-    places, ends = _places(row.low, row.high), np.asarray(row.ends)
-    sums_at = [np.concatenate([[0], np.cumsum(value[places])]) for value in (n > 0, alone)]
-    known, base = (total_at[ends] - total_at[np.append(0, ends[:-1])] for total_at in sums_at)
+    ends = np.asarray(row.ends)
+    known, base = (_text_sums(value, _places(row.low, row.high), ends) for value in (n > 0, alone))
     return pd.DataFrame({
         "doc_id": row.ids, "n_tokens": np.diff(ends, prepend=0) + 1, "n_known": known.astype(np.int64) + (ended > 0),
         "train_tokens": total, "base_score": base + np.log10((ended + 0.1) / (total + 0.1 * (distinct + 1))),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import tracemalloc
 from types import SimpleNamespace
 
 import numpy as np
@@ -13,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import keep_known_languages
-from strata.llm import repeats
+from strata.llm import hidden_markov, repeats
 from strata.llm.chat import conversation_digests, format_conversations
 from strata.llm.components import connected_components
 from strata.llm.decontamination import find_benchmark_passages
@@ -299,3 +300,16 @@ def test_a_passage_in_many_surroundings_is_compared_once(monkeypatch):
     spans = found.groupby("doc_id").agg({"begin": "min", "end": "max"})
     assert list(spans.itertuples(name=None)) == [(k, 60, 140) for k in range(1, 60)]
     assert len(merged) < 60
+
+
+def test_blocks_of_texts_are_packed_in_little_memory():
+    texts = pa.array([" ".join(map(str, range(k, k + 1000))) for k in range(3000)])
+    batch = pa.RecordBatch.from_arrays([pa.array(range(3000)), texts, pa.array([True] * 3000)], names=["doc_id", "text", "learned"])
+    tracemalloc.start()
+    try:
+        block = next(hidden_markov._pack(iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(block.column("ends")[0]) == 3000 and len(block.column("words")[0].as_py()) == 8 * 3999
+    assert peak < 35 * 3_000_000
