@@ -9,8 +9,14 @@ from pyspark.sql import functions as F
 
 from strata.operators.ranking import top_k_per_group
 
-#: Items of one tile; a task compares two tiles.
-ITEMS_PER_TILE = 2048
+#: A task compares two tiles, so each profile is sent about once per tile. A fixed number of tiles keeps that in proportion to the input.
+TILES = 12
+#: Fewer items than this need no tile of their own.
+ITEMS_PER_TILE = 512
+#: More items than this do not fit one tile; only beyond that are there more tiles.
+MOST_ITEMS_PER_TILE = 1 << 15
+#: Items of a tile whose profiles are laid out as a matrix at a time.
+ITEMS_AT_ONCE = 2048
 DECIMALS = 6
 
 
@@ -26,26 +32,58 @@ def _nearest(cosine: np.ndarray, rows: np.ndarray, columns: np.ndarray, k: int)
     return np.repeat(rows, found.sum(axis=1)), columns[order][best[found]], value[found] / 10**DECIMALS
 
 
-def _compare_tiles(table: pa.Table, k: int, schema: pa.Schema) -> pa.Table:
+def _first_k(found: list[tuple[np.ndarray, ...]], k: int) -> tuple[np.ndarray, ...]:
+    """Of all neighbours found, each item's k most similar."""
+    item, neighbour, value = (np.concatenate(column) for column in zip(*found))
+    order = np.lexsort((neighbour, -value, item))
+    start = np.flatnonzero(np.append(True, np.diff(item[order]) != 0)[:len(order)])
+    rank = np.arange(len(order)) - np.repeat(start, np.diff(np.append(start, len(order))))
+    order = order[rank < k]
+    return item[order], neighbour[order], value[order]
+
+
+def _compare_tiles(table: pa.Table, k: int, at_once: int, schema: pa.Schema) -> pa.Table:
     """Neighbours that the items of two tiles, or of one, have in each other."""
-    profile = table["profile"].combine_chunks()
-    features, feature = np.unique(profile.flatten().field("feature").to_numpy(zero_copy_only=False), return_inverse=True)
-    vectors = np.zeros((len(table), len(features)))
-    vectors[np.repeat(np.arange(len(table)), profile.value_lengths().to_numpy()), feature] = profile.flatten().field("value")
-    length = np.sqrt((vectors * vectors).sum(axis=1))
+    features, values = (table[name].combine_chunks() for name in ("features", "values"))
+    size = features.value_lengths().to_numpy().astype(np.int64)
+    start, feature, value = np.cumsum(size) - size, features.flatten().to_numpy(), values.flatten().to_numpy()
     item, tile = table["item"].to_numpy(), table["tile"].to_numpy()
-    first = tile == tile.min()
-    second = ~first if table["low"][0].as_py() != table["high"][0].as_py() else first
-    if not second.any() or table["low"][0].as_py() != tile.min():
-        return schema.empty_table()
-    cosine = vectors[first] @ vectors[second].T / (length[first][:, None] * length[second])
-    if second is first:
-        cosine = np.tril(cosine, -1) + np.tril(cosine, -1).T
-        np.fill_diagonal(cosine, np.nan)
-        found = [_nearest(cosine, item[first], item[first], k)]
-    else:
-        found = [_nearest(cosine, item[first], item[second], k), _nearest(cosine.T, item[second], item[first], k)]
-    return pa.Table.from_arrays([pa.array(np.concatenate(parts)) for parts in zip(*found)], schema=schema)
+
+    def profiles(rows: np.ndarray) -> tuple[np.ndarray, ...]:
+        own = size[rows]
+        at = np.arange(own.sum()) + np.repeat(start[rows] - np.cumsum(own) + own, own)
+        number = np.repeat(np.arange(len(rows)), own)
+        return number, feature[at], value[at], np.sqrt(np.bincount(number, value[at] ** 2, len(rows)))
+
+    low, high = ([rows[i:i + at_once] for i in range(0, len(rows), at_once)]
+                 for rows in (np.flatnonzero(tile == table[name][0].as_py()) for name in ("low", "high")))
+    one_tile = table["low"][0].as_py() == table["high"][0].as_py()
+    best = [tuple(np.empty(0, field.type.to_pandas_dtype()) for field in schema)]
+    for i, rows in enumerate(low):
+        number, own, weight, length = profiles(rows)
+        known, place = np.unique(own, return_inverse=True)
+        first = np.zeros((len(rows), len(known)))
+        first[number, place] = weight
+        for j, others in enumerate(high[:i + 1] if one_tile else high):
+            number, own, weight, other_length = profiles(others)
+            place = np.minimum(np.searchsorted(known, own), len(known) - 1)
+            # What no item of the first matrix has adds nothing to a product.
+            both = known[place] == own
+            second = np.zeros((len(others), len(known)))
+            second[number[both], place[both]] = weight[both]
+            cosine = first @ second.T / (length[:, None] * other_length)
+            if one_tile and i == j:
+                cosine = np.tril(cosine, -1) + np.tril(cosine, -1).T
+                np.fill_diagonal(cosine, np.nan)
+            else:
+                best.append(_nearest(cosine.T, item[others], item[rows], k))
+            best.append(_nearest(cosine, item[rows], item[others], k))
+        best = [_first_k(best, k)]
+    return pa.Table.from_arrays([pa.array(column) for column in best[0]], schema=schema)
+
+
+def tile_count(items: int) -> int:
+    return max(1, min(TILES, -(-items // ITEMS_PER_TILE)), -(-items // MOST_ITEMS_PER_TILE))
 
 
 def most_similar(profiles: DataFrame, k: int = 10) -> DataFrame:
@@ -59,13 +97,15 @@ def most_similar(profiles: DataFrame, k: int = 10) -> DataFrame:
     block of a matrix product in a task of its own, and a task returns k
     neighbours per item at most.
     """
-    items = profiles.filter("value <> 0").groupBy("item").agg(F.collect_list(F.struct("feature", "value")).alias("profile"))
-    tiles = max(1, -(-profiles.select("item").distinct().count() // ITEMS_PER_TILE))
+    # Features in order are alike from item to item, which compresses well.
+    items = (profiles.filter("value <> 0").groupBy("item").agg(F.array_sort(F.collect_list(F.struct("feature", "value"))).alias("profile"))
+             .select("item", F.col("profile.feature").alias("features"), F.col("profile.value").alias("values")))
+    tiles, at_once = tile_count(profiles.select("item").distinct().count()), ITEMS_AT_ONCE
     tiled = items.withColumn("tile", F.pmod(F.xxhash64("item"), F.lit(tiles)).cast("int")).withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))))
     schema = pa.schema([("item", pa.int64()), ("neighbour", pa.int64()), ("similarity", pa.float64())])
-    pairs = (tiled.select("item", "profile", "tile", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"))
-             .groupBy("low", "high").applyInArrow(lambda cell: _compare_tiles(cell, k, schema),
+    pairs = (tiled.select("item", "features", "values", "tile", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"))
+             .groupBy("low", "high").applyInArrow(lambda cell: _compare_tiles(cell, k, at_once, schema),
                                                   "item long, neighbour long, similarity double"))
     return top_k_per_group(pairs, ["item"], k, [F.desc("similarity"), F.asc("neighbour")]).select(
         "item", "rank", "neighbour", "similarity")

@@ -11,9 +11,14 @@ import pytest
 from strata.operators import factor_scores, recommend, similarity
 
 
-@pytest.mark.parametrize("tile", [2048, 7])
-def test_most_similar_matches_all_pairs(spark, monkeypatch, tile):
+def test_profiles_are_not_sent_more_often_as_items_grow():
+    assert [similarity.tile_count(n) for n in (0, 600, 6_000, 60_000, 360_000)] == [1, 2, 12, 12, 12]
+
+
+@pytest.mark.parametrize("tile, at_once", [(2048, 2048), (7, 2048), (2048, 9), (15, 4)])
+def test_most_similar_matches_all_pairs(spark, monkeypatch, tile, at_once):
     monkeypatch.setattr(similarity, "ITEMS_PER_TILE", tile)
+    monkeypatch.setattr(similarity, "ITEMS_AT_ONCE", at_once)
     draw, profiles = random.Random(2), defaultdict(dict)
     for item in range(40):
         for feature in draw.sample(range(12), draw.randint(1, 6)):
