Visits (visitor_sessions): send requests once by host and hour

Symptom: Requests went through two full shuffles, by second and by day of a host, before the visits were sent a third time.
Evidence: Over ten times sf0.1 (0.04 GB as Parquet, 2.3 million lines) the shuffle wrote and read 368 MB each; adding up by second left 2,278,521 of 2,309,113 rows.
Fix: Requests are sent once by host and hour and added up and joined to runs there; only the runs are sent again, by host. Visits are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 842 -> 752 s, shuffle 2.74 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 27 -> 28 s, peak JVM execution memory of a task 503 -> 638 MB; at 6 GB of input CPU 3343 -> 2628 s, shuffle 16.33 -> 9.06 GB, spill 0.00 -> 0.00 GB, read 2.26 -> 2.26 GB, longest task 46 -> 29 s, peak JVM execution memory of a task 537 -> 503 MB; with hot keys, at 1 GB of input CPU 876 -> 740 s, shuffle 2.74 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 27 -> 28 s, peak JVM execution memory of a task 503 -> 638 MB.

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _hour() -> Column:
+    """The hour of a request, counted from 1970 on the clock that wrote it."""
+    return (F.unix_date(F.to_date("event_time")) * 24 + F.hour("event_time")).alias("hour")
+
+
 def _join_runs(runs: DataFrame, keys: list[str], pause_seconds: int) -> DataFrame:
     """Join runs of requests that follow each other within the pause; runs of equal keys do not overlap."""
     order = Window.partitionBy(*keys).orderBy("visit_start")
@@ -25,17 +30,16 @@ def visitor_sessions(requests: DataFrame, pause_seconds: int = 1800) -> DataFram
     ``pause_seconds`` after the last. Of several requests in the first or last
     second, the smallest path is the entry and the largest the exit.
 
-    Requests are first added up per host and second, then joined to runs within
-    each day, and the few runs of each host across its days. So a task holds at most one
-    day of a host, in seconds, even if the host is a proxy with a large share of all lines.
+    Requests are sent once, by host and hour, and joined to runs there; only these runs
+    are sent again to be joined across the hours of each host. So a task need not hold more
+    than one hour of a host's requests, even if the host is a proxy with a large share of all lines.
     """
-    seconds = requests.groupBy("host", "event_time").agg(
+    seconds = requests.repartition("host", _hour()).groupBy("host", _hour(), "event_time").agg(
         F.count("*").alias("requests"), F.count_if(F.contains("path", F.lit(".html"))).alias("html_requests"),
         F.min("path").alias("entry_path"), F.max("path").alias("exit_path"))
-    runs = seconds.withColumns({"visit_start": F.col("event_time"), "visit_end": F.col("event_time"),
-                                "day": F.col("event_time").cast("date")})
-    days = _join_runs(runs, ["host", "day"], pause_seconds)
-    return _join_runs(days, ["host"], pause_seconds).select(
+    runs = seconds.withColumns({"visit_start": F.col("event_time"), "visit_end": F.col("event_time")})
+    runs = _join_runs(runs, ["host", "hour"], pause_seconds)
+    return _join_runs(runs, ["host"], pause_seconds).select(
         "host", "visit_start", "visit_end", "requests", "html_requests", "entry_path", "exit_path")
 
 
@@ -46,7 +50,7 @@ def page_flows(requests: DataFrame, pause_seconds: int = 1800) -> DataFrame:
     times in a row is one view. Each view leads to the next one or, at the end of
     the visit, to ``(exit)``. ``share`` is the part of a page's views that take the step.
 
-    As in ``visitor_sessions``, steps are first found within each day of a host, so that a task
+    Steps are first found within each day of a host, so that a task
     holds a day of a busy proxy at most. Only the first and last page of each run
     then meet across the days.
     """

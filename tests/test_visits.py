@@ -59,3 +59,28 @@ def test_job_writes_visits_of_all_well_formed_lines(spark, tmp_path):
     written = spark.read.parquet(f"{tmp_path}/visits")
     assert written.agg({"requests": "sum"}).first()[0] == counts["kept"]
     assert spark.read.parquet(f"{tmp_path}/quarantine").count() == counts["quarantined"] > 0
+
+
+def _odd_requests(spark):
+    """Made-up requests, some of them repeated or without a host, a time or a path."""
+    rows = [("a", "09:55:00", "/b.html"), ("a", "09:55:00", "/b.html"), ("a", "09:55:00", None), ("a", "10:05:00", None),
+            ("a", "10:10:00", "/a.html"), ("a", None, "/n.html"), ("a", None, "/n.html"), (None, "09:50:00", "/a.html"),
+            (None, "10:01:00", "/b.html"), ("b", None, "/x.html"), ("a", "14:00:00", "/a.html"), ("a", "14:30:00", "/c.html"),
+            ("a", "15:00:01", "/d.html")]
+    rows = [(host, time and dt.datetime.fromisoformat(f"1996-10-01 {time}"), path) for host, time, path in rows]
+    return spark.createDataFrame(rows, "host string, event_time timestamp_ntz, path string")
+
+
+def _shuffles(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange ")
+
+
+def test_visits_send_requests_once_and_runs_once(spark):
+    visits = visitor_sessions(_odd_requests(spark))
+    assert _shuffles(visits) == 2
+    found = [(row.host, row.visit_start and f"{row.visit_start:%H:%M:%S}", row.visit_end and f"{row.visit_end:%H:%M:%S}", *row[3:])
+             for row in visits.collect()]
+    assert_same_rows(found, [
+        (None, "09:50:00", "10:01:00", 2, 2, "/a.html", "/b.html"), ("b", None, None, 1, 1, None, None),
+        ("a", "09:55:00", "10:10:00", 7, 5, "/b.html", "/a.html"), ("a", "14:00:00", "14:30:00", 2, 2, "/a.html", "/c.html"),
+        ("a", "15:00:01", "15:00:01", 1, 1, "/d.html", "/d.html")])
