Page flows (page_flows): send requests once by host and hour

Symptom: Requests were shuffled to drop repeated ones and again by day of a host, though repeated pages count as one view anyway.
Evidence: Over ten times sf0.1 (0.04 GB as Parquet, 2.3 million lines) the shuffle wrote 295 MB and read 368 MB; dropping repeats left 2,289,022 of 2,309,113 rows.
Fix: Requests are sent once by host and hour. Next pages are found in the order that the rows already have, which saves two sorts. Flows are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 855 -> 690 s, shuffle 1.94 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 504 -> 503 MB; at 6 GB of input CPU 3325 -> 2707 s, shuffle 11.79 -> 7.46 GB, spill 0.00 -> 0.00 GB, read 2.26 -> 2.26 GB, longest task 36 -> 30 s, peak JVM execution memory of a task 537 -> 570 MB; with hot keys, at 1 GB of input CPU 805 -> 693 s, shuffle 1.94 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 504 -> 503 MB.

@@ -50,28 +50,27 @@ def page_flows(requests: DataFrame, pause_seconds: int = 1800) -> DataFrame:
     times in a row is one view. Each view leads to the next one or, at the end of
     the visit, to ``(exit)``. ``share`` is the part of a page's views that take the step.
 
-    Steps are first found within each day of a host, so that a task
-    holds a day of a busy proxy at most. Only the first and last page of each run
-    then meet across the days.
+    As in ``visitor_sessions``, requests are sent once, by host and hour, and steps are first
+    found there. Only the first and last page of each run then meet across the hours.
     """
     page = F.when(F.contains("path", F.lit(".html")), F.col("path")).alias("page")
-    seen = requests.select("host", "event_time", page).distinct().withColumn("day", F.col("event_time").cast("date"))
+    seen = requests.select("host", "event_time", page).repartition("host", _hour()).select("*", _hour())
     pause = F.make_dt_interval(secs=F.lit(pause_seconds))
-    order = Window.partitionBy("host", "day").orderBy("event_time", "page")
+    order = Window.partitionBy("host", "hour").orderBy("event_time", "page")
     runs = (seen.withColumn("_starts", F.when(F.col("event_time") - F.lag("event_time").over(order) > pause, 1).otherwise(0))
             .withColumn("run", F.sum("_starts").over(order.rowsBetween(Window.unboundedPreceding, 0))))
-    following = F.lead("page").over(Window.partitionBy("host", "day", "run").orderBy("event_time", "page"))
+    following = F.when(F.lead("run").over(order) == F.col("run"), F.lead("page").over(order))
     within = (runs.filter("page is not null").select(F.col("page").alias("path"), following.alias("next_path"))
               .filter("path <> next_path"))
 
     view = F.when(F.col("page").isNotNull(), F.struct("event_time", "page"))
-    ends = runs.groupBy("host", "day", "run").agg(
+    ends = runs.groupBy("host", "hour", "run").agg(
         F.min("event_time").alias("start"), F.max("event_time").alias("end"),
         F.min(view)["page"].alias("first_page"), F.max(view)["page"].alias("last_page"))
     order = Window.partitionBy("host").orderBy("start")
     visits = (ends.withColumn("_starts", F.when(F.col("start") - F.lag("end").over(order) > pause, 1).otherwise(0))
               .withColumn("visit", F.sum("_starts").over(order)))
-    following = F.lead("first_page").over(Window.partitionBy("host", "visit").orderBy("start"))
+    following = F.when(F.lead("visit").over(order) == F.col("visit"), F.lead("first_page").over(order))
     across = (visits.filter("last_page is not null")
               .select(F.col("last_page").alias("path"), F.coalesce(following, F.lit("(exit)")).alias("next_path"))
               .filter("path <> next_path"))

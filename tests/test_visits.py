@@ -84,3 +84,13 @@ def test_visits_send_requests_once_and_runs_once(spark):
         (None, "09:50:00", "10:01:00", 2, 2, "/a.html", "/b.html"), ("b", None, None, 1, 1, None, None),
         ("a", "09:55:00", "10:10:00", 7, 5, "/b.html", "/a.html"), ("a", "14:00:00", "14:30:00", 2, 2, "/a.html", "/c.html"),
         ("a", "15:00:01", "15:00:01", 1, 1, "/d.html", "/d.html")])
+
+
+def test_flows_send_requests_once(spark):
+    flows = page_flows(_odd_requests(spark))
+    # Requests and runs, then steps and pages; the plan shows the requests' shuffle twice, and Spark runs it once.
+    assert _shuffles(flows) == 5
+    assert_same_rows(flows.collect(), [
+        ("/a.html", "(exit)", 1, 1 / 3), ("/a.html", "/b.html", 1, 1 / 3), ("/a.html", "/c.html", 1, 1 / 3), ("/b.html", "(exit)", 1, 0.5),
+        ("/b.html", "/a.html", 1, 0.5), ("/c.html", "(exit)", 1, 1.0), ("/d.html", "(exit)", 1, 1.0), ("/n.html", "/b.html", 1, 1.0),
+        ("/x.html", "(exit)", 1, 1.0)])
